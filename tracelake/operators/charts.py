@@ -180,10 +180,11 @@ def to_long(df: DataFrame, tile: str, values: list[str], bucket: str | None = No
     names = series_names or {}
     entries = F.array(*[F.struct(F.lit(names.get(v, v)).alias("series"), F.col(v).cast("double").alias("value"))
                         for v in values])
-    out = df.select(F.lit(tile).alias("tile"), b.alias("bucket_start"), g.alias("group_value"),
+    extra = [series_col.alias("_series_override")] if series_col is not None else []
+    out = df.select(F.lit(tile).alias("tile"), b.alias("bucket_start"), g.alias("group_value"), *extra,
                     F.inline(entries))
     if series_col is not None:
-        out = out.withColumn("series", series_col)
+        out = out.withColumn("series", F.col("_series_override"))
     return out.select("tile", "series", "bucket_start", "group_value", "value")
 
 
