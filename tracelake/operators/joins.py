@@ -1,0 +1,23 @@
+"""Join helpers that broadcast only behind a measured size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a side may have to be broadcast to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with a side expected to be small.
+
+    The small side's row count is measured first; it is broadcast only when it
+    is at most ``max_rows``, otherwise the join falls back to a shuffle join
+    (with adaptive skew handling for hot keys on the big side).
+    """
+    n = small.count()
+    if n <= max_rows:
+        return big.join(F.broadcast(small), on=on, how=how)
+    return big.join(small, on=on, how=how)
