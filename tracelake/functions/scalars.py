@@ -112,18 +112,16 @@ def is_http_error(status) -> Column:
     return s.startswith("4") | s.startswith("5")
 
 
-def dedupe_entries_last_wins(entries) -> Column:
-    """Drop earlier duplicates from an array of key/value structs, so the last repeated key wins."""
-    e = _c(entries)
-    return F.filter(e, lambda x, i: ~F.exists(F.slice(e, i + 2, F.greatest(F.size(e), F.lit(1))),
-                                              lambda y: y["key"] == x["key"]))
-
-
 def map_from_entries_last_wins(entries) -> Column:
     """Build a string map from key/value structs where the last of a repeated key wins.
 
-    A missing list gives an empty map, and entries with a NULL key are dropped.
+    Folded with ``aggregate``: each entry first removes an earlier copy of its
+    key, so no duplicate-key error can occur. The lambdas only touch their own
+    accumulator and element, so the input array is evaluated once. A missing
+    list gives an empty map; entries with a NULL key are dropped.
     """
-    e = F.filter(F.coalesce(_c(entries), F.array().cast("array<struct<key:string,value:string>>")),
-                 lambda x: x["key"].isNotNull())
-    return F.map_from_entries(dedupe_entries_last_wins(e))
+    empty = F.create_map().cast("map<string,string>")
+    e = F.coalesce(_c(entries), F.array().cast("array<struct<key:string,value:string>>"))
+    return F.aggregate(e, empty, lambda acc, x: F.when(
+        x["key"].isNull(), acc).otherwise(F.map_concat(F.map_filter(acc, lambda k, v: k != x["key"]),
+                                                        F.create_map(x["key"], x["value"]))))

@@ -13,7 +13,7 @@ key, which spreads evenly whatever the series sizes are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.functions.scalars import floor_ns_to_timestamp
@@ -101,27 +101,25 @@ def summary_delta(summ: DataFrame) -> DataFrame:
             .drop("prev_Count", "prev_Sum", "has_prev"))
 
 
-def merged_bucket_quantile(buckets: Column, q: float) -> Column:
-    """Quantile from merged buckets ``array<struct<bound double, cnt long>>`` sorted by bound.
+def merged_bucket_quantile(buckets: Column, total: Column, q: float) -> Column:
+    """Quantile from merged buckets ``array<struct<bound, cnt, cum>>`` sorted by bound (``cum`` = running count).
 
     target = q*N; the first bucket whose running count reaches it is i. For the
     +infinity bucket the answer is the largest finite bound; otherwise linear
-    interpolation from the previous bound (0 for the first bucket).
+    interpolation from the previous bound (0 for the first bucket). Lambdas see
+    only their own element and the already computed total.
     """
     b = buckets
-    cum = F.transform(b, lambda x, i: F.aggregate(F.slice(b, 1, i + 1), F.lit(0).cast("long"),
-                                                  lambda acc, y: acc + y["cnt"]))
-    n = F.element_at(cum, -1)
-    target = F.lit(float(q)) * n
-    idx = F.array_position(F.transform(cum, lambda c: c >= target), True).cast("int")
+    target = F.lit(float(q)) * total
+    idx = F.array_position(F.transform(b, lambda x: x["cum"] >= target), True).cast("int")
     cur = F.element_at(b, F.greatest(idx, F.lit(1)))
     before = F.element_at(b, F.greatest(idx - 1, F.lit(1)))
     lower = F.when(idx <= 1, F.lit(0.0)).otherwise(before["bound"])
-    below = F.when(idx <= 1, F.lit(0).cast("long")).otherwise(F.element_at(cum, F.greatest(idx - 1, F.lit(1))))
+    below = F.when(idx <= 1, F.lit(0).cast("long")).otherwise(before["cum"])
     finite_max = F.array_max(F.transform(F.filter(b, lambda x: x["bound"] < F.lit(INF)), lambda x: x["bound"]))
     interp = lower + (cur["bound"] - lower) * (target - below) / cur["cnt"]
     value = F.when(cur["bound"] == F.lit(INF), finite_max).otherwise(interp)
-    return F.when(n > 0, value)
+    return F.when(total > 0, value)
 
 
 def bucket_quantiles(points: DataFrame, buckets: Column, group: list[Column], levels: dict[str, float],
@@ -129,8 +127,9 @@ def bucket_quantiles(points: DataFrame, buckets: Column, group: list[Column], le
     """Merge bucket counts by bound per group and compute quantiles, count and mean.
 
     ``buckets`` is an array<struct<bound, cnt>> per point. Counts are first summed
-    per (group, bound) – a normal partial aggregation – so the per-group list that
-    is collected has one entry per distinct bound, never one per point.
+    per (group, bound) - a normal partial aggregation - and running counts come
+    from a window over that small table, so the per-group list that is collected
+    has one entry per distinct bound, never one per point.
     """
     gnames = [f"_g{i}" for i in range(len(group))]
     exploded = points.select(*[g.alias(n) for g, n in zip(group, gnames)],
@@ -140,13 +139,16 @@ def bucket_quantiles(points: DataFrame, buckets: Column, group: list[Column], le
         F.sum(F.col("_b")["cnt"]).alias("cnt"),
         F.sum(F.when(F.col("_pos") == 0, F.col("_count"))).alias("_count"),
         F.sum(F.when(F.col("_pos") == 0, F.col("_sum"))).alias("_sum"))
+    running = Window.partitionBy(*gnames).orderBy("bound").rowsBetween(Window.unboundedPreceding,
+                                                                        Window.currentRow)
+    per_bound = per_bound.withColumn("cum", F.sum("cnt").over(running))
     merged = per_bound.groupBy(*gnames).agg(
-        F.array_sort(F.collect_list(F.struct("bound", "cnt"))).alias("_buckets"),
-        F.sum("_count").alias("count"), F.sum("_sum").alias("_total_sum"))
-    out = merged.select(*gnames, "count",
-                        F.when(F.col("count") > 0, F.col("_total_sum") / F.col("count")).alias("mean"),
-                        *[merged_bucket_quantile(F.col("_buckets"), q).alias(name) for name, q in levels.items()])
-    return out
+        F.array_sort(F.collect_list(F.struct("bound", "cnt", "cum"))).alias("_buckets"),
+        F.max("cum").alias("_n"), F.sum("_count").alias("count"), F.sum("_sum").alias("_total_sum"))
+    return merged.select(*gnames, "count",
+                         F.when(F.col("count") > 0, F.col("_total_sum") / F.col("count")).alias("mean"),
+                         *[merged_bucket_quantile(F.col("_buckets"), F.col("_n"), q).alias(name)
+                           for name, q in levels.items()])
 
 
 def hour_of_ns(col: str = "TimestampNs") -> Column:

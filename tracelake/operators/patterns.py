@@ -8,30 +8,40 @@ from pyspark.sql import functions as F
 from tracelake.operators.joins import join_small
 from tracelake.operators.traces import distinct_spans
 
-# Variable parts of log messages, masked in this order (most specific first):
-# UUIDs, e-mail addresses, URLs, IPv4 addresses, long hex ids, numbers.
+# Variable parts of log messages, masked in this order (most specific first): UUIDs,
+# e-mail addresses, URLs, IPv4 addresses, hex ids of 8+ digits and letters, numbers.
+# Each pattern has a literal its matches must contain; texts without it skip the regex.
 MASKS = [
-    (r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}", "<uuid>"),
-    (r"[\w.+-]+@[\w-]+(\.[\w-]+)+", "<email>"),
-    (r"[a-zA-Z][a-zA-Z0-9+.-]*://\S+", "<url>"),
-    (r"\b\d{1,3}(\.\d{1,3}){3}\b", "<ip>"),
-    (r"\b(0x)?[0-9a-fA-F]*[0-9][0-9a-fA-F]*[a-fA-F][0-9a-fA-F]*\b|\b(0x)?[0-9a-fA-F]*[a-fA-F][0-9a-fA-F]*[0-9][0-9a-fA-F]*\b",
-     "<hex>"),
-    (r"\d+(\.\d+)?", "<num>"),
+    (r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}", "<uuid>", "-"),
+    (r"[\w.+-]+@[\w-]+(\.[\w-]+)+", "<email>", "@"),
+    (r"[a-zA-Z][a-zA-Z0-9+.-]*://\S+", "<url>", "://"),
+    (r"\b\d{1,3}(\.\d{1,3}){3}\b", "<ip>", "."),
+    (r"\b(?=[0-9a-fA-F]*[a-fA-F])(?=[0-9a-fA-F]*[0-9])[0-9a-fA-F]{8,}\b", "<hex>", None),
+    (r"\d+(\.\d+)?", "<num>", None),
 ]
 
 
 def message_template(body) -> Column:
     """Mask the variable parts of a whole message and collapse white space."""
     c = F.col(body) if isinstance(body, str) else body
-    for pattern, token in MASKS:
+    for pattern, token, _ in MASKS:
         c = F.regexp_replace(c, pattern, token)
     return F.trim(F.regexp_replace(c, r"\s+", " "))
 
 
+def with_template(df: DataFrame, body: str = "Body", out: str = "template") -> DataFrame:
+    """Add the message template of ``body``; each mask is its own projection, skipped by a literal test."""
+    df = df.withColumn(out, F.col(body))
+    t = F.col(out)
+    for pattern, token, needle in MASKS:
+        masked = F.regexp_replace(t, pattern, token)
+        df = df.withColumn(out, masked if needle is None else F.when(t.contains(needle), masked).otherwise(t))
+    return df.withColumn(out, F.trim(F.regexp_replace(t, r"\s+", " ")))
+
+
 def log_templates(logs: DataFrame) -> DataFrame:
     """Log bodies grouped into templates per service: count, one example, first and last time."""
-    df = logs.select("ServiceName", "Body", "Timestamp", message_template("Body").alias("template"))
+    df = with_template(logs.select("ServiceName", "Body", "Timestamp"))
     return df.groupBy("ServiceName", "template").agg(
         F.count(F.lit(1)).alias("count"), F.min("Body").alias("example"),
         F.min("Timestamp").alias("first_seen"), F.max("Timestamp").alias("last_seen"))

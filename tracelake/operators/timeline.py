@@ -92,15 +92,20 @@ def timeline_summary(clamped: DataFrame, cycle_s: float = 600) -> DataFrame:
 
 
 def shift_payload_times(payload, offset) -> Column:
-    """Add ``offset`` ns to every time field and drop white space around their colons; other text is unchanged."""
+    """Add ``offset`` ns to every time field and drop white space around their colons; other text is unchanged.
+
+    The text is split around the time fields; each rewritten field is zipped
+    with the text that follows it, so no lambda refers back to the whole payload.
+    """
     p = F.col(payload) if isinstance(payload, str) else payload
     off = F.col(offset) if isinstance(offset, str) else offset
     parts = F.split(p, TIME_FIELD, -1)
     keys = F.regexp_extract_all(p, F.lit(TIME_FIELD), 1)
     vals = F.regexp_extract_all(p, F.lit(TIME_FIELD), 2)
-    fields = F.zip_with(keys, vals, lambda k, v: F.concat(
-        F.lit('"'), k, F.lit('":"'), (v.cast("decimal(38,0)") + off.cast("decimal(38,0)")).cast("string"), F.lit('"')))
-    pieces = F.transform(fields, lambda f, i: F.concat(f, F.element_at(parts, i + 2)))
+    shifted = F.transform(vals, lambda v: (v.cast("decimal(38,0)") + off.cast("decimal(38,0)")).cast("string"))
+    fields = F.zip_with(keys, shifted, lambda k, v: F.concat(F.lit('"'), k, F.lit('":"'), v, F.lit('"')))
+    pieces = F.zip_with(fields, F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(1))),
+                        lambda f, rest: F.concat(f, F.coalesce(rest, F.lit(""))))
     return F.concat(F.element_at(parts, 1), F.array_join(pieces, ""))
 
 

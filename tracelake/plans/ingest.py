@@ -51,33 +51,30 @@ def write_metric_points(points: dict[str, DataFrame], out: str) -> None:
         write_signal(df.select(*[f.name for f in SCHEMAS[table].fields]), f"{out}/{table}", table)
 
 
-def load_otlp_archive(payloads: DataFrame, out: str, signals=O.SIGNALS) -> DataFrame:
+def load_otlp_archive(payloads: DataFrame, out: str) -> DataFrame:
     """Decode recorded OTLP lines into span, log and metric tables under ``out``.
 
-    Blank lines and other members (such as a README) are skipped; lines that are
-    not a JSON object with their signal's envelope go to ``<out>/quarantine``
+    Every line is parsed once with its member's envelope and checkpointed.
+    Blank lines and other members (such as a README) are skipped; lines that
+    are not a JSON object with their signal's envelope go to ``<out>/quarantine``
     with archive, member, line_no and reason. Returns per-signal counts of
     accepted lines, rejected lines and rows written.
     """
     spark = payloads.sparkSession
-    counts = []
-    for signal in signals:
-        parsed = materialize(parsed_signal(payloads, signal))
-        (parsed.filter(~F.col("blank") & F.col("reason").isNotNull())
-         .select("archive", "member", "line_no", "reason", "payload")
-         .write.mode("append").parquet(f"{out}/quarantine"))
-        if signal == "traces":
-            write_signal(O.decode_traces(parsed), f"{out}/otel_traces", "otel_traces")
-            records = read_signal(spark, f"{out}/otel_traces", "otel_traces").count()
-        elif signal == "logs":
-            write_signal(O.decode_logs(parsed), f"{out}/otel_logs", "otel_logs")
-            records = read_signal(spark, f"{out}/otel_logs", "otel_logs").count()
-        else:
-            write_metric_points(O.decode_metrics(parsed), out)
-            records = sum(read_signal(spark, f"{out}/{t}", t).count() for t in METRIC_TABLES.values())
-        stats = parsed.filter(~F.col("blank")).agg(F.count_if(F.col("reason").isNull()).alias("ok"),
-                                                   F.count_if(F.col("reason").isNotNull()).alias("bad")).first()
-        counts.append((signal, int(stats["ok"]), int(stats["bad"]), int(records)))
+    parsed = materialize(O.parse_all_signals(payloads))
+    (parsed.filter(~F.col("blank") & F.col("reason").isNotNull())
+     .select("archive", "member", "line_no", "reason", "payload")
+     .write.mode("append").parquet(f"{out}/quarantine"))
+    write_signal(O.decode_traces(O.signal_view(parsed, "traces")), f"{out}/otel_traces", "otel_traces")
+    write_signal(O.decode_logs(O.signal_view(parsed, "logs")), f"{out}/otel_logs", "otel_logs")
+    write_metric_points(O.decode_metrics(O.signal_view(parsed, "metrics")), out)
+    tables = {"traces": ["otel_traces"], "logs": ["otel_logs"], "metrics": list(METRIC_TABLES.values())}
+    records = {sig: sum(read_signal(spark, f"{out}/{t}", t).count() for t in names) for sig, names in tables.items()}
+    stats = {r["signal"]: r for r in parsed.filter(~F.col("blank")).groupBy("signal").agg(
+        F.count_if(F.col("reason").isNull()).alias("ok"), F.count_if(F.col("reason").isNotNull()).alias("bad"))
+        .collect()}
+    counts = [(sig, int(stats[sig]["ok"]) if sig in stats else 0, int(stats[sig]["bad"]) if sig in stats else 0,
+               int(records[sig])) for sig in O.SIGNALS]
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
 
 

@@ -117,6 +117,28 @@ def parse_payloads(payloads: DataFrame, signal: str, payload_col: str = "payload
     return payloads.withColumn("env", env).withColumn("blank", blank).withColumn("reason", reason)
 
 
+def parse_all_signals(payloads: DataFrame) -> DataFrame:
+    """Parse every line of the signal members with its own envelope in one projection.
+
+    Adds ``signal``, one ``env_<signal>`` column per signal (NULL for other
+    members), ``blank`` and ``reason``; lines of other members are dropped.
+    """
+    df = payloads.withColumn("signal", signal_of(F.col("member"))).filter(F.col("signal").isin(*SIGNALS))
+    ok = F.lit(False)
+    for sig in SIGNALS:
+        key, schema = ENVELOPES[sig]
+        df = df.withColumn(f"env_{sig}", F.when(F.col("signal") == sig, F.from_json("payload", schema)))
+        ok = ok | ((F.col("signal") == sig) & F.col(f"env_{sig}").isNotNull() & F.col(f"env_{sig}")[key].isNotNull())
+    blank = F.coalesce(F.col("payload").rlike(r"^\s*$"), F.lit(True))
+    reason = F.when(~ok, F.concat(F.lit("not a JSON object with the "), F.col("signal"), F.lit(" envelope")))
+    return df.withColumn("blank", blank).withColumn("reason", reason)
+
+
+def signal_view(parsed: DataFrame, signal: str) -> DataFrame:
+    """The lines of one signal from ``parse_all_signals``, with their envelope as ``env``."""
+    return parsed.filter(F.col("signal") == signal).withColumn("env", F.col(f"env_{signal}"))
+
+
 def decode_logs(parsed: DataFrame) -> DataFrame:
     """Log-table rows, one per ``logRecords`` element of accepted lines."""
     ok = parsed.filter(~F.col("blank") & F.col("reason").isNull())

@@ -29,27 +29,6 @@ def stream_access_log(lines: DataFrame, table_path: str, rejects_path: str, chec
             start_file_sink(rejects, rejects_path, f"{checkpoint}/rejected", None, available_now)]
 
 
-def _parse_all(payloads: DataFrame) -> DataFrame:
-    """Parse every line with its member's envelope in one projection; add signal, blank and reason."""
-    signal = O.signal_of(F.col("member"))
-    df = payloads.withColumn("signal", signal)
-    for sig in O.SIGNALS:
-        key, schema = O.ENVELOPES[sig]
-        df = df.withColumn(f"env_{sig}", F.when(F.col("signal") == sig, F.from_json("payload", schema)))
-    blank = F.coalesce(F.col("payload").rlike(r"^\s*$"), F.lit(True))
-    ok = F.lit(False)
-    for sig in O.SIGNALS:
-        key, _ = O.ENVELOPES[sig]
-        ok = ok | ((F.col("signal") == sig) & F.col(f"env_{sig}").isNotNull() & F.col(f"env_{sig}")[key].isNotNull())
-    return (df.filter(F.col("signal").isin(*O.SIGNALS)).withColumn("blank", blank)
-            .withColumn("reason", F.when(~ok, F.concat(F.lit("not a JSON object with the "), F.col("signal"),
-                                                      F.lit(" envelope")))))
-
-
-def _view(parsed: DataFrame, sig: str) -> DataFrame:
-    return parsed.filter(F.col("signal") == sig).withColumn("env", F.col(f"env_{sig}"))
-
-
 def stream_otlp(payloads: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> list:
     """Start OTLP ingestion: one checkpointed sink per signal table, plus a line ledger.
 
@@ -57,10 +36,10 @@ def stream_otlp(payloads: DataFrame, root: str, checkpoint: str, available_now:
     signal member with ``status`` 'accepted' or 'rejected' and the reason; the
     rejected lines in it are the quarantine.
     """
-    parsed = _parse_all(payloads)
-    outputs = {"otel_traces": O.decode_traces(_view(parsed, "traces")),
-               "otel_logs": O.decode_logs(_view(parsed, "logs"))}
-    for kind, df in O.decode_metrics(_view(parsed, "metrics")).items():
+    parsed = O.parse_all_signals(payloads)
+    outputs = {"otel_traces": O.decode_traces(O.signal_view(parsed, "traces")),
+               "otel_logs": O.decode_logs(O.signal_view(parsed, "logs"))}
+    for kind, df in O.decode_metrics(O.signal_view(parsed, "metrics")).items():
         table = METRIC_TABLES[kind]
         outputs[table] = df.select(*[f.name for f in SCHEMAS[table].fields])
     queries = []
