@@ -56,10 +56,15 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(us / F.lit(86_400_000_000)).cast("int"))
 
 
+def ns_div(ns, divisor: int) -> Column:
+    """Exact floor division of epoch nanoseconds (beyond a double's 53-bit precision)."""
+    n = _c(ns).cast("decimal(20,0)")
+    return F.floor(n / F.lit(divisor).cast("decimal(20,0)")).cast("long")
+
+
 def ns_to_timestamp(ns) -> Column:
-    """Epoch nanoseconds to a timestamp, floored to the microsecond."""
-    n = _c(ns)
-    return F.timestamp_micros(F.floor(n / F.lit(1000)).cast("long"))
+    """Epoch nanoseconds to a timestamp, floored to the microsecond (exact integer arithmetic)."""
+    return F.timestamp_micros(ns_div(ns, 1000))
 
 
 def second_of(ts) -> Column:

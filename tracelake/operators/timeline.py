@@ -124,6 +124,5 @@ def shift_table_times(traces: DataFrame, offset_ns: int) -> DataFrame:
     events = F.transform("Events", lambda e: F.struct(
         F.timestamp_micros(F.unix_micros(e["Timestamp"]) + F.lit(off_us)).alias("Timestamp"),
         e["Name"].alias("Name"), e["Attributes"].alias("Attributes")))
-    cols = [c for c in traces.columns]
-    out = traces.withColumn("TimestampNs", ns).withColumn("Timestamp", ns_to_timestamp(ns)).withColumn("Events", events)
-    return out.select(*cols)
+    replaced = {"TimestampNs": ns, "Timestamp": ns_to_timestamp(ns), "Events": events}
+    return traces.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in traces.columns])
