@@ -31,16 +31,14 @@ def _num_text(v: Column, mantissa: int, thousand_separated: bool) -> Column:
 
 
 def _scaled(v: Column, base: float, units: list[str], mantissa: int, sep: bool) -> Column:
-    """Pick the largest unit whose base power does not exceed |v|."""
+    """Use the largest unit whose power of ``base`` does not exceed |v|."""
     a = F.abs(v)
-    out = None
-    for i in reversed(range(len(units))):
-        piece = F.concat(_num_text(v / F.lit(base ** i), mantissa, sep), F.lit(units[i]))
-        cond = a >= F.lit(base ** i) if i > 0 else F.lit(True)
-        out = piece if out is None else F.when(cond, piece).otherwise(out)
-        if i == len(units) - 1:
-            out = F.when(cond, piece)
-    return F.coalesce(out, F.concat(_num_text(v, mantissa, sep), F.lit(units[0])))
+    out = F.concat(_num_text(v, mantissa, sep), F.lit(units[0]))
+    for i in range(1, len(units)):
+        scale = base ** i
+        out = F.when(a >= F.lit(scale), F.concat(_num_text(v / F.lit(scale), mantissa, sep), F.lit(units[i]))) \
+            .otherwise(out)
+    return out
 
 
 def format_value(value, output: str = "number", mantissa: int = 2, thousand_separated: bool = False,
