@@ -155,3 +155,19 @@ def test_shift_table_round_trip(spark, small_dir):
     first = shifted.select("Timestamp", "TimestampNs").first()
     assert int(first["Timestamp"].replace(tzinfo=__import__("datetime").timezone.utc).timestamp() * 10**6) == \
         first["TimestampNs"] // 1000
+
+
+@pytest.mark.parametrize("limit", [1_000_000, 3])
+def test_exact_quantiles_both_routes_match_percentile(spark, small_dir, limit):
+    from tracelake.operators.quantiles import exact_quantiles
+    t = spark.read.parquet(f"{small_dir}/otel_traces.parquet")
+    levels = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+    got = {r["ServiceName"]: r for r in exact_quantiles(t, ["ServiceName"], "Duration", levels, limit).collect()}
+    want = {r["ServiceName"]: r for r in t.groupBy("ServiceName").agg(
+        *[F.percentile("Duration", F.lit(q)).alias(n) for n, q in levels.items()]).collect()}
+    assert set(got) == set(want)
+    for k in want:
+        for n in levels:
+            assert got[k][n] == pytest.approx(want[k][n], rel=1e-12)
+    whole = exact_quantiles(t, [], "Duration", {"p95": 0.95}, limit).first()["p95"]
+    assert whole == pytest.approx(t.agg(F.percentile("Duration", F.lit(0.95))).first()[0], rel=1e-12)

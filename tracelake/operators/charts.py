@@ -106,9 +106,45 @@ def _prefilter(df: DataFrame, series: tuple[Series, ...]) -> tuple[DataFrame, tu
     return df, series
 
 
+def _is_exact_quantile(s: Series) -> bool:
+    return s.agg == "quantile" and not s.approx
+
+
+def aggregate(df: DataFrame, keys: list[tuple[str, Column]], series: tuple[Series, ...]) -> DataFrame:
+    """Group by ``keys`` (name, expression) and compute every series.
+
+    Plain series share one aggregation. Exact quantiles go through
+    ``exact_quantiles`` (bounded groups in-task, larger groups by global rank)
+    and are joined back on the group keys, NULL keys included.
+    """
+    from tracelake.operators.quantiles import exact_quantiles, null_safe_join
+
+    names = [n for n, _ in keys]
+    data = df
+    for n, c in keys:
+        if n not in df.columns:
+            data = data.withColumn(n, c)
+    plain = [s for s in series if not _is_exact_quantile(s)]
+    base_cols = [s.column() for s in plain] or [F.count(F.lit(1)).alias("_rows")]
+    out = data.groupBy(*names).agg(*base_cols) if names else data.agg(*base_cols)
+    groups: dict[tuple, list[Series]] = {}
+    for s in series:
+        if _is_exact_quantile(s):
+            groups.setdefault((repr(s.field), repr(s.where), s.skip_nan), []).append(s)
+    for members in groups.values():
+        first = members[0]
+        part = data.filter(first.where) if first.where is not None else data
+        v = F.col(first.field) if isinstance(first.field, str) else first.field
+        if first.skip_nan:
+            v = F.when(~F.isnan(v), v)
+        q = exact_quantiles(part, names, v, {m.name: m.level for m in members})
+        out = null_safe_join(out, q, names) if names else combine_one_row(out, q)
+    return out.select(*names, *[s.name for s in series])
+
+
 def kpi(df: DataFrame, *series: Series, as_ratio: bool = False) -> DataFrame:
     """One-row tile: the series aggregated over all rows."""
-    out = df.agg(*[s.column() for s in series])
+    out = aggregate(df, [], series)
     if as_ratio:
         out = out.select(_ratio([], [s.name for s in series]).alias("ratio"))
     return out
@@ -123,11 +159,11 @@ def timeseries(df: DataFrame, *series: Series, every="1 hour", group_by=(), time
     semi join of at most k rows.
     """
     df, series = _prefilter(df, series)
-    keys = [_c(k) for k in group_by]
     if top_groups is not None:
         top = top_k(df, [*group_by], Series("count", alias="_n"), top_groups).select(*group_by)
         df = df.join(F.broadcast(top), on=list(group_by), how="left_semi")
-    out = df.groupBy(floor_time(time_col, every).alias("bucket_start"), *keys).agg(*[s.column() for s in series])
+    keys = [("bucket_start", floor_time(time_col, every))] + [(k, F.col(k)) for k in group_by]
+    out = aggregate(df, keys, series)
     if as_ratio:
         names = [s.name for s in series]
         out = out.select("bucket_start", *[k for k in group_by], _ratio([], names).alias("ratio"))
@@ -138,7 +174,7 @@ def table(df: DataFrame, *series: Series, group_by, order: str = "desc", as_rati
     """Series per group, sorted by the first series (descending by default), ties by the keys."""
     df, series = _prefilter(df, series)
     keys = list(group_by)
-    out = df.groupBy(*keys).agg(*[s.column() for s in series])
+    out = aggregate(df, [(k, F.col(k)) for k in keys], series)
     sort_col = series[0].name
     if as_ratio:
         out = out.select(*keys, _ratio([], [s.name for s in series]).alias("ratio"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tracelake.functions.filters import all_of, any_of, eq, time_range, wildcard
 from tracelake.functions.formatting import format_value
 from tracelake.functions.scalars import duration_ms, numeric_attr, utc_date
-from tracelake.operators.charts import Series, rank_top, table, timeseries, to_long, top_k, union_all
+from tracelake.operators.charts import Series, aggregate, rank_top, table, timeseries, to_long, top_k, union_all
 from tracelake.operators.sketches import approx_quantiles
 from tracelake.plans import common as C
 from tracelake.plans.checkout import order_spans
@@ -21,9 +21,9 @@ from tracelake.plans.checkout import order_spans
 
 def service_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per service: span count, mean and p95 latency in ms (2 decimals, half away from zero)."""
-    out = C.traces(spark, root).groupBy("ServiceName").agg(
-        F.count(F.lit(1)).alias("span_count"), F.avg("Duration").alias("_avg"),
-        F.percentile("Duration", F.lit(0.95)).alias("_p95"))
+    out = aggregate(C.traces(spark, root), [("ServiceName", F.col("ServiceName"))],
+                    (Series("count", alias="span_count"), Series("avg", "Duration", alias="_avg"),
+                     Series("quantile", "Duration", level=0.95, alias="_p95")))
     return out.select("ServiceName", "span_count", duration_ms("_avg").alias("avg_latency_ms"),
                       duration_ms("_p95").alias("p95_latency_ms")).orderBy(F.desc("span_count"), "ServiceName")
 
@@ -59,8 +59,9 @@ def top_operations(spark: SparkSession, root: str, service: str | None = None) -
 
 def slowest_operations(spark: SparkSession, root: str, min_spans: int = 100) -> DataFrame:
     """The ten operations with the highest exact p95 among those with at least ``min_spans`` spans."""
-    ops = C.traces(spark, root).groupBy("ServiceName", "SpanName").agg(
-        F.count(F.lit(1)).alias("span_count"), F.percentile("Duration", F.lit(0.95)).alias("p95_duration_ns"))
+    ops = aggregate(C.traces(spark, root), [("ServiceName", F.col("ServiceName")), ("SpanName", F.col("SpanName"))],
+                    (Series("count", alias="span_count"),
+                     Series("quantile", "Duration", level=0.95, alias="p95_duration_ns")))
     ops = ops.filter(F.col("span_count") >= min_spans)
     out = rank_top(ops, [F.desc("p95_duration_ns"), F.asc("ServiceName"), F.asc("SpanName")], 10)
     return out.select(F.col("rank").cast("int"), "ServiceName", "SpanName", "p95_duration_ns", "span_count")
@@ -128,9 +129,11 @@ def numeric_attribute_quantile(spark: SparkSession, root: str) -> DataFrame:
     """Daily order count, orders with an amount, p95 and mean of the order amount text attribute."""
     df = order_spans(C.traces(spark, root)).select(
         utc_date("Timestamp").alias("day"), numeric_attr("SpanAttributes", "app.order.amount").alias("amount"))
-    return df.groupBy("day").agg(F.count(F.lit(1)).alias("orders"), F.count("amount").alias("with_amount"),
-                                 F.percentile("amount", F.lit(0.95)).alias("p95_amount"),
-                                 F.avg("amount").alias("avg_amount"))
+    return aggregate(df, [("day", F.col("day"))],
+                     (Series("count", alias="orders"), Series("count", where=F.col("amount").isNotNull(),
+                                                              alias="with_amount"),
+                      Series("quantile", "amount", level=0.95, alias="p95_amount"),
+                      Series("avg", "amount", alias="avg_amount")))
 
 
 def approx_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
