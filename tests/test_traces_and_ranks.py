@@ -171,3 +171,15 @@ def test_exact_quantiles_both_routes_match_percentile(spark, small_dir, limit):
             assert got[k][n] == pytest.approx(want[k][n], rel=1e-12)
     whole = exact_quantiles(t, [], "Duration", {"p95": 0.95}, limit).first()["p95"]
     assert whole == pytest.approx(t.agg(F.percentile("Duration", F.lit(0.95))).first()[0], rel=1e-12)
+
+
+def test_hot_parent_split_gives_same_results(spark, small_dir):
+    from tracelake.operators.traces import service_edges
+    t = spark.read.parquet(f"{small_dir}/otel_traces.parquet")
+    normal = {(r["TraceId"], r["SpanId"]): tuple(r) for r in span_depths(t).collect()}
+    split = {(r["TraceId"], r["SpanId"]): tuple(r) for r in span_depths(t, hot_rows=50).collect()}
+    assert normal == split
+    e1 = sorted(tuple(r) for r in service_edges(t).collect())
+    e2 = sorted(tuple(r) for r in service_edges(t, hot_rows=50).collect())
+    assert [x[:3] + x[4:] for x in e1] == [x[:3] + x[4:] for x in e2]
+    assert all(abs(a[3] - b[3]) <= 1e-6 * abs(a[3]) for a, b in zip(e1, e2))

@@ -21,3 +21,28 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     if n <= max_rows:
         return big.join(F.broadcast(small), on=on, how=how)
     return big.join(small, on=on, how=how)
+
+
+# A join key holding more rows than this is hot: its rows are joined map-side.
+HOT_KEY_ROWS = 1_000_000
+
+
+def unique_key_join(big: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner",
+                    hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Join ``big`` to ``lookup``, which has at most one row per key, splitting hot keys off.
+
+    Keys with more than ``hot_rows`` rows in ``big`` are found with one
+    aggregation; there are at most ``rows / hot_rows`` of them, and ``lookup``
+    holds one row for each, so those lookup rows are broadcast and the hot rows
+    of ``big`` are joined where they are, without a shuffle. All other rows take
+    a normal shuffle join.
+    """
+    hot = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_rows).select(*keys)
+    n_hot = hot.count()
+    if n_hot == 0 or n_hot > BROADCAST_MAX_ROWS:
+        return big.join(lookup, keys, how)
+    hot = F.broadcast(hot)
+    hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
+    hot_part = big.join(hot, keys, "left_semi").join(hot_lookup, keys, how)
+    cold_part = big.join(hot, keys, "left_anti").join(lookup, keys, how)
+    return hot_part.unionByName(cold_part)

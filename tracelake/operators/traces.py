@@ -7,9 +7,10 @@ of all spans, all under a single root. The operators therefore
   counts), so the partial aggregate in each task collapses the hot trace before
   the shuffle;
 * join on (TraceId, SpanId), which is unique per span, rather than on TraceId alone;
-* rely on adaptive skew-join splitting where a join key is a shared parent
-  (many children of one root): only the child side is hot, and its partition is
-  split while the one parent row is replicated.
+* split hot parents off where a join key is a shared parent (many children of
+  one root): the parent side has one row per key, so the few hot parents are
+  broadcast and their children are joined without a shuffle
+  (``unique_key_join``).
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.filters import severity
+from tracelake.operators.joins import HOT_KEY_ROWS, unique_key_join
 from tracelake.session import materialize
 
 ERROR_STATUS = "STATUS_CODE_ERROR"
@@ -68,15 +70,15 @@ def trace_summaries(traces: DataFrame) -> DataFrame:
                       (F.col("end_ns") - F.col("start_ns")).alias("duration_ns"), "failed_spans")
 
 
-def span_parents(traces: DataFrame) -> DataFrame:
+def span_parents(traces: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Distinct spans with ``parent_exists``: whether ParentSpanId names a span of the same trace."""
     nodes = distinct_spans(traces, "ParentSpanId")
     present = nodes.select("TraceId", F.col("SpanId").alias("ParentSpanId"), F.lit(True).alias("parent_exists"))
-    out = nodes.join(present, ["TraceId", "ParentSpanId"], "left")
+    out = unique_key_join(nodes, present, ["TraceId", "ParentSpanId"], "left", hot_rows)
     return out.withColumn("parent_exists", F.coalesce("parent_exists", F.lit(False)))
 
 
-def span_depths(traces: DataFrame, max_rounds: int = 64) -> DataFrame:
+def span_depths(traces: DataFrame, max_rounds: int = 64, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Depth of every distinct span following parent links, and whether its chain reaches a root.
 
     Pointer doubling: each unresolved span keeps a ``jump`` target 2^r links up
@@ -87,7 +89,7 @@ def span_depths(traces: DataFrame, max_rounds: int = 64) -> DataFrame:
     NULL and it is incomplete. Each round is checkpointed to cut lineage; the
     number of rounds is logarithmic in the deepest chain.
     """
-    base = span_parents(traces)
+    base = span_parents(traces, hot_rows)
     bound = base.groupBy("TraceId").count().agg(F.max("count")).first()[0] or 0
     is_root = F.col("ParentSpanId") == ""
     done = is_root | ~F.col("parent_exists")
@@ -105,7 +107,7 @@ def span_depths(traces: DataFrame, max_rounds: int = 64) -> DataFrame:
         target = state.select("TraceId", F.col("SpanId").alias("jump"), F.col("done").alias("t_done"),
                               F.col("depth").alias("t_depth"), F.col("complete").alias("t_complete"),
                               F.col("jump").alias("t_jump"), F.col("dist").alias("t_dist"))
-        active = state.filter(~F.col("done")).join(target, ["TraceId", "jump"], "left")
+        active = unique_key_join(state.filter(~F.col("done")), target, ["TraceId", "jump"], "left", hot_rows)
         finished = F.col("t_done")
         new_dist = F.col("dist") + F.col("t_dist")
         cycle = ~finished & (new_dist > F.lit(bound))
@@ -121,12 +123,13 @@ def span_depths(traces: DataFrame, max_rounds: int = 64) -> DataFrame:
                         F.coalesce(F.col("complete"), F.lit(False)).alias("complete"))
 
 
-def service_edges(traces: DataFrame) -> DataFrame:
+def service_edges(traces: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Caller -> callee service edges from parent-child links between different services."""
     s = distinct_spans(traces, "ParentSpanId", "ServiceName", "Duration", "StatusCode")
     parents = s.select("TraceId", F.col("SpanId").alias("ParentSpanId"), F.col("ServiceName").alias("caller"))
     child = s.filter(F.col("ParentSpanId") != "")
-    edges = child.join(parents, ["TraceId", "ParentSpanId"], "inner").filter(F.col("caller") != F.col("ServiceName"))
+    edges = unique_key_join(child, parents, ["TraceId", "ParentSpanId"], "inner", hot_rows)
+    edges = edges.filter(F.col("caller") != F.col("ServiceName"))
     return edges.groupBy("caller", F.col("ServiceName").alias("callee")).agg(
         F.count(F.lit(1)).alias("calls"), F.avg("Duration").alias("avg_duration_ns"),
         F.count_if(F.col("StatusCode") == ERROR_STATUS).alias("failed_calls"))
