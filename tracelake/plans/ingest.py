@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracelake.session import materialize, run_dir
+from tracelake.session import materialize, run_dir, spread
 from tracelake.sources import access_log as A
 from tracelake.sources import otlp as O
 from tracelake.sources.legacy import migrate_legacy
@@ -28,7 +28,8 @@ def load_access_log(lines: DataFrame, out: str, service: str = "nginx-demo") ->
 
     Returns the rows now in the log table.
     """
-    parsed = materialize(A.parse_access_lines(lines.select("file", "line_no", "line")))
+    lines = spread(lines.select("file", "line_no", "line"), "file", "line_no")
+    parsed = materialize(A.parse_access_lines(lines))
     write_signal(A.access_to_logs(parsed, service, "collector"), f"{out}/otel_logs", "otel_logs")
     A.rejected(parsed, ["file", "line_no", "line"]).write.mode("append").parquet(f"{out}/rejected")
     return read_signal(lines.sparkSession, f"{out}/otel_logs", "otel_logs")
@@ -42,7 +43,7 @@ def ingest_access_log(spark: SparkSession, root: str) -> DataFrame:
 def parsed_signal(payloads: DataFrame, signal: str) -> DataFrame:
     """Lines of one signal's member, parsed with its declared envelope schema."""
     lines = payloads.filter(F.col("member") == f"{signal}.json")
-    return O.parse_payloads(lines, signal)
+    return O.parse_payloads(spread(lines, "archive", "member", "line_no"), signal)
 
 
 def write_metric_points(points: dict[str, DataFrame], out: str) -> None:
@@ -61,7 +62,7 @@ def load_otlp_archive(payloads: DataFrame, out: str) -> DataFrame:
     accepted lines, rejected lines and rows written.
     """
     spark = payloads.sparkSession
-    parsed = materialize(O.parse_all_signals(payloads))
+    parsed = materialize(O.parse_all_signals(spread(payloads, "archive", "member", "line_no")))
     (parsed.filter(~F.col("blank") & F.col("reason").isNotNull())
      .select("archive", "member", "line_no", "reason", "payload")
      .write.mode("append").parquet(f"{out}/quarantine"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tracelake.operators import timeline as TL
 from tracelake.operators.ranking import global_rank
-from tracelake.session import materialize, run_dir
+from tracelake.session import materialize, run_dir, spread
 from tracelake.sources import access_log as A
 from tracelake.sources.otlp import encode_log_batches
 from tracelake.sources.sinks import write_payloads
@@ -27,11 +27,12 @@ ONE_WEEK_NS = 604800000000000
 
 def payload_min_timestamps(spark: SparkSession, root: str) -> DataFrame:
     """Recorded payload lines with their earliest quoted nanosecond time."""
-    return TL.payload_min_timestamps(read_table(spark, root, "otlp_payloads"))
+    payloads = spread(read_table(spark, root, "otlp_payloads"), "archive", "member", "line_no")
+    return TL.payload_min_timestamps(payloads)
 
 
 def _accepted_access(spark: SparkSession, root: str) -> DataFrame:
-    return A.parse_access_lines(read_table(spark, root, "access_lines"))
+    return A.parse_access_lines(spread(read_table(spark, root, "access_lines"), "file", "line_no"))
 
 
 def access_batches(spark: SparkSession, root: str, size: int = BATCH_SIZE) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tracelake.operators import traces as TR
 from tracelake.operators.patterns import latency_anomalies, log_templates
 from tracelake.plans import common as C
+from tracelake.session import spread
 
 
 def correlate_logs_spans(spark: SparkSession, root: str) -> DataFrame:
@@ -45,4 +46,5 @@ def latency_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def log_pattern_templates(spark: SparkSession, root: str) -> DataFrame:
     """Log message templates per service, most frequent first."""
-    return log_templates(C.logs(spark, root)).orderBy(F.desc("count"), "ServiceName", "template")
+    logs = spread(C.logs(spark, root).select("ServiceName", "Body", "Timestamp"))
+    return log_templates(logs).orderBy(F.desc("count"), "ServiceName", "template")

@@ -66,3 +66,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a few-partition input over every core before CPU-heavy parsing.
+
+    Large inputs already arrive in many file splits and are returned as they
+    are; a small file with one split is hash-partitioned on ``keys`` (or
+    round-robin without keys) into one partition per core.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)
