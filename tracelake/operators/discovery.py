@@ -7,7 +7,7 @@ shuffle of small partial states).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.operators.charts import union_all
@@ -44,8 +44,7 @@ def attribute_keys(df: DataFrame, map_col: str, source: str | None = None, limit
     out = keys.groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
     out = out.select(F.lit(source or map_col).alias("source"), "key", "rows")
     if limit is not None:
-        out = out.withColumn("_r", F.row_number().over(Window.partitionBy("source").orderBy("key")))
-        out = out.filter(F.col("_r") <= limit).drop("_r")
+        out = out.orderBy("key").limit(limit)
     return out
 
 
@@ -70,10 +69,16 @@ def attribute_distribution(df: DataFrame, map_col: str, key: str, where: Column
     return df.groupBy(F.col(map_col)[key].alias("value")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def signal_counts(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Rows, distinct services and time span per table; ``tables`` maps name -> (DataFrame, time column)."""
+def signal_counts(tables: dict[str, tuple[DataFrame, str]], where: Column | None = None) -> DataFrame:
+    """Rows, distinct services and time span per table; ``tables`` maps name -> (DataFrame, time column).
+
+    ``where`` (for example a time range or a service) applies to every table;
+    tables without matching rows still get a row with 0.
+    """
     parts = []
     for name, (df, time_col) in tables.items():
+        if where is not None:
+            df = df.filter(where)
         parts.append(df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"),
                             F.count_distinct("ServiceName").alias("services"),
                             F.min(time_col).alias("first_ts"), F.max(time_col).alias("last_ts")))

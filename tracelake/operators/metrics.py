@@ -153,3 +153,73 @@ def bucket_quantiles(points: DataFrame, buckets: Column, group: list[Column], le
 
 def hour_of_ns(col: str = "TimestampNs") -> Column:
     return floor_ns_to_timestamp(col, "1 hour")
+
+
+def metric_series(df: DataFrame, name: str, agg: str = "avg", shape: str = "timeseries", every="1 hour",
+                  group_by=(), level: float | None = None, delta: bool = False, per_second: bool = False,
+                  alias: str = "value") -> DataFrame:
+    """One gauge or sum metric as a KPI, time series or table of ``agg`` over ``Value``.
+
+    NaN points are skipped like NULLs. With ``delta`` a cumulative sum is first
+    turned into increases (``counter_delta``) and ``agg`` applies to them, or to
+    per-second rates with ``per_second``.
+    """
+    from tracelake.operators.charts import Series, kpi, table, timeseries
+
+    data = df.filter(F.col("MetricName") == name)
+    field = "Value"
+    if delta:
+        data = counter_delta(data, per_second=per_second)
+        field = "rate_per_s" if per_second else "delta"
+    s = Series(agg, field if agg != "count" else None, level=level, alias=alias, skip_nan=agg != "count",
+               time_col="TimeUnix")
+    if shape == "kpi":
+        return kpi(data, s)
+    if shape == "table":
+        return table(data, s, group_by=list(group_by))
+    return timeseries(data, s, every=every, group_by=list(group_by), time_col="TimeUnix")
+
+
+def _bucket_series(points: DataFrame, buckets: Column, count_col: Column, sum_col: Column, every, group_by,
+                   levels: dict[str, float]) -> DataFrame:
+    keys = [floor_ns_to_timestamp("TimestampNs", every)] + [F.col(g) for g in group_by]
+    out = bucket_quantiles(points, buckets, keys, levels, count_col, sum_col)
+    return out.select(F.col("_g0").alias("bucket_start"), *[F.col(f"_g{i + 1}").alias(g) for i, g in enumerate(group_by)],
+                      "count", "mean", *levels)
+
+
+def histogram_series(hist: DataFrame, name: str, every="1 hour", group_by=("ServiceName",),
+                     levels: dict[str, float] | None = None) -> DataFrame:
+    """Count, mean and quantiles of one explicit-bucket histogram metric from merged bucket increases."""
+    d = histogram_delta(hist.filter(F.col("MetricName") == name)).filter(F.col("delta_counts").isNotNull())
+    nb = F.size("ExplicitBounds")
+    buckets = F.transform("delta_counts", lambda c, j: F.struct(
+        F.when(j < nb, F.col("ExplicitBounds")[j]).otherwise(F.lit(INF)).alias("bound"), c.alias("cnt")))
+    total = F.aggregate("delta_counts", F.lit(0).cast("long"), lambda a, x: a + x)
+    return _bucket_series(d, buckets, total, F.col("delta_sum"), every, list(group_by),
+                          levels or {"p50": 0.5, "p95": 0.95, "p99": 0.99})
+
+
+def exp_histogram_series(eh: DataFrame, name: str | None = None, every="1 hour", group_by=("ServiceName",),
+                         levels: dict[str, float] | None = None) -> DataFrame:
+    """Count, mean and quantiles of exponential histograms via explicit bounds base^(offset+i+1)."""
+    if name is not None:
+        eh = eh.filter(F.col("MetricName") == name)
+    scale_factor = F.pow(F.lit(2.0), -F.col("Scale").cast("double"))
+    positive = F.transform("PositiveBucketCounts", lambda c, i: F.struct(
+        F.pow(F.lit(2.0), (F.col("PositiveOffset") + i + 1).cast("double") * scale_factor).alias("bound"),
+        c.alias("cnt")))
+    buckets = F.concat(F.array(F.struct(F.lit(0.0).alias("bound"), F.col("ZeroCount").alias("cnt"))), positive)
+    return _bucket_series(eh, buckets, F.col("Count"), F.col("Sum"), every, list(group_by),
+                          levels or {"p50": 0.5, "p95": 0.95})
+
+
+def summary_series(summ: DataFrame, name: str | None = None, every="1 hour",
+                   group_by=("ServiceName", "MetricName")) -> DataFrame:
+    """Count, sum and mean of a cumulative summary metric per bucket from its increases."""
+    if name is not None:
+        summ = summ.filter(F.col("MetricName") == name)
+    d = summary_delta(summ)
+    out = d.groupBy(floor_ns_to_timestamp("TimestampNs", every).alias("bucket_start"), *group_by).agg(
+        F.sum("delta_count").cast("long").alias("count"), F.sum("delta_sum").alias("sum"))
+    return out.withColumn("mean", F.when(F.col("count") != 0, F.col("sum") / F.col("count")))

@@ -45,7 +45,8 @@ def _misra_gries(column: str, k: int):
                 cut = counts.nlargest(k + 1).iloc[-1]
                 counts = counts[counts > cut] - cut
         items = [str(i) for i in counts.index] + [None]
-        yield pd.DataFrame({"item": items, "count": list(counts.astype("int64")) + [rows]})
+        yield pd.DataFrame({"item": pd.Series(items, dtype=object),
+                            "count": pd.Series(list(counts.astype("int64")) + [rows], dtype="int64")})
     return summarize
 
 

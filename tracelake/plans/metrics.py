@@ -33,39 +33,21 @@ def histogram_deltas(spark: SparkSession, root: str, metric: str | None = None)
 
 def histogram_quantiles_over_time(spark: SparkSession, root: str, metric: str = "rpc.server.duration") -> DataFrame:
     """Hourly count, mean and p50/p95/p99 per service from merged histogram bucket increases."""
-    d = histogram_deltas(spark, root, metric).filter(F.col("delta_counts").isNotNull())
-    nb = F.size("ExplicitBounds")
-    buckets = F.transform("delta_counts", lambda c, j: F.struct(
-        F.when(j < nb, F.col("ExplicitBounds")[j]).otherwise(F.lit(M.INF)).alias("bound"), c.alias("cnt")))
-    out = M.bucket_quantiles(d, buckets, [M.hour_of_ns(), F.col("ServiceName")],
-                             {"p50": 0.5, "p95": 0.95, "p99": 0.99},
-                             count_col=F.aggregate("delta_counts", F.lit(0).cast("long"), lambda a, x: a + x),
-                             sum_col=F.col("delta_sum"))
-    return out.select(F.col("_g0").alias("bucket_start"), F.col("_g1").alias("ServiceName"), "count",
-                      F.when(F.col("count") > 0, F.col("mean")).alias("mean"), "p50", "p95", "p99")
+    hist = read_table(spark, root, "otel_metrics_histogram").select(
+        *SERIES_COLS, "TimestampNs", "AggregationTemporality", "Count", "Sum", "BucketCounts", "ExplicitBounds")
+    return M.histogram_series(hist, metric, C.HOUR, ["ServiceName"])
 
 
 def exp_histogram_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Hourly count, mean, p50 and p95 per service of exponential histograms via explicit bounds."""
-    eh = read_table(spark, root, "otel_metrics_exp_histogram")
-    scale_factor = F.pow(F.lit(2.0), -F.col("Scale").cast("double"))
-    positive = F.transform("PositiveBucketCounts", lambda c, i: F.struct(
-        F.pow(F.lit(2.0), (F.col("PositiveOffset") + i + 1).cast("double") * scale_factor).alias("bound"),
-        c.alias("cnt")))
-    buckets = F.concat(F.array(F.struct(F.lit(0.0).alias("bound"), F.col("ZeroCount").alias("cnt"))), positive)
-    out = M.bucket_quantiles(eh, buckets, [M.hour_of_ns(), F.col("ServiceName")], {"p50": 0.5, "p95": 0.95},
-                             count_col=F.col("Count"), sum_col=F.col("Sum"))
-    return out.select(F.col("_g0").alias("bucket_start"), F.col("_g1").alias("ServiceName"), "count", "mean",
-                      "p50", "p95")
+    return M.exp_histogram_series(read_table(spark, root, "otel_metrics_exp_histogram"), None, C.HOUR,
+                                  ["ServiceName"])
 
 
 def summary_means_over_time(spark: SparkSession, root: str) -> DataFrame:
     """Hourly count, sum and mean per service and summary metric from cumulative increases."""
     s = read_table(spark, root, "otel_metrics_summary").select(*SERIES_COLS, "TimestampNs", "Count", "Sum")
-    d = M.summary_delta(s)
-    out = d.groupBy(M.hour_of_ns().alias("bucket_start"), "ServiceName", "MetricName").agg(
-        F.sum("delta_count").cast("long").alias("count"), F.sum("delta_sum").alias("sum"))
-    return out.withColumn("mean", F.when(F.col("count") != 0, F.col("sum") / F.col("count")))
+    return M.summary_series(s, None, C.HOUR, ["ServiceName", "MetricName"])
 
 
 def delta_counter_totals(spark: SparkSession, root: str) -> DataFrame:
