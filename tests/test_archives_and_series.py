@@ -53,3 +53,13 @@ def test_histogram_series_matches_query(spark, small_dir):
     a = sorted(tuple(r) for r in M.histogram_series(h, "rpc.server.duration").collect())
     b = sorted(tuple(r) for r in PM.histogram_quantiles_over_time(spark, small_dir).collect())
     assert a == b
+
+
+def test_reports_have_rows(spark, small_dir):
+    from tracelake.plans import reports
+    for build, n in ((reports.checkout_report, 12), (reports.access_log_report, 9), (reports.system_metrics_report, 8),
+                     (reports.service_tiles, 7), (reports.error_tiles, 5)):
+        tiles = build(spark, small_dir)
+        assert len(tiles) == n
+        for title, df in tiles.items():
+            assert df.count() > 0, title
