@@ -93,7 +93,7 @@ def test_filters(spark):
     assert pick(FL.wildcard("s", "a_*")) == ["a_b"]
     assert pick(FL.wildcard("s", "*ar*")) == ["cart"]
     assert pick(FL.negate(F.col("status").startswith("2"))) == ["a_b", "axb", "cart", "frontend"]
-    assert pick(FL.any_of(FL.eq("s", "cart"), FL.compare("status", ">", 450))) == ["cart"]
+    assert pick(FL.any_of(FL.eq("s", "cart"), FL.compare("status", ">", 450, text=True))) == ["cart"]
     assert pick(FL.all_of()) == sorted(r["s"] for r in df.collect())
 
 
@@ -109,3 +109,17 @@ def test_format_value(spark):
                   format_value("c", "currency", 2, True, currency_symbol="€").alias("c"),
                   format_value("n", "number", 1, average=True).alias("a")).first()
     assert (r["n"], r["p"], r["b"], r["t"], r["c"], r["a"]) == ("1,234.5", "12.3%", "2.0KB", "250ms", "€2,000.00", "1.2k")
+
+
+def test_time_range_prunes_date_partitions(spark, tiny_dir):
+    import tempfile
+    from tracelake.sources.sinks import write_signal
+    out = tempfile.mkdtemp(prefix="ranged-", dir="/tmp") + "/t"
+    write_signal(spark.read.parquet(f"{tiny_dir}/otel_traces.parquet"), out, "otel_traces")
+    table = spark.read.parquet(out)
+    ranged = FL.time_range(table, "2026-03-04T00:00:00Z", "2026-03-05T00:00:00Z")
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "date" in plan
+    direct = spark.read.parquet(f"{tiny_dir}/otel_traces.parquet").filter(
+        "Timestamp >= TIMESTAMP '2026-03-04 00:00:00' AND Timestamp < TIMESTAMP '2026-03-05 00:00:00'")
+    assert ranged.count() == direct.count()

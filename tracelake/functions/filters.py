@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.functions.scalars import numeric_text
+from tracelake.functions.scalars import numeric_text, utc_date
 
 
 def _c(field) -> Column:
@@ -49,10 +49,14 @@ def phrase(field, text: str, ignore_case: bool = False) -> Column:
     return _c(field).contains(text)
 
 
-def compare(field, op: str, n) -> Column:
-    """Numeric comparison; string fields are read as numbers, non-numbers give NULL (no match)."""
+def compare(field, op: str, n, text: bool = False) -> Column:
+    """Numeric comparison (``>``, ``>=``, ``<``, ``<=``, ``=``).
+
+    With ``text=True`` the field holds numbers as text (attribute values): it is
+    read as a number, and non-numbers such as '-' or '' give NULL, so no match.
+    """
     c = _c(field)
-    value = numeric_text(c) if isinstance(field, Column) or isinstance(field, str) else c
+    value = numeric_text(c) if text else c
     ops = {">": value > n, ">=": value >= n, "<": value < n, "<=": value <= n, "=": value == n}
     if op not in ops:
         raise ValueError(f"unsupported comparison {op!r}")
@@ -94,19 +98,30 @@ def where(sql: str) -> Column:
     return F.expr(sql)
 
 
+def _instant(x) -> Column | None:
+    if x is None:
+        return None
+    return F.to_timestamp(F.lit(x)) if isinstance(x, str) else F.lit(x).cast("timestamp")
+
+
 def time_range(df: DataFrame, start, end, time_col: str = "Timestamp") -> DataFrame:
-    """Keep rows with ``start <= time < end`` (half-open). ``start``/``end`` are ISO strings or datetimes."""
+    """Keep rows with ``start <= time < end`` (half-open); either bound may be None.
+
+    Bounds are ISO texts (with a zone, e.g. '2026-03-04T00:00:00Z') or datetimes.
+    On tables partitioned by UTC ``date`` the matching date range is added too,
+    so only the partitions in range are listed and read.
+    """
     t = F.col(time_col)
+    lo, hi = _instant(start), _instant(end)
     cond = F.lit(True)
-    if start is not None:
-        cond = cond & (t >= F.to_timestamp(F.lit(start)) if isinstance(start, str) else t >= F.lit(start))
-    if end is not None:
-        cond = cond & (t < F.to_timestamp(F.lit(end)) if isinstance(end, str) else t < F.lit(end))
+    if lo is not None:
+        cond = cond & (t >= lo)
+    if hi is not None:
+        cond = cond & (t < hi)
     out = df.filter(cond)
-    if "date" in df.columns and start is not None and end is not None:
-        # Partition pruning on date-partitioned tables.
-        out = out.filter(F.col("date").between(F.to_date(F.lit(str(start))[0:10]) if isinstance(start, str)
-                                               else F.lit(start).cast("date"),
-                                               F.to_date(F.lit(str(end))[0:10]) if isinstance(end, str)
-                                               else F.lit(end).cast("date")))
+    if "date" in df.columns:
+        if lo is not None:
+            out = out.filter(F.col("date") >= utc_date(lo))
+        if hi is not None:
+            out = out.filter(F.col("date") <= utc_date(hi))
     return out

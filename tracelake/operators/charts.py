@@ -92,7 +92,7 @@ class Series:
         return out.alias(self.name)
 
 
-def _ratio(cols: list[Column], names: list[str]) -> Column:
+def _ratio(names: list[str]) -> Column:
     if len(names) != 2:
         raise ValueError("a ratio needs exactly two series")
     return F.try_divide(F.col(names[0]).cast("double"), F.col(names[1]).cast("double"))
@@ -102,7 +102,8 @@ def _prefilter(df: DataFrame, series: tuple[Series, ...]) -> tuple[DataFrame, tu
     """A lone filtered series filters the rows first, so buckets without matches are omitted."""
     if len(series) == 1 and series[0].where is not None:
         s = series[0]
-        return df.filter(s.where), (Series(s.agg, s.field, None, s.level, s.name, s.approx, s.skip_nan, s.time_col),)
+        return df.filter(s.where), (Series(s.agg, s.field, None, s.level, s.name, s.approx, s.skip_nan,
+                                           s.time_col),)
     return df, series
 
 
@@ -146,7 +147,7 @@ def kpi(df: DataFrame, *series: Series, as_ratio: bool = False) -> DataFrame:
     """One-row tile: the series aggregated over all rows."""
     out = aggregate(df, [], series)
     if as_ratio:
-        out = out.select(_ratio([], [s.name for s in series]).alias("ratio"))
+        out = out.select(_ratio([s.name for s in series]).alias("ratio"))
     return out
 
 
@@ -166,7 +167,7 @@ def timeseries(df: DataFrame, *series: Series, every="1 hour", group_by=(), time
     out = aggregate(df, keys, series)
     if as_ratio:
         names = [s.name for s in series]
-        out = out.select("bucket_start", *[k for k in group_by], _ratio([], names).alias("ratio"))
+        out = out.select("bucket_start", *[k for k in group_by], _ratio(names).alias("ratio"))
     return out
 
 
@@ -177,7 +178,7 @@ def table(df: DataFrame, *series: Series, group_by, order: str = "desc", as_rati
     out = aggregate(df, [(k, F.col(k)) for k in keys], series)
     sort_col = series[0].name
     if as_ratio:
-        out = out.select(*keys, _ratio([], [s.name for s in series]).alias("ratio"))
+        out = out.select(*keys, _ratio([s.name for s in series]).alias("ratio"))
         sort_col = "ratio"
     first = F.col(sort_col).desc_nulls_last() if order == "desc" else F.col(sort_col).asc_nulls_last()
     return out.orderBy(first, *[F.col(k).asc_nulls_last() if isinstance(k, str) else k for k in keys])

@@ -35,7 +35,8 @@ def correlate(logs: DataFrame, traces: DataFrame, on: str = "span", how: str = "
     """Attach logs to their span (``on='span'``) or keep logs of known traces (``on='trace'``).
 
     Empty ids never match. For span level every matching pair of stored rows is
-    returned, with log columns prefixed ``log_`` where names clash.
+    returned: all log columns plus the span's SpanName, ``span_service``,
+    Duration and StatusCode.
     """
     lg = logs.filter((F.col("TraceId") != "") & (F.col("SpanId") != "" if on == "span" else F.lit(True)))
     if on == "trace":
