@@ -76,7 +76,7 @@ def timeline_summary(spark: SparkSession, root: str, cycle_s: float = 600) -> Da
 def rebase_recording(spark: SparkSession, root: str, anchor_ns: int = DEFAULT_ANCHOR_NS,
                      cycle_s: float = 600) -> DataFrame:
     """Move the recording onto a timeline starting at ``anchor_ns`` and write it by endpoint."""
-    clamped = materialize(clamp_timestamps(spark, root))
+    clamped = clamp_timestamps(spark, root)
     summary = TL.timeline_summary(clamped, cycle_s).select("start_ns", "ratio").first()
     if summary is None:
         rebased = clamped.withColumn("new_ts_ns", F.col("sort_ts_ns")).withColumn("offset_ns", F.lit(0).cast("long"))
