@@ -183,3 +183,13 @@ def test_hot_parent_split_gives_same_results(spark, small_dir):
     e2 = sorted(tuple(r) for r in service_edges(t, hot_rows=50).collect())
     assert [x[:3] + x[4:] for x in e1] == [x[:3] + x[4:] for x in e2]
     assert all(abs(a[3] - b[3]) <= 1e-6 * abs(a[3]) for a, b in zip(e1, e2))
+
+
+def test_hot_split_join_keeps_multiplicities(spark):
+    from tracelake.operators.joins import split_hot_join
+    big = spark.createDataFrame([("k1", i) for i in range(30)] + [("k2", 1), ("k3", 2)], "k string, v int")
+    other = spark.createDataFrame([("k1", "a"), ("k1", "b"), ("k2", "c")], "k string, w string")
+    for how in ("inner", "left"):
+        plain = sorted(tuple(r) for r in big.join(other, ["k"], how).collect())
+        split = sorted(tuple(r) for r in split_hot_join(big, other, ["k"], how, hot_rows=5).collect())
+        assert plain == split

@@ -27,22 +27,34 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
 HOT_KEY_ROWS = 1_000_000
 
 
-def unique_key_join(big: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner",
-                    hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Join ``big`` to ``lookup``, which has at most one row per key, splitting hot keys off.
+def split_hot_join(big: DataFrame, other: DataFrame, keys: list[str], how: str = "inner",
+                   hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Join ``big`` to ``other``, splitting keys that are hot in ``big`` off to a map-side join.
 
     Keys with more than ``hot_rows`` rows in ``big`` are found with one
-    aggregation; there are at most ``rows / hot_rows`` of them, and ``lookup``
-    holds one row for each, so those lookup rows are broadcast and the hot rows
-    of ``big`` are joined where they are, without a shuffle. All other rows take
-    a normal shuffle join.
+    aggregation (there are at most ``rows / hot_rows`` of them). The rows of
+    ``other`` for those keys are counted and, when they fit the broadcast
+    bound, broadcast: the hot rows of ``big`` are then joined where they are,
+    without a shuffle. All other rows take a normal shuffle join. Results equal
+    a plain join, multiplicities included.
     """
     hot = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_rows).select(*keys)
     n_hot = hot.count()
     if n_hot == 0 or n_hot > BROADCAST_MAX_ROWS:
-        return big.join(lookup, keys, how)
+        return big.join(other, keys, how)
     hot = F.broadcast(hot)
-    hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
-    hot_part = big.join(hot, keys, "left_semi").join(hot_lookup, keys, how)
-    cold_part = big.join(hot, keys, "left_anti").join(lookup, keys, how)
+    hot_other = other.join(hot, keys, "left_semi")
+    if hot_other.count() > BROADCAST_MAX_ROWS:
+        return big.join(other, keys, how)
+    hot_part = big.join(hot, keys, "left_semi").join(F.broadcast(hot_other), keys, how)
+    cold_part = big.join(hot, keys, "left_anti").join(other, keys, how)
     return hot_part.unionByName(cold_part)
+
+
+def unique_key_join(big: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner",
+                    hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """``split_hot_join`` where ``lookup`` holds at most one row per key (a parent or dimension table).
+
+    The broadcast hot part then has at most one row per hot key.
+    """
+    return split_hot_join(big, lookup, keys, how, hot_rows)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.filters import severity
-from tracelake.operators.joins import HOT_KEY_ROWS, unique_key_join
+from tracelake.operators.joins import HOT_KEY_ROWS, split_hot_join, unique_key_join
 from tracelake.session import materialize
 
 ERROR_STATUS = "STATUS_CODE_ERROR"
@@ -31,12 +31,13 @@ def distinct_spans(traces: DataFrame, *cols: str) -> DataFrame:
     return traces.select(*keep).dropDuplicates(["TraceId", "SpanId"])
 
 
-def correlate(logs: DataFrame, traces: DataFrame, on: str = "span", how: str = "inner") -> DataFrame:
+def correlate(logs: DataFrame, traces: DataFrame, on: str = "span", how: str = "inner",
+              hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Attach logs to their span (``on='span'``) or keep logs of known traces (``on='trace'``).
 
     Empty ids never match. For span level every matching pair of stored rows is
     returned: all log columns plus the span's SpanName, ``span_service``,
-    Duration and StatusCode.
+    Duration and StatusCode. A span with very many logs is joined map-side.
     """
     lg = logs.filter((F.col("TraceId") != "") & (F.col("SpanId") != "" if on == "span" else F.lit(True)))
     if on == "trace":
@@ -44,7 +45,7 @@ def correlate(logs: DataFrame, traces: DataFrame, on: str = "span", how: str = "
         return lg.join(known, "TraceId", "left_semi")
     sp = traces.select("TraceId", "SpanId", "SpanName", F.col("ServiceName").alias("span_service"), "Duration",
                        "StatusCode")
-    return lg.join(sp, ["TraceId", "SpanId"], how)
+    return split_hot_join(lg, sp, ["TraceId", "SpanId"], how, hot_rows)
 
 
 def trace_logs_rollup(traces: DataFrame, logs: DataFrame) -> DataFrame:

@@ -28,11 +28,21 @@ def with_date(df: DataFrame, time_col: str) -> DataFrame:
     return df.withColumn("date", utc_date(time_col))
 
 
-def write_signal(df: DataFrame, path: str, table: str, mode: str = "append") -> None:
-    """Append rows to a signal table at ``path``, partitioned by date, sorted by service and time."""
+def write_signal(df: DataFrame, path: str, table: str, mode: str = "append", cluster: bool = True) -> None:
+    """Append rows to a signal table at ``path``, partitioned by date, sorted by service and time.
+
+    With ``cluster`` the rows are first range-partitioned on (date, service,
+    time): each task then holds a contiguous slice of one or a few dates, so
+    a write produces few, large, sorted files per date instead of one small
+    file per task and date, and row-group statistics can skip services and
+    time ranges.
+    """
     time_col = TIME_COLUMN.get(table, "Timestamp")
     out = with_date(df, time_col)
     sort = ["date", "ServiceName", time_col] if "ServiceName" in df.columns else ["date", time_col]
+    if cluster:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        out = out.repartitionByRange(n, *sort)
     out.sortWithinPartitions(*sort).write.mode(mode).partitionBy("date").parquet(path)
 
 
