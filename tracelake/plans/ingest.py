@@ -68,9 +68,17 @@ def load_otlp_archive(payloads: DataFrame, out: str) -> DataFrame:
      .write.mode("append").parquet(f"{out}/quarantine"))
     write_signal(O.decode_traces(O.signal_view(parsed, "traces")), f"{out}/otel_traces", "otel_traces")
     write_signal(O.decode_logs(O.signal_view(parsed, "logs")), f"{out}/otel_logs", "otel_logs")
-    write_metric_points(O.decode_metrics(O.signal_view(parsed, "metrics")), out)
-    tables = {"traces": ["otel_traces"], "logs": ["otel_logs"], "metrics": list(METRIC_TABLES.values())}
-    records = {sig: sum(read_signal(spark, f"{out}/{t}", t).count() for t in names) for sig, names in tables.items()}
+    metrics = materialize(O.metric_rows(O.signal_view(parsed, "metrics")))
+    fields = {"gauge": "gauge", "sum": "sum", "histogram": "histogram", "summary": "summary",
+              "exponential_histogram": "exponentialHistogram"}
+    points = metrics.agg(*[F.sum(F.when(F.col(f"m.{f}.dataPoints").isNull(), F.lit(0))
+                                 .otherwise(F.size(F.col(f"m.{f}.dataPoints")))).alias(kind)
+                           for kind, f in fields.items()]).first()
+    decoded = O.decode_metric_rows(metrics)
+    write_metric_points({kind: df for kind, df in decoded.items() if (points[kind] or 0) > 0}, out)
+    records = {sig: read_signal(spark, f"{out}/{t}", t).count()
+               for sig, t in (("traces", "otel_traces"), ("logs", "otel_logs"))}
+    records["metrics"] = sum(int(points[kind] or 0) for kind in fields)
     stats = {r["signal"]: r for r in parsed.filter(~F.col("blank")).groupBy("signal").agg(
         F.count_if(F.col("reason").isNull()).alias("ok"), F.count_if(F.col("reason").isNotNull()).alias("bad"))
         .collect()}

@@ -197,7 +197,8 @@ def decode_traces(parsed: DataFrame) -> DataFrame:
         start.alias("TimestampNs"))
 
 
-def _metrics(parsed: DataFrame) -> DataFrame:
+def metric_rows(parsed: DataFrame) -> DataFrame:
+    """One row per metric of accepted lines: the metric struct with its resource attributes and service."""
     ok = parsed.filter(~F.col("blank") & F.col("reason").isNull())
     r = ok.select(F.explode("env.resourceMetrics").alias("r"))
     s = r.select(F.col("r.resource").alias("res"), F.explode("r.scopeMetrics").alias("s"))
@@ -220,7 +221,11 @@ def _number(c: Column) -> Column:
 
 def decode_metrics(parsed: DataFrame) -> dict[str, DataFrame]:
     """Metric points of accepted lines, one DataFrame per metric type (gauge, sum, histogram, ...)."""
-    m = _metrics(parsed)
+    return decode_metric_rows(metric_rows(parsed))
+
+
+def decode_metric_rows(m: DataFrame) -> dict[str, DataFrame]:
+    """Metric points of ``metric_rows`` output, one DataFrame per metric type."""
     tail = [attributes_map(F.col("p.attributes")).alias("Attributes"), "ResourceAttributes",
             _ns(F.col("p.timeUnixNano")).alias("TimestampNs")]
     value = F.coalesce(_number(F.col("p.asDouble")), _number(F.col("p.asInt")))

@@ -71,6 +71,8 @@ def merge_spans(spark: SparkSession, target: str, batch: DataFrame) -> int:
     The target is partitioned by a hash bucket of the key. New keys are found
     with an anti join on (bucket, TraceId, SpanId); the batch is checkpointed
     before it is appended so the read of the target and the write never overlap.
+    New rows are range-partitioned by (bucket, key), so each task appends to a
+    contiguous run of buckets rather than one small file to every bucket.
     Returns the number of inserted rows. Re-merging any batch inserts nothing.
     """
     keyed = (batch.dropDuplicates(["TraceId", "SpanId"])
@@ -81,7 +83,9 @@ def merge_spans(spark: SparkSession, target: str, batch: DataFrame) -> int:
     fresh = materialize(keyed)
     n = fresh.count()
     if n:
-        fresh.write.mode("append").partitionBy("key_bucket").parquet(target)
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        (fresh.repartitionByRange(parts, "key_bucket", "TraceId", "SpanId")
+         .write.mode("append").partitionBy("key_bucket").parquet(target))
     return n
 
 
