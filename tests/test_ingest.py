@@ -162,3 +162,70 @@ def test_legacy_migration(spark):
     assert set(out) == {"otel_traces", "otel_logs"}
     assert out["otel_traces"]["Duration"] == 1234568 and out["otel_traces"]["Attributes"] == {"a": "x", "n": "2.5"}
     assert out["otel_logs"]["Body"] == "hello" and out["otel_logs"]["SeverityText"] == "WARN"
+
+
+KINDS = ["SPAN_KIND_UNSPECIFIED", "SPAN_KIND_INTERNAL", "SPAN_KIND_SERVER", "SPAN_KIND_CLIENT", "SPAN_KIND_PRODUCER",
+         "SPAN_KIND_CONSUMER"]
+CODES = ["STATUS_CODE_UNSET", "STATUS_CODE_OK", "STATUS_CODE_ERROR"]
+
+
+def _envelopes(rows, member, key):
+    for r in rows:
+        if r["member"] != member or not r["payload"].strip():
+            continue
+        try:
+            env = json.loads(r["payload"])
+        except ValueError:
+            continue
+        if isinstance(env, dict) and isinstance(env.get(key), list):
+            yield env
+
+
+def test_decode_traces_matches_python(spark, odd_dir):
+    src = spark.read.parquet(f"{odd_dir}/otlp_payloads.parquet").collect()
+    expected = []
+    for env in _envelopes(src, "traces.json", "resourceSpans"):
+        for rs in env["resourceSpans"]:
+            res = _attrs(rs.get("resource", {}).get("attributes"))
+            for ss in rs.get("scopeSpans", []):
+                for sp in ss.get("spans", []):
+                    start, end = int(sp["startTimeUnixNano"]), int(sp["endTimeUnixNano"])
+                    code = (sp.get("status") or {}).get("code", 0)
+                    events = tuple((int(e["timeUnixNano"]) // 1000, e.get("name", ""),
+                                    tuple(sorted(_attrs(e.get("attributes")).items())))
+                                   for e in sp.get("events", []))
+                    expected.append((sp.get("traceId", ""), sp.get("spanId", ""), sp.get("parentSpanId", ""),
+                                     sp.get("name", ""), KINDS[int(sp.get("kind", 0))], res.get("service.name", ""),
+                                     end - start, CODES[int(code)], start,
+                                     tuple(sorted(_attrs(sp.get("attributes")).items())), events))
+    got = []
+    for r in PI.decode_otlp_traces(spark, odd_dir).collect():
+        events = tuple((int(e["Timestamp"].replace(tzinfo=dt.timezone.utc).timestamp() * 10**6 + 0.5), e["Name"],
+                        tuple(sorted(e["Attributes"].items()))) for e in r["Events"])
+        got.append((r["TraceId"], r["SpanId"], r["ParentSpanId"], r["SpanName"], r["SpanKind"], r["ServiceName"],
+                    r["Duration"], r["StatusCode"], r["TimestampNs"], tuple(sorted(r["SpanAttributes"].items())),
+                    events))
+    assert sorted(got) == sorted(expected)
+
+
+def test_decode_metrics_matches_python(spark, odd_dir):
+    src = spark.read.parquet(f"{odd_dir}/otlp_payloads.parquet").collect()
+    expected = []
+    for env in _envelopes(src, "metrics.json", "resourceMetrics"):
+        for rm in env["resourceMetrics"]:
+            res = _attrs(rm.get("resource", {}).get("attributes"))
+            for sm in rm.get("scopeMetrics", []):
+                for m in sm.get("metrics", []):
+                    for kind, temporality in (("gauge", 0), ("sum", None)):
+                        if kind not in m:
+                            continue
+                        t = temporality if temporality is not None else int(m[kind].get("aggregationTemporality", 0))
+                        for p in m[kind].get("dataPoints", []):
+                            v = float(p["asDouble"]) if "asDouble" in p else float(p["asInt"])
+                            expected.append((kind, m.get("name", ""), res.get("service.name", ""),
+                                             int(p["timeUnixNano"]), v, t,
+                                             tuple(sorted(_attrs(p.get("attributes")).items()))))
+    got = [(r["metric_type"], r["MetricName"], r["ServiceName"], r["TimestampNs"], r["Value"],
+            r["AggregationTemporality"], tuple(sorted(r["Attributes"].items())))
+           for r in PI.decode_otlp_metrics(spark, odd_dir).collect()]
+    assert sorted(got) == sorted(expected)
