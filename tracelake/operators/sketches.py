@@ -5,8 +5,9 @@
   (the sketch keeps a coupon list until it fills).
 * ``heavy_hitters`` – Misra-Gries frequent items. Each partition keeps at most
   ``k`` counters (vectorised with pandas per Arrow batch); the per-partition
-  summaries (at most ``k`` rows each) are summed in Spark. Every estimate is a
-  lower bound within ``N / (k + 1)`` of the true count.
+  summaries (at most ``k`` rows each) are checkpointed and summed per item in
+  Spark; the total row count N is one number. Every estimate is a lower bound
+  within ``N / (k + 1)`` of the true count.
 * ``approx_quantiles`` – Spark's Greenwald-Khanna ``percentile_approx``; the
   reported value is an input value with rank error at most ``n / accuracy``.
 """
@@ -16,10 +17,12 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tracelake.session import materialize
+
 
 def distinct_sketch_estimate(col, lg_k: int = 14) -> Column:
     """Approximate distinct count of ``col`` (NULLs ignored) from an HLL sketch with 2^lg_k buckets."""
@@ -61,12 +64,11 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, floor: float
     error = (share - floor) / 2
     k = int(math.ceil(1.0 / error))
     schema = T.StructType([T.StructField("item", T.StringType()), T.StructField("count", T.LongType())])
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(_misra_gries(column, k), schema)
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("approx_count"))
-    total = F.sum(F.when(F.col("item").isNull(), F.col("approx_count"))).over(Window.partitionBy(F.lit(1)))
-    with_total = merged.withColumn("_n", total)
-    threshold = (F.lit(share - error) * F.col("_n"))
-    return (with_total.filter(F.col("item").isNotNull() & (F.col("approx_count") >= threshold)
-                              & (F.col("approx_count") > 0))
+    summaries = materialize(
+        df.select(F.col(column).cast("string").alias(column)).mapInPandas(_misra_gries(column, k), schema))
+    total = summaries.filter(F.col("item").isNull()).agg(F.sum("count")).first()[0] or 0
+    merged = summaries.filter(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("approx_count"))
+    threshold = (share - error) * total
+    return (merged.filter((F.col("approx_count") >= F.lit(threshold)) & (F.col("approx_count") > 0))
             .select(F.col("item").alias(column), "approx_count",
-                    (F.col("approx_count") / F.col("_n")).alias("share")))
+                    (F.col("approx_count") / F.lit(float(max(total, 1)))).alias("share")))
