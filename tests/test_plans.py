@@ -40,4 +40,8 @@ def test_no_python_evaluation(spark, small_dir, query):
 
 
 def test_python_only_where_intended(spark, small_dir):
-    assert "MapInPandas" in plan_of(access.approx_top_paths(spark, small_dir))
+    # The Misra-Gries pass runs once while its per-partition summaries are checkpointed;
+    # the merge of the summaries reads the checkpoint and stays in the JVM.
+    plan = plan_of(access.approx_top_paths(spark, small_dir))
+    assert "ExistingRDD" in plan
+    assert not any(node in plan for node in PYTHON_NODES)

@@ -2,7 +2,8 @@
 
 Jobs that cut lineage or write intermediate tables use the folder the cluster
 names in ``spark.checkpoint.dir`` (a shared file system on a real cluster).
-Only when nothing is configured, as in local tests, a private folder is made.
+Only when nothing is configured and the master is local, as in tests, a
+private folder is made; on a cluster an unset folder is an error.
 """
 
 from __future__ import annotations
@@ -52,6 +53,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder; a machine-local folder "
+                               "does not survive the loss of an executor")
         configured = tempfile.mkdtemp(prefix="tracelake-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
