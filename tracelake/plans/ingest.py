@@ -126,12 +126,17 @@ def migrate_legacy_log_stream(spark: SparkSession, root: str) -> DataFrame:
 def upsert_spans(spark: SparkSession, root: str) -> DataFrame:
     """Merge the span table into an empty target in two batches, then merge everything again.
 
-    The second full merge inserts nothing: merging is idempotent by (TraceId, SpanId).
+    The batches are the spans before and from the midpoint of the table's time
+    range (spans without a time go with the second), as an incremental load
+    would deliver them. The second full merge inserts nothing: merging is
+    idempotent by (TraceId, SpanId).
     """
     traces = read_table(spark, root, "otel_traces")
     target = run_dir(spark, "span-merge")
-    cut = F.to_timestamp(F.lit("2026-03-05T00:00:00Z"))
-    merge_spans(spark, target, traces.filter(F.col("Timestamp") < cut))
-    merge_spans(spark, target, traces.filter(~(F.col("Timestamp") < cut) | F.col("Timestamp").isNull()))
+    lo, hi = traces.agg(F.min("TimestampNs"), F.max("TimestampNs")).first()
+    cut = F.lit((lo + (hi - lo) // 2) if lo is not None else 0).cast("long")
+    early = F.col("TimestampNs") < cut
+    merge_spans(spark, target, traces.filter(early))
+    merge_spans(spark, target, traces.filter(~early | F.col("TimestampNs").isNull()))
     merge_spans(spark, target, traces)
     return spark.read.schema(with_field(SCHEMAS["otel_traces"], "key_bucket", T.IntegerType())).parquet(target).drop("key_bucket")
