@@ -15,6 +15,8 @@ of all spans, all under a single root. The operators therefore
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,39 +90,45 @@ def span_depths(traces: DataFrame, max_rounds: int = 64, hot_rows: int = HOT_KEY
     to their jump target's state: a resolved target finishes the span
     (depth = dist + target depth), otherwise the span jumps twice as far. A
     chain longer than the largest trace revisits a span (a cycle): its depth is
-    NULL and it is incomplete. Each round is checkpointed to cut lineage; the
-    number of rounds is logarithmic in the deepest chain.
+    NULL and it is incomplete. Resolved spans are checkpointed once, in the
+    round that resolves them; each round rewrites only the spans still moving,
+    so the volume written shrinks as chains finish. The number of rounds is
+    logarithmic in the deepest chain.
     """
     base = span_parents(traces, hot_rows)
     bound = base.groupBy("TraceId").count().agg(F.max("count")).first()[0] or 0
     is_root = F.col("ParentSpanId") == ""
     done = is_root | ~F.col("parent_exists")
-    state = base.select(
+    start = materialize(base.select(
         "TraceId", "SpanId",
         done.alias("done"),
         F.when(done, F.lit(0)).alias("depth"),
         F.when(is_root, F.lit(True)).when(~F.col("parent_exists"), F.lit(False)).alias("complete"),
         F.when(~done, F.col("ParentSpanId")).alias("jump"),
-        F.when(~done, F.lit(1)).alias("dist"))
-    state = materialize(state)
+        F.when(~done, F.lit(1)).alias("dist")))
+    resolved = [start.filter(F.col("done"))]
+    active = start.filter(~F.col("done"))
     for _ in range(max_rounds):
-        if state.filter(~F.col("done")).limit(1).count() == 0:
+        if active.limit(1).count() == 0:
             break
+        state = reduce(DataFrame.unionByName, resolved + [active])
         target = state.select("TraceId", F.col("SpanId").alias("jump"), F.col("done").alias("t_done"),
                               F.col("depth").alias("t_depth"), F.col("complete").alias("t_complete"),
                               F.col("jump").alias("t_jump"), F.col("dist").alias("t_dist"))
-        active = unique_key_join(state.filter(~F.col("done")), target, ["TraceId", "jump"], "left", hot_rows)
+        moved = unique_key_join(active, target, ["TraceId", "jump"], "left", hot_rows)
         finished = F.col("t_done")
         new_dist = F.col("dist") + F.col("t_dist")
         cycle = ~finished & (new_dist > F.lit(bound))
-        stepped = active.select(
+        stepped = materialize(moved.select(
             "TraceId", "SpanId",
             (finished | cycle).alias("done"),
             F.when(finished, F.col("dist") + F.col("t_depth")).alias("depth"),
             F.when(finished, F.col("t_complete")).when(cycle, F.lit(False)).alias("complete"),
             F.when(~finished & ~cycle, F.col("t_jump")).alias("jump"),
-            F.when(~finished & ~cycle, new_dist).alias("dist"))
-        state = materialize(state.filter(F.col("done")).unionByName(stepped))
+            F.when(~finished & ~cycle, new_dist).alias("dist")))
+        resolved.append(stepped.filter(F.col("done")))
+        active = stepped.filter(~F.col("done"))
+    state = reduce(DataFrame.unionByName, resolved + [active])
     return state.select("TraceId", "SpanId", F.col("depth").cast("int").alias("depth"),
                         F.coalesce(F.col("complete"), F.lit(False)).alias("complete"))
 
