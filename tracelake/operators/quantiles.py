@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.operators.joins import join_small
+from tracelake.operators.joins import BROADCAST_MAX_ROWS, join_small
 from tracelake.operators.ranking import global_rank
 
 # Groups with at most this many rows are computed with Spark's in-task exact percentile.
@@ -71,9 +71,11 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column, levels:
         return _ranked_quantiles(data, [], "_v", levels)
     sizes = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     big = sizes.filter(F.col("_rows") > max_group_rows).select(*keys).withColumn("_big", F.lit(True))
-    if big.count() == 0:
+    n_big = big.count()
+    if n_big == 0:
         return data.groupBy(*keys).agg(*in_task)
-    tagged = null_safe_join(data, big, keys)
+    # At most rows / max_group_rows groups are large; tag their rows map-side when that list is bounded.
+    tagged = null_safe_join(data, F.broadcast(big) if n_big <= BROADCAST_MAX_ROWS else big, keys)
     small = tagged.filter(F.col("_big").isNull()).groupBy(*keys).agg(*in_task)
     ranked = _ranked_quantiles(tagged.filter(F.col("_big")).drop("_big"), keys, "_v", levels)
     return small.unionByName(ranked)
