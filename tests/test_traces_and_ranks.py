@@ -193,3 +193,28 @@ def test_hot_split_join_keeps_multiplicities(spark):
         plain = sorted(tuple(r) for r in big.join(other, ["k"], how).collect())
         split = sorted(tuple(r) for r in split_hot_join(big, other, ["k"], how, hot_rows=5).collect())
         assert plain == split
+
+
+def test_row_bounds_come_from_session_settings(spark):
+    from tracelake.operators.joins import row_limit, split_hot_join
+    from tracelake.operators.quantiles import exact_quantiles
+    big = spark.createDataFrame([("k1", i) for i in range(30)] + [("k2", 1), ("k3", None)], "k string, v int")
+    other = spark.createDataFrame([("k1", "a"), ("k1", "b"), ("k2", "c")], "k string, w string")
+    plain = sorted(tuple(r) for r in big.join(other, ["k"], "left").collect())
+    levels = {"p50": 0.5, "p90": 0.9}
+    want = {r["k"]: (r["p50"], r["p90"]) for r in big.filter(F.col("v").isNotNull()).groupBy("k").agg(
+        *[F.percentile("v", F.lit(q)).alias(n) for n, q in levels.items()]).collect()}
+    spark.conf.set("spark.tracelake.hotKeyRows", "5")
+    spark.conf.set("spark.tracelake.maxGroupRows", "2")
+    try:
+        assert row_limit(spark, "hotKeyRows", 1_000_000) == 5
+        assert row_limit(spark, "hotKeyRows", 1_000_000, given=7) == 7
+        assert sorted(tuple(r) for r in split_hot_join(big, other, ["k"], "left").collect()) == plain
+        got = {r["k"]: (r["p50"], r["p90"]) for r in exact_quantiles(big, ["k"], "v", levels).collect()}
+        assert set(got) == set(want)
+        for k in want:
+            assert got[k] == pytest.approx(want[k])
+    finally:
+        spark.conf.unset("spark.tracelake.hotKeyRows")
+        spark.conf.unset("spark.tracelake.maxGroupRows")
+    assert row_limit(spark, "hotKeyRows", 1_000_000) == 1_000_000

@@ -2,33 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast to every executor.
+# Largest row count a side may have to be broadcast to every executor
+# (session setting spark.tracelake.broadcastMaxRows).
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def row_limit(spark: SparkSession, name: str, default: int, given: int | None = None) -> int:
+    """A row-count bound: ``given`` if passed, else the session setting ``spark.tracelake.<name>``, else ``default``.
+
+    Clusters with larger or smaller executors tune the bounds per session
+    without code changes.
+    """
+    if given is not None:
+        return int(given)
+    value = spark.conf.get(f"spark.tracelake.{name}", None)
+    return int(value) if value else default
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               max_rows: int | None = None) -> DataFrame:
     """Join ``big`` with a side expected to be small.
 
     The small side's row count is measured first; it is broadcast only when it
     is at most ``max_rows``, otherwise the join falls back to a shuffle join
     (with adaptive skew handling for hot keys on the big side).
     """
+    max_rows = row_limit(big.sparkSession, "broadcastMaxRows", BROADCAST_MAX_ROWS, max_rows)
     n = small.count()
     if n <= max_rows:
         return big.join(F.broadcast(small), on=on, how=how)
     return big.join(small, on=on, how=how)
 
 
-# A join key holding more rows than this is hot: its rows are joined map-side.
+# A join key holding more rows than this is hot: its rows are joined map-side
+# (session setting spark.tracelake.hotKeyRows).
 HOT_KEY_ROWS = 1_000_000
 
 
 def split_hot_join(big: DataFrame, other: DataFrame, keys: list[str], how: str = "inner",
-                   hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                   hot_rows: int | None = None) -> DataFrame:
     """Join ``big`` to ``other``, splitting keys that are hot in ``big`` off to a map-side join.
 
     Keys with more than ``hot_rows`` rows in ``big`` are found with one
@@ -38,13 +53,16 @@ def split_hot_join(big: DataFrame, other: DataFrame, keys: list[str], how: str =
     without a shuffle. All other rows take a normal shuffle join. Results equal
     a plain join, multiplicities included.
     """
+    spark = big.sparkSession
+    hot_rows = row_limit(spark, "hotKeyRows", HOT_KEY_ROWS, hot_rows)
+    max_rows = row_limit(spark, "broadcastMaxRows", BROADCAST_MAX_ROWS)
     hot = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_rows).select(*keys)
     n_hot = hot.count()
-    if n_hot == 0 or n_hot > BROADCAST_MAX_ROWS:
+    if n_hot == 0 or n_hot > max_rows:
         return big.join(other, keys, how)
     hot = F.broadcast(hot)
     hot_other = other.join(hot, keys, "left_semi")
-    if hot_other.count() > BROADCAST_MAX_ROWS:
+    if hot_other.count() > max_rows:
         return big.join(other, keys, how)
     hot_part = big.join(hot, keys, "left_semi").join(F.broadcast(hot_other), keys, how)
     cold_part = big.join(hot, keys, "left_anti").join(other, keys, how)
@@ -52,7 +70,7 @@ def split_hot_join(big: DataFrame, other: DataFrame, keys: list[str], how: str =
 
 
 def unique_key_join(big: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner",
-                    hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                    hot_rows: int | None = None) -> DataFrame:
     """``split_hot_join`` where ``lookup`` holds at most one row per key (a parent or dimension table).
 
     The broadcast hot part then has at most one row per hot key.

@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.operators.joins import BROADCAST_MAX_ROWS, join_small
+from tracelake.operators.joins import BROADCAST_MAX_ROWS, join_small, row_limit
 from tracelake.operators.ranking import global_rank
 
-# Groups with at most this many rows are computed with Spark's in-task exact percentile.
+# Groups with at most this many rows are computed with Spark's in-task exact percentile
+# (session setting spark.tracelake.maxGroupRows).
 MAX_GROUP_ROWS = 1_000_000
 
 
@@ -55,13 +56,15 @@ def _ranked_quantiles(df: DataFrame, keys: list[str], value: str, levels: dict[s
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column, levels: dict[str, float],
-                    max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+                    max_group_rows: int | None = None) -> DataFrame:
     """One row per group holding a non-NULL value, with a column per level (linear interpolation).
 
     Group sizes are counted first (one aggregation). Groups up to
     ``max_group_rows`` use the in-task ``percentile``; larger ones are ranked
     globally. Both are exact; only the route differs.
     """
+    spark = df.sparkSession
+    max_group_rows = row_limit(spark, "maxGroupRows", MAX_GROUP_ROWS, max_group_rows)
     v = F.col(value) if isinstance(value, str) else value
     data = df.select(*keys, v.cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     in_task = [F.percentile("_v", F.lit(float(q))).alias(name) for name, q in levels.items()]
@@ -75,7 +78,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column, levels:
     if n_big == 0:
         return data.groupBy(*keys).agg(*in_task)
     # At most rows / max_group_rows groups are large; tag their rows map-side when that list is bounded.
-    tagged = null_safe_join(data, F.broadcast(big) if n_big <= BROADCAST_MAX_ROWS else big, keys)
+    tagged = null_safe_join(data, F.broadcast(big) if n_big <= row_limit(spark, "broadcastMaxRows", BROADCAST_MAX_ROWS) else big, keys)
     small = tagged.filter(F.col("_big").isNull()).groupBy(*keys).agg(*in_task)
     ranked = _ranked_quantiles(tagged.filter(F.col("_big")).drop("_big"), keys, "_v", levels)
     return small.unionByName(ranked)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.filters import severity
-from tracelake.operators.joins import HOT_KEY_ROWS, split_hot_join, unique_key_join
+from tracelake.operators.joins import split_hot_join, unique_key_join
 from tracelake.session import materialize
 
 ERROR_STATUS = "STATUS_CODE_ERROR"
@@ -34,7 +34,7 @@ def distinct_spans(traces: DataFrame, *cols: str) -> DataFrame:
 
 
 def correlate(logs: DataFrame, traces: DataFrame, on: str = "span", how: str = "inner",
-              hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+              hot_rows: int | None = None) -> DataFrame:
     """Attach logs to their span (``on='span'``) or keep logs of known traces (``on='trace'``).
 
     Empty ids never match. For span level every matching pair of stored rows is
@@ -74,7 +74,7 @@ def trace_summaries(traces: DataFrame) -> DataFrame:
                       (F.col("end_ns") - F.col("start_ns")).alias("duration_ns"), "failed_spans")
 
 
-def span_parents(traces: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def span_parents(traces: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Distinct spans with ``parent_exists``: whether ParentSpanId names a span of the same trace."""
     nodes = distinct_spans(traces, "ParentSpanId")
     present = nodes.select("TraceId", F.col("SpanId").alias("ParentSpanId"), F.lit(True).alias("parent_exists"))
@@ -82,7 +82,7 @@ def span_parents(traces: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     return out.withColumn("parent_exists", F.coalesce("parent_exists", F.lit(False)))
 
 
-def span_depths(traces: DataFrame, max_rounds: int = 64, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def span_depths(traces: DataFrame, max_rounds: int = 64, hot_rows: int | None = None) -> DataFrame:
     """Depth of every distinct span following parent links, and whether its chain reaches a root.
 
     Pointer doubling: each unresolved span keeps a ``jump`` target 2^r links up
@@ -133,7 +133,7 @@ def span_depths(traces: DataFrame, max_rounds: int = 64, hot_rows: int = HOT_KEY
                         F.coalesce(F.col("complete"), F.lit(False)).alias("complete"))
 
 
-def service_edges(traces: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def service_edges(traces: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Caller -> callee service edges from parent-child links between different services."""
     s = distinct_spans(traces, "ParentSpanId", "ServiceName", "Duration", "StatusCode")
     parents = s.select("TraceId", F.col("SpanId").alias("ParentSpanId"), F.col("ServiceName").alias("caller"))
