@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.llm.decontamination import find_benchmark_text, n_hit
+from tracelake.llm.language import identify_language, train
+from tracelake.llm.line_templates import drop_recurring_lines
+from tracelake.llm.long_repeats import remove_long_repeats
 from tracelake.llm.near_duplicates import near_duplicates
 from tracelake.llm.packing import pack
 from tracelake.llm.tokens import count_tokens
@@ -49,3 +52,21 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = pack(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), end_id=2)
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def documents_without_long_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, how many were cut as repeats of earlier documents, and a digest of the rest."""
+    kept = remove_long_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "kept.n_words", "kept.n_removed", F.sha2("kept.text", 256).alias("kept_sha256"))
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its text without lines whose template recurs across documents, and how many those were."""
+    return drop_recurring_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its language from text, declaration and source, and the probability of that."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
+    found = identify_language(documents, train(documents), F.col("lang"), F.col("source"), keep_text=False)
+    return found.select("doc_id", "language", "confidence", (F.col("language") != "und").alias("kept"))
