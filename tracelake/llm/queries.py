@@ -13,6 +13,7 @@ from tracelake.llm.line_templates import drop_recurring_lines
 from tracelake.llm.long_repeats import remove_long_repeats
 from tracelake.llm.near_duplicates import near_duplicates
 from tracelake.llm.packing import pack
+from tracelake.llm.page_text import page_text
 from tracelake.llm.tokens import count_tokens
 
 
@@ -70,3 +71,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
     found = identify_language(documents, train(documents), F.col("lang"), F.col("source"), keep_text=False)
     return found.select("doc_id", "language", "confidence", (F.col("language") != "und").alias("kept"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: its article's text and length."""
+    return page_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
