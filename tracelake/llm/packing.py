@@ -79,8 +79,8 @@ def _encode(shared, queues: dict[str, int], end_id: int):
         ids_of, kind = _encoder(shared, id_encoder)
         end = array(kind, [end_id]).tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                rows = batch.slice(at, 1000)
+            for at in range(0, len(batch), 250):
+                rows = batch.slice(at, 250)
                 encoded = ids_of(rows.column(1).fill_null("").to_pylist())
                 encoded = [e + end for e in encoded]
                 queue = [queues.get(s, len(queues)) for s in rows.column(2).to_pylist()]
@@ -100,8 +100,8 @@ def _cut(totals: list[int], weights: list[float]):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schedule = Schedule(totals, weights)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                yield _pieces(batch.slice(at, 1000), schedule)
+            for at in range(0, len(batch), 250):
+                yield _pieces(batch.slice(at, 250), schedule)
 
     return cut
 

@@ -11,39 +11,77 @@ import re
 import uuid
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-REMEMBERED = 250_000  # pieces; a Python worker keeps up to twice as many, about 100 MB
+REMEMBERED_PIECES, REMEMBERED_RUNS = 150_000, 300_000  # kept by a Python worker, about 80 MB
 LONGEST_REMEMBERED = 100  # characters
-TOGETHER = 500_000  # characters whose pieces are looked up at once
-HUGE = 32_768  # characters from which a document is encoded in chunks
-CHUNK, OVERLAP = 16_384, 128
+TOGETHER = 200_000  # characters whose pieces are looked up at once
+HUGE = 65_536  # characters from which a document is encoded in chunks
+CHUNK, OVERLAP = 32_768, 256
+
+
+# How the two kinds of tokenizer split text of plain Latin letters, digits and signs into runs.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
+WORD_RUNS = re.compile(rf"{CONTRACTIONS}|[{LETTERS}]+|[0-9]|[^\s0-9{LETTERS}]+")
+BYTE_RUNS = re.compile(rf"{CONTRACTIONS}| ?[{LETTERS}]+| ?[0-9]+| ?[^\s0-9{LETTERS}]+")
+PLAIN = re.compile(rf"(?!.*<\|)[!-~{LETTERS}]+| (?!.*<\|)[!-~{LETTERS}]+")
+PROBE = "It's 12,5 % of Über-große Cafés, they'll say:\n(x=3)!!"
+# Byte-level vocabularies write a byte as the character of that number if it is visible, else as one from 256 on.
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {b: b for b in VISIBLE} | {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in VISIBLE)}
 
 
 class Pieces:
-    """Remembers ``value(encoding)`` for pieces of text; those not seen for long are forgotten."""
+    """Remembers what pieces of text encode to; the oldest half is forgotten when there are too many.
+
+    Pieces of plain Latin text are split into runs here, as most runs recur even in
+    new pieces and only new runs go through the vocabulary. All other pieces, and all
+    pieces of tokenizers that split differently, are encoded by the library.
+    """
 
-    def __init__(self, tokenizer: Tokenizer, value: Callable):
-        self.tokenizer, self.value = tokenizer, value
-        self.known, self.earlier, self.too_long = {}, {}, []
+    def __init__(self, tokenizer: Tokenizer, runs: re.Pattern, lower: bool, value: Callable, join: Callable):
+        self.tokenizer, self.runs, self.lower, self.value, self.join = tokenizer, runs, lower, value, join
+        self.known, self.too_long, self.known_runs = {}, [], {}
+        self.model, self.plain = tokenizer.model, True
+        words = [PROBE.split()[0], *(" " + w for w in PROBE.split()[1:])] if not lower else PROBE.split()
+        ids = [i for w in words for r in runs.findall(w.lower() if lower else w) for i in self._ids(r)]
+        self.plain = ids == tokenizer.encode(" ".join(PROBE.split()), add_special_tokens=False).ids
+
+    def _ids(self, run: str) -> list[int]:
+        if not run.isascii() or run[0] == " ":
+            run = run.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return [t.id for t in self.model.tokenize(run)]
+
+    def _from_runs(self, piece: str):
+        known, values = self.known_runs, []
+        for run in self.runs.findall(piece.lower() if self.lower else piece):
+            if run not in known:
+                known[run] = self.value(self._ids(run))
+            values.append(known[run])
+        return self.join(values)
 
     def of(self, pieces: set[str]) -> dict:
         """A dict that has at least these pieces, until the next call."""
         for piece in self.too_long:
             self.known.pop(piece, None)
-        if len(self.known) > REMEMBERED:
-            self.known, self.earlier = {}, self.known
-        new = []
+        if len(self.known) > REMEMBERED_PIECES:
+            self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
+        if len(self.known_runs) > REMEMBERED_RUNS:
+            self.known_runs = dict(islice(self.known_runs.items(), len(self.known_runs) // 2, None))
+        new, plain = [], PLAIN.fullmatch
         for piece in pieces.difference(self.known):
-            if piece in self.earlier:
-                self.known[piece] = self.earlier[piece]
+            if self.plain and len(piece) <= LONGEST_REMEMBERED and plain(piece):
+                self.known[piece] = self._from_runs(piece)
             else:
                 new.append(piece)
-        self.known.update(zip(new, map(self.value, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        for encoding, piece in zip(self.tokenizer.encode_batch_fast(new, add_special_tokens=False), new):
+            self.known[piece] = self.value(encoding.ids)
         self.too_long = [p for p in new if len(p) > LONGEST_REMEMBERED]
         return self.known
 
@@ -95,7 +133,7 @@ def id_encoder(tokenizer: Tokenizer) -> tuple[Callable[[list[str]], list[bytes]]
     between them can be encoded one by one.
     """
     kind = id_type(tokenizer)
-    pieces = Pieces(tokenizer, lambda e: array(kind, e.ids).tobytes())
+    pieces = Pieces(tokenizer, WORD_RUNS, True, lambda ids: array(kind, ids).tobytes(), b"".join)
 
     def encode(texts: list[str]) -> list[bytes]:
         out = []
@@ -118,7 +156,7 @@ def count_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[int]]:
     A single space between two other characters always begins a new run there,
     so texts are cut before such spaces and the counts of the pieces add up.
     """
-    pieces = Pieces(tokenizer, len)
+    pieces = Pieces(tokenizer, BYTE_RUNS, False, len, sum)
 
     def cut(text: str) -> list[str]:
         if SEVERAL_BLANKS.search(text) or text[:1].isspace() or text[-1:].isspace():
