@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import islice
 
 import pyarrow as pa
@@ -20,7 +20,6 @@ from tokenizers import Tokenizer
 
 REMEMBERED_PIECES, REMEMBERED_RUNS = 150_000, 300_000  # kept by a Python worker, about 80 MB
 LONGEST_REMEMBERED = 100  # characters
-TOGETHER = 200_000  # characters whose pieces are looked up at once
 HUGE = 65_536  # characters from which a document is encoded in chunks
 CHUNK, OVERLAP = 32_768, 256
 
@@ -37,53 +36,51 @@ VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_LETTERS = {b: b for b in VISIBLE} | {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in VISIBLE)}
 
 
-class Pieces:
-    """Remembers what pieces of text encode to; the oldest half is forgotten when there are too many.
+class Remembered(dict):
+    """Computes missing values itself and forgets the oldest half when there are too many."""
+
+    def __init__(self, make: Callable, most: int):
+        super().__init__()
+        self.make, self.most = make, most
+
+    def __missing__(self, key: str):
+        value = self.make(key)
+        if len(key) <= LONGEST_REMEMBERED:
+            if len(self) >= self.most:
+                for old in list(islice(self, self.most // 2)):
+                    del self[old]
+            self[key] = value
+        return value
+
+
+def remembered_pieces(tokenizer: Tokenizer, runs: re.Pattern, lower: bool, value: Callable, join: Callable) -> Remembered:
+    """What pieces of text encode to: ``value`` of their ids.
 
     Pieces of plain Latin text are split into runs here, as most runs recur even in
     new pieces and only new runs go through the vocabulary. All other pieces, and all
     pieces of tokenizers that split differently, are encoded by the library.
     """
+    model = tokenizer.model
 
-    def __init__(self, tokenizer: Tokenizer, runs: re.Pattern, lower: bool, value: Callable, join: Callable):
-        self.tokenizer, self.runs, self.lower, self.value, self.join = tokenizer, runs, lower, value, join
-        self.known, self.too_long, self.known_runs = {}, [], {}
-        self.model, self.plain = tokenizer.model, True
-        words = [PROBE.split()[0], *(" " + w for w in PROBE.split()[1:])] if not lower else PROBE.split()
-        ids = [i for w in words for r in runs.findall(w.lower() if lower else w) for i in self._ids(r)]
-        self.plain = ids == tokenizer.encode(" ".join(PROBE.split()), add_special_tokens=False).ids
-
-    def _ids(self, run: str) -> list[int]:
+    def ids(run: str) -> list[int]:
         if not run.isascii() or run[0] == " ":
             run = run.encode().decode("latin-1").translate(BYTE_LETTERS)
-        return [t.id for t in self.model.tokenize(run)]
-
-    def _from_runs(self, piece: str):
-        known, values = self.known_runs, []
-        for run in self.runs.findall(piece.lower() if self.lower else piece):
-            if run not in known:
-                known[run] = self.value(self._ids(run))
-            values.append(known[run])
-        return self.join(values)
-
-    def of(self, pieces: set[str]) -> dict:
-        """A dict that has at least these pieces, until the next call."""
-        for piece in self.too_long:
-            self.known.pop(piece, None)
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
-        if len(self.known_runs) > REMEMBERED_RUNS:
-            self.known_runs = dict(islice(self.known_runs.items(), len(self.known_runs) // 2, None))
-        new, plain = [], PLAIN.fullmatch
-        for piece in pieces.difference(self.known):
-            if self.plain and len(piece) <= LONGEST_REMEMBERED and plain(piece):
-                self.known[piece] = self._from_runs(piece)
-            else:
-                new.append(piece)
-        for encoding, piece in zip(self.tokenizer.encode_batch_fast(new, add_special_tokens=False), new):
-            self.known[piece] = self.value(encoding.ids)
-        self.too_long = [p for p in new if len(p) > LONGEST_REMEMBERED]
-        return self.known
+        return [t.id for t in model.tokenize(run)]
+
+    def split(piece: str) -> list[str]:
+        return runs.findall(piece.lower() if lower else piece)
+
+    known_runs = Remembered(lambda run: value(ids(run)), REMEMBERED_RUNS)
+    probe = [w if lower or not i else " " + w for i, w in enumerate(PROBE.split())]
+    splits_so = [i for w in probe for r in split(w) for i in ids(r)] == tokenizer.encode(
+        " ".join(PROBE.split()), add_special_tokens=False).ids
+
+    def encode(piece: str):
+        if splits_so and PLAIN.fullmatch(piece):
+            return join(map(known_runs.__getitem__, split(piece)))
+        return value(tokenizer.encode(piece, add_special_tokens=False).ids)
+
+    return Remembered(encode, REMEMBERED_PIECES)
 
 
 def vocabulary(spark: SparkSession, path: str) -> tuple:
@@ -92,19 +89,6 @@ def vocabulary(spark: SparkSession, path: str) -> tuple:
         return uuid.uuid4().hex, spark.sparkContext.broadcast(file.read())
 
 
-def in_groups(texts: list[str]) -> Iterator[list[str]]:
-    """Consecutive texts with about as many characters as are looked up at once."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size >= TOGETHER:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 _encoders: dict = {}
 
 
@@ -133,15 +117,10 @@ def id_encoder(tokenizer: Tokenizer) -> tuple[Callable[[list[str]], list[bytes]]
     between them can be encoded one by one.
     """
     kind = id_type(tokenizer)
-    pieces = Pieces(tokenizer, WORD_RUNS, True, lambda ids: array(kind, ids).tobytes(), b"".join)
+    pieces = remembered_pieces(tokenizer, WORD_RUNS, True, lambda ids: array(kind, ids).tobytes(), b"".join)
 
     def encode(texts: list[str]) -> list[bytes]:
-        out = []
-        for group in in_groups(texts):
-            words = [t.replace("\n", " ").split(" ") for t in group]
-            known = pieces.of(set().union(*words))
-            out += [b"".join(map(known.__getitem__, w)) for w in words]
-        return out
+        return [b"".join(map(pieces.__getitem__, t.replace("\n", " ").split(" "))) for t in texts]
 
     return encode, kind
 
@@ -156,7 +135,7 @@ def count_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[int]]:
     A single space between two other characters always begins a new run there,
     so texts are cut before such spaces and the counts of the pieces add up.
     """
-    pieces = Pieces(tokenizer, BYTE_RUNS, False, len, sum)
+    pieces = remembered_pieces(tokenizer, BYTE_RUNS, False, len, sum)
 
     def cut(text: str) -> list[str]:
         if SEVERAL_BLANKS.search(text) or text[:1].isspace() or text[-1:].isspace():
@@ -165,13 +144,7 @@ def count_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[int]]:
         return [first, *[" " + w for w in rest]]
 
     def encode(texts: list[str]) -> list[int]:
-        out = []
-        for group in in_groups(texts):
-            words = [cut(t) if len(t) < HUGE else [] for t in group]
-            known = pieces.of(set().union(*words))
-            out += [sum(map(known.__getitem__, w)) if len(t) < HUGE else count_in_chunks(tokenizer, t)
-                    for t, w in zip(group, words)]
-        return out
+        return [sum(map(pieces.__getitem__, cut(t))) if len(t) < HUGE else count_in_chunks(tokenizer, t) for t in texts]
 
     return encode
 
