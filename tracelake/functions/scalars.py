@@ -11,6 +11,7 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A whole text that is a decimal number: optional sign, digits with an optional fraction.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -117,6 +118,21 @@ def is_http_error(status) -> Column:
     return s.startswith("4") | s.startswith("5")
 
 
+def strict_json(text, schema: T.DataType) -> Column:
+    """``text`` parsed as one complete JSON value, NULL if it is anything else.
+
+    ``from_json`` stops after the first value. As the only element of an array, the
+    value must be followed by the array's end, so trailing text makes it invalid.
+    """
+    values = F.from_json(F.concat(F.lit("["), _c(text), F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.when(F.size(values) == 1, values[0])
+
+
+def quote_numbers(text) -> Column:
+    """Put the bare numbers of a JSON object in quotes, so that they keep their text (``0.10``, ``1e5``)."""
+    return F.regexp_replace(_c(text), r'("(?:[^"\\]|\\.)*+"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+
+
 def map_from_entries_last_wins(entries) -> Column:
     """Build a string map from key/value structs where the last of a repeated key wins.
 

@@ -13,6 +13,8 @@ other aggregates are NULL.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -123,8 +125,7 @@ def aggregate(df: DataFrame, keys: list[tuple[str, Column]], series: tuple[Serie
     names = [n for n, _ in keys]
     data = df
     for n, c in keys:
-        if n not in df.columns:
-            data = data.withColumn(n, c)
+        data = data.withColumn(n, c)
     plain = [s for s in series if not _is_exact_quantile(s)]
     base_cols = [s.column() for s in plain] or [F.count(F.lit(1)).alias("_rows")]
     out = data.groupBy(*names).agg(*base_cols) if names else data.agg(*base_cols)
@@ -162,7 +163,9 @@ def timeseries(df: DataFrame, *series: Series, every="1 hour", group_by=(), time
     df, series = _prefilter(df, series)
     if top_groups is not None:
         top = top_k(df, [*group_by], Series("count", alias="_n"), top_groups).select(*group_by)
-        df = df.join(F.broadcast(top), on=list(group_by), how="left_semi")
+        top = top.select(*[F.col(k).alias(f"_top_{k}") for k in group_by])
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_top_{k}")) for k in group_by])
+        df = df.join(F.broadcast(top), on=same, how="left_semi")
     keys = [("bucket_start", floor_time(time_col, every))] + [(k, F.col(k)) for k in group_by]
     out = aggregate(df, keys, series)
     if as_ratio:

@@ -169,7 +169,10 @@ def metric_series(df: DataFrame, name: str, agg: str = "avg", shape: str = "time
     data = df.filter(F.col("MetricName") == name)
     field = "Value"
     if delta:
-        data = counter_delta(data, per_second=per_second)
+        # Points of delta temporality are increases already; their length is unknown, so they have no rate.
+        increases = data.filter("AggregationTemporality = 1").withColumn("delta", F.col("Value"))
+        data = counter_delta(data.filter("AggregationTemporality = 2"), per_second=per_second).unionByName(
+            increases, allowMissingColumns=True)
         field = "rate_per_s" if per_second else "delta"
     s = Series(agg, field if agg != "count" else None, level=level, alias=alias, skip_nan=agg != "count",
                time_col="TimeUnix")

@@ -21,14 +21,6 @@ MASKS = [
 ]
 
 
-def message_template(body) -> Column:
-    """Mask the variable parts of a whole message and collapse white space."""
-    c = F.col(body) if isinstance(body, str) else body
-    for pattern, token, _ in MASKS:
-        c = F.regexp_replace(c, pattern, token)
-    return F.trim(F.regexp_replace(c, r"\s+", " "))
-
-
 def with_template(df: DataFrame, body: str = "Body", out: str = "template") -> DataFrame:
     """Add the message template of ``body``; each mask is its own projection, skipped by a literal test."""
     df = df.withColumn(out, F.col(body))

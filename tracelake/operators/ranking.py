@@ -35,8 +35,10 @@ def global_rank(df: DataFrame, order: list[Column | str], seq_col: str = "seq",
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n = _partitions(df, num_partitions)
-    tagged = (df.repartitionByRange(n, *cols)
-              .sortWithinPartitions(*cols)
+    # Rows of equal keys differ in their arrival number, so a frequent key is split over several ranges.
+    tagged = (df.withColumn("_arrival", F.monotonically_increasing_id())
+              .repartitionByRange(n, *cols, "_arrival")
+              .sortWithinPartitions(*cols, "_arrival").drop("_arrival")
               .withColumn("_rank_id", F.monotonically_increasing_id()))
     tagged = materialize(tagged)
     part = F.shiftright(F.col("_rank_id"), 33)
@@ -49,8 +51,3 @@ def global_rank(df: DataFrame, order: list[Column | str], seq_col: str = "seq",
     return joined.withColumn(seq_col, F.col("_rank_offset") + local).drop("_rank_id", "_rank_part",
                                                                           "_rank_offset")
 
-
-def values_at_ranks(df: DataFrame, value: str, ranks_df: DataFrame, rank_col: str = "seq") -> DataFrame:
-    """Values of ``value`` at the 0-based positions listed in ``ranks_df[rank_col]`` (a small table)."""
-    ranked = global_rank(df.select(value), [value], seq_col=rank_col)
-    return ranked.join(F.broadcast(ranks_df), on=rank_col, how="inner")

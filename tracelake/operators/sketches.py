@@ -27,7 +27,8 @@ from tracelake.session import materialize
 def distinct_sketch_estimate(col, lg_k: int = 14) -> Column:
     """Approximate distinct count of ``col`` (NULLs ignored) from an HLL sketch with 2^lg_k buckets."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+    # The sketch leaves out empty text, hence the prefix.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), c.cast("string")), lg_k))
 
 
 def approx_quantiles(col, levels, accuracy: int = 1000) -> Column:

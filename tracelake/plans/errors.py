@@ -13,6 +13,7 @@ from tracelake.functions.filters import phrase
 from tracelake.functions.scalars import floor_time
 from tracelake.operators.charts import Series, combine_one_row, kpi, rank_top, timeseries, to_long, union_all
 from tracelake.plans import common as C
+from tracelake.session import run_dir
 
 
 def error_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -53,8 +54,10 @@ def error_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def error_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    """Error report tiles as long rows (the recent error logs come from ``error_report``)."""
-    return error_report(spark, root)["tiles"]
+    """Error report tiles as long rows; the recent error logs are written to a table of this run."""
+    report = error_report(spark, root)
+    report["recent_error_logs"].write.parquet(run_dir(spark, "recent-error-logs"))
+    return report["tiles"]
 
 
 def error_spike_alerts(spark: SparkSession, root: str, threshold: int = 5, every: str = "5 minutes") -> DataFrame:

@@ -75,9 +75,9 @@ def load_otlp_archive(payloads: DataFrame, out: str) -> DataFrame:
                                  .otherwise(F.size(F.col(f"m.{f}.dataPoints")))).alias(kind)
                            for kind, f in fields.items()]).first()
     decoded = O.decode_metric_rows(metrics)
-    write_metric_points({kind: df for kind, df in decoded.items() if (points[kind] or 0) > 0}, out)
-    records = {sig: read_signal(spark, f"{out}/{t}", t).count()
-               for sig, t in (("traces", "otel_traces"), ("logs", "otel_logs"))}
+    write_metric_points(decoded, out)
+    records = {"traces": O.decode_traces(O.signal_view(parsed, "traces")).count(),
+               "logs": O.decode_logs(O.signal_view(parsed, "logs")).count()}
     records["metrics"] = sum(int(points[kind] or 0) for kind in fields)
     stats = {r["signal"]: r for r in parsed.filter(~F.col("blank")).groupBy("signal").agg(
         F.count_if(F.col("reason").isNull()).alias("ok"), F.count_if(F.col("reason").isNotNull()).alias("bad"))

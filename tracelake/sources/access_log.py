@@ -18,8 +18,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tracelake.functions.scalars import access_body, parse_access_time, second_of
+from tracelake.functions.scalars import (access_body, map_from_entries_last_wins, parse_access_time, quote_numbers,
+                                          second_of, strict_json)
 
 BLANK = r"^\s*$"
 
@@ -27,7 +29,14 @@ BLANK = r"^\s*$"
 def parse_access_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``blank``, ``attrs`` (map of the JSON object), ``ts`` (instant) and ``reason`` (NULL when accepted)."""
     line = F.col(line_col)
-    attrs = F.from_json(line, "map<string,string>")
+    text_map = T.MapType(T.StringType(), T.StringType())
+    # The line itself must be valid; only then are its numbers quoted to keep their text.
+    found = F.when(strict_json(line, text_map).isNotNull(), strict_json(quote_numbers(line), text_map))
+    lines = lines.withColumn("attrs", found)
+    found = F.col("attrs")
+    keys = F.map_keys(found)
+    attrs = F.when(F.size(F.array_distinct(keys)) == F.size(keys), found).otherwise(
+        F.when(found.isNotNull(), map_from_entries_last_wins(F.map_entries(found))))
     ts = parse_access_time(attrs["time_local"])
     reason = (F.when(attrs.isNull(), F.lit("not a JSON object"))
               .when(attrs["time_local"].isNull(), F.lit("missing time_local"))

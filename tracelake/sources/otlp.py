@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracelake.functions.scalars import map_from_entries_last_wins, ns_to_timestamp, second_of
+from tracelake.functions.scalars import map_from_entries_last_wins, ns_to_timestamp, second_of, strict_json
 
 S = T.StringType()
 
@@ -111,7 +111,7 @@ def parse_payloads(payloads: DataFrame, signal: str, payload_col: str = "payload
     """Add ``env`` (the parsed envelope), ``blank`` and ``reason`` (NULL when the line is accepted)."""
     key, schema = ENVELOPES[signal]
     p = F.col(payload_col)
-    env = F.from_json(p, schema)
+    env = strict_json(p, schema)
     blank = F.coalesce(p.rlike(r"^\s*$"), F.lit(True))
     reason = F.when(env.isNull() | env[key].isNull(), F.lit(f"not a JSON object with {key}"))
     return payloads.withColumn("env", env).withColumn("blank", blank).withColumn("reason", reason)
@@ -127,7 +127,7 @@ def parse_all_signals(payloads: DataFrame) -> DataFrame:
     ok = F.lit(False)
     for sig in SIGNALS:
         key, schema = ENVELOPES[sig]
-        df = df.withColumn(f"env_{sig}", F.when(F.col("signal") == sig, F.from_json("payload", schema)))
+        df = df.withColumn(f"env_{sig}", F.when(F.col("signal") == sig, strict_json("payload", schema)))
         ok = ok | ((F.col("signal") == sig) & F.col(f"env_{sig}").isNotNull() & F.col(f"env_{sig}")[key].isNotNull())
     blank = F.coalesce(F.col("payload").rlike(r"^\s*$"), F.lit(True))
     reason = F.when(~ok, F.concat(F.lit("not a JSON object with the "), F.col("signal"), F.lit(" envelope")))

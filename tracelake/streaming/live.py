@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tracelake.functions.scalars import every_seconds, ns_to_timestamp
+from tracelake.functions.scalars import every_seconds, ns_to_timestamp, strict_json
 from tracelake.operators.timeline import min_time_field
 
 
@@ -37,7 +38,7 @@ def ingest_stats(payloads: DataFrame, every: str = "1 hour") -> DataFrame:
     df = payloads.filter(F.col("member").isin(*members) & ~F.col("payload").rlike(r"^\s*$"))
     df = df.select(F.regexp_replace("member", r"\.json$", "").alias("signal"),
                    min_time_field("payload").alias("ts_ns"),
-                   F.from_json("payload", "map<string,string>").isNull().alias("error"))
+                   strict_json("payload", T.MapType(T.StringType(), T.StringType())).isNull().alias("error"))
     df = df.filter(F.col("ts_ns").isNotNull())
     out = (df.groupBy("signal", F.window(ns_to_timestamp("ts_ns"), every).alias("w"))
            .agg(F.count(F.lit(1)).alias("payloads"), F.count_if("error").alias("errors")))
