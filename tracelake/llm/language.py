@@ -140,6 +140,10 @@ def identify_language(documents: DataFrame, model: dict[str, np.ndarray], declar
     declare. Columns language and confidence are replaced, all others stay, but for
     ``text`` if ``keep_text`` is false. Missing declarations and hosts are no evidence.
     """
-    scored = score_text(documents.drop("language", "confidence"), model)
-    scored = stored(scored if keep_text else scored.drop("text"), "scored")
-    return fuse(scored, list(model), declared, F.lit(None) if suffix is None else suffix, host)
+    documents = documents.drop("language", "confidence")
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns if keep_text or c != "text"])
+    scored = score_text(documents, model, "_likelihoods").select(
+        row.alias("row"), F.col("_likelihoods").alias("likelihoods"), declared.alias("declared"), host.alias("host"),
+        (F.lit(None).cast("string") if suffix is None else suffix).alias("suffix"))
+    found = fuse(stored(scored, "scored"), list(model), F.col("declared"), F.col("suffix"), F.col("host"))
+    return found.select("row.*", "language", "confidence")

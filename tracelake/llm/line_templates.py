@@ -69,16 +69,16 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     Existing columns n_lines and n_dropped are replaced.
     """
     drops = stored(recurring_lines(documents.where("doc_id IS NOT NULL")).distinct().groupBy("doc_id")
-                   .agg(F.collect_list("line").alias("_lines"), F.sum("n_words").alias("_words"))
-                   .withColumnRenamed("doc_id", "_id"), "drops")
-    text = F.col("text").cast("string")
-    found = documents.join(drops, F.col("doc_id").cast("long") == F.col("_id"), "left")
-    partly = F.col("_words") * 2 <= F.size(F.split(F.trim(text), r"\s+"))
-    drop = F.when(partly, F.col("_lines")).otherwise(F.array().cast("array<int>"))
+                   .agg(F.collect_list("line").alias("lines"), F.sum("n_words").alias("n_words")), "drops")
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
+    found = rows.join(drops, "doc_id", "left")
+    text = F.col("row.text").cast("string")
+    partly = F.col("n_words") * 2 <= F.size(F.split(F.trim(text), r"\s+"))
+    drop = F.when(partly, F.col("lines")).otherwise(F.array().cast("array<int>"))
     lines = F.split(text, "\n")
     left = F.transform(F.array(F.struct(lines.alias("lines"), drop.alias("drop"))), lambda x: F.array_join(
         F.filter(x["lines"], lambda line, i: ~F.array_contains(x["drop"], i)), "\n"))[0]
-    return (found.withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)).cast("long"))
-            .withColumn("n_dropped", F.coalesce(F.size(drop), F.lit(0)).cast("long"))
-            .withColumn("text", F.when(F.col("n_dropped") > 0, left).otherwise(F.col("text")))
-            .drop("_id", "_lines", "_words"))
+    n_lines = F.when(text.isNull(), 0).otherwise(F.size(lines)).cast("long")
+    others = [F.when(F.size(drop) > 0, left).otherwise(text).alias("text") if c == "text" else F.col(f"row.`{c}`")
+              for c in documents.columns if c not in ("n_lines", "n_dropped")]
+    return found.select(*others, n_lines.alias("n_lines"), F.size(drop).cast("long").alias("n_dropped"))

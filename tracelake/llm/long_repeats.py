@@ -144,6 +144,7 @@ def remove_long_repeats(documents: DataFrame, kept: str = "kept") -> DataFrame:
     starts = (windows.join(first, "window").where("doc_id > first")
               .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
 
-    changes = stored(starts.join(copies, "doc_id", "full").withColumnRenamed("doc_id", "changed_id"), "changes")
-    found = documents.drop(kept).join(changes, F.col("doc_id").cast("long") == F.col("changed_id"), "left")
-    return found.withColumn(kept, cut(F.col("text").cast("string"), "starts", "copy")).drop("changed_id", "starts", "copy")
+    changes = stored(starts.join(copies, "doc_id", "full"), "changes")
+    rows = documents.drop(kept).select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
+    found = rows.join(changes, "doc_id", "left")
+    return found.select("row.*", cut(F.col("row.text").cast("string"), "starts", "copy").alias(kept))

@@ -1,12 +1,13 @@
 """WARC archives: write pages as records, and read archives back even where they are damaged.
 
 Archives hold one gzip member per record, or plain records. The reader checks every
-record's length. Where that fails it looks for the next gzip member that opens, or the
+record's length and digest. Where that fails it looks for the next gzip member that opens, or the
 next version line, goes on from there, and reports the bytes in between.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -99,6 +100,10 @@ def _parse(data: bytes) -> tuple[dict[str, str], bytes, int] | None:
     stop = end + 4 + int(length) if length.isdigit() else -1
     if stop < 0 or data[stop:stop + 4] != END.encode():
         return None
+    digest = headers.get("warc-payload-digest", "")
+    if headers.get("warc-type") != "revisit" and digest.startswith("sha256:") and \
+            hashlib.sha256(data[end + 4:stop]).hexdigest() != digest[7:]:
+        return None
     return headers, data[end + 4:stop], stop + 4
 
 
