@@ -11,7 +11,8 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("otel_traces", "otel_logs", "otel_metrics_gauge", "otel_metrics_sum", "otel_metrics_histogram",
-          "otel_metrics_summary", "otel_metrics_exp_histogram", "otlp_payloads", "access_lines", "log_stream")
+          "otel_metrics_summary", "otel_metrics_exp_histogram", "otlp_payloads", "access_lines", "log_stream",
+          "log_history")
 
 
 def duckdb_rows(root: str, sql: str) -> pd.DataFrame:

@@ -88,7 +88,8 @@ def test_live_timeseries_bounds(spark, odd_dir):
     chart = LV.live_timeseries(stream)
     run_all([start_versioned_sink(chart, f"{out}/c", f"{out}/ck")])
     got = {(r["window_start"], r["ServiceName"]): r["logs"]
-           for r in read_latest(spark, f"{out}/c", chart.schema, ["window_start", "ServiceName"]).collect()}
+           for r in LV.window_totals(read_latest(spark, f"{out}/c", chart.schema,
+                                                 ["exact_start", "window_start", "ServiceName"])).collect()}
     # sure rows: at least the largest time stored before them minus ten minutes
     files = sorted(glob.glob(f"{src_dir}/*.parquet"), key=lambda f: (os.path.getmtime(f), f))
     stored = [r for f in files
@@ -98,9 +99,9 @@ def test_live_timeseries_bounds(spark, odd_dir):
         us = int(r["Timestamp"].replace(tzinfo=dt.timezone.utc).timestamp() * 10**6)
         key = (us // 300_000_000, r["ServiceName"])
         all_rows[key] = all_rows.get(key, 0) + 1
-        if top is None or us >= top - 600_000_000:
+        if top is None or r["TimestampNs"] >= top - 600 * 10**9:
             sure[key] = sure.get(key, 0) + 1
-        top = us if top is None else max(top, us)
+        top = r["TimestampNs"] if top is None else max(top, r["TimestampNs"])
     got_keys = {(int(k[0].replace(tzinfo=dt.timezone.utc).timestamp()) // 300, k[1]): v for k, v in got.items()}
     for key, n in all_rows.items():
         assert sure.get(key, 0) <= got_keys.get(key, 0) <= n

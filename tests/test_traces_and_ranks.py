@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tracelake.operators import timeline as TL
+from tracelake.operators.quantiles import exact_quantiles
 from tracelake.operators.ranking import global_rank
 from tracelake.operators.traces import span_depths, trace_summaries
 from tracelake.plans import timeline as PT
@@ -157,64 +158,31 @@ def test_shift_table_round_trip(spark, small_dir):
         first["TimestampNs"] // 1000
 
 
-@pytest.mark.parametrize("limit", [1_000_000, 3])
-def test_exact_quantiles_both_routes_match_percentile(spark, small_dir, limit):
-    from tracelake.operators.quantiles import exact_quantiles
-    t = spark.read.parquet(f"{small_dir}/otel_traces.parquet")
-    levels = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-    got = {r["ServiceName"]: r for r in exact_quantiles(t, ["ServiceName"], "Duration", levels, limit).collect()}
-    want = {r["ServiceName"]: r for r in t.groupBy("ServiceName").agg(
-        *[F.percentile("Duration", F.lit(q)).alias(n) for n, q in levels.items()]).collect()}
+LEVELS = {"p0": 0.0, "p50": 0.5, "p95": 0.95, "p99": 0.99, "p100": 1.0}
+
+
+def assert_quantiles(df, keys, value):
+    """The same as Spark's own percentile."""
+    got = {tuple(r)[:len(keys)]: tuple(r)[len(keys):] for r in exact_quantiles(df, keys, value, LEVELS).collect()}
+    want = {tuple(r)[:len(keys)]: tuple(r)[len(keys):] for r in df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
+        *[F.percentile(value, F.lit(q)) for q in LEVELS.values()]).collect()}
     assert set(got) == set(want)
     for k in want:
-        for n in levels:
-            assert got[k][n] == pytest.approx(want[k][n], rel=1e-12)
-    whole = exact_quantiles(t, [], "Duration", {"p95": 0.95}, limit).first()["p95"]
-    assert whole == pytest.approx(t.agg(F.percentile("Duration", F.lit(0.95))).first()[0], rel=1e-12)
+        assert got[k] == pytest.approx(want[k], rel=1e-12, nan_ok=True)
 
 
-def test_hot_parent_split_gives_same_results(spark, small_dir):
-    from tracelake.operators.traces import service_edges
-    t = spark.read.parquet(f"{small_dir}/otel_traces.parquet")
-    normal = {(r["TraceId"], r["SpanId"]): tuple(r) for r in span_depths(t).collect()}
-    split = {(r["TraceId"], r["SpanId"]): tuple(r) for r in span_depths(t, hot_rows=50).collect()}
-    assert normal == split
-    e1 = sorted(tuple(r) for r in service_edges(t).collect())
-    e2 = sorted(tuple(r) for r in service_edges(t, hot_rows=50).collect())
-    assert [x[:3] + x[4:] for x in e1] == [x[:3] + x[4:] for x in e2]
-    assert all(abs(a[3] - b[3]) <= 1e-6 * abs(a[3]) for a, b in zip(e1, e2))
-
-
-def test_hot_split_join_keeps_multiplicities(spark):
-    from tracelake.operators.joins import split_hot_join
-    big = spark.createDataFrame([("k1", i) for i in range(30)] + [("k2", 1), ("k3", 2)], "k string, v int")
-    other = spark.createDataFrame([("k1", "a"), ("k1", "b"), ("k2", "c")], "k string, w string")
-    for how in ("inner", "left"):
-        plain = sorted(tuple(r) for r in big.join(other, ["k"], how).collect())
-        split = sorted(tuple(r) for r in split_hot_join(big, other, ["k"], how, hot_rows=5).collect())
-        assert plain == split
-
-
-def test_row_bounds_come_from_session_settings(spark):
-    from tracelake.operators.joins import row_limit, split_hot_join
-    from tracelake.operators.quantiles import exact_quantiles
-    big = spark.createDataFrame([("k1", i) for i in range(30)] + [("k2", 1), ("k3", None)], "k string, v int")
-    other = spark.createDataFrame([("k1", "a"), ("k1", "b"), ("k2", "c")], "k string, w string")
-    plain = sorted(tuple(r) for r in big.join(other, ["k"], "left").collect())
-    levels = {"p50": 0.5, "p90": 0.9}
-    want = {r["k"]: (r["p50"], r["p90"]) for r in big.filter(F.col("v").isNotNull()).groupBy("k").agg(
-        *[F.percentile("v", F.lit(q)).alias(n) for n, q in levels.items()]).collect()}
-    spark.conf.set("spark.tracelake.hotKeyRows", "5")
-    spark.conf.set("spark.tracelake.maxGroupRows", "2")
-    try:
-        assert row_limit(spark, "hotKeyRows", 1_000_000) == 5
-        assert row_limit(spark, "hotKeyRows", 1_000_000, given=7) == 7
-        assert sorted(tuple(r) for r in split_hot_join(big, other, ["k"], "left").collect()) == plain
-        got = {r["k"]: (r["p50"], r["p90"]) for r in exact_quantiles(big, ["k"], "v", levels).collect()}
-        assert set(got) == set(want)
-        for k in want:
-            assert got[k] == pytest.approx(want[k])
-    finally:
-        spark.conf.unset("spark.tracelake.hotKeyRows")
-        spark.conf.unset("spark.tracelake.maxGroupRows")
-    assert row_limit(spark, "hotKeyRows", 1_000_000) == 1_000_000
+def test_exact_quantiles_match_percentile(spark, small_dir):
+    traces = spark.read.parquet(f"{small_dir}/otel_traces.parquet")
+    assert_quantiles(traces, ["ServiceName"], "Duration")
+    assert_quantiles(traces, [], "Duration")
+
+
+def test_exact_quantiles_of_odd_values(spark):
+    inf = float("inf")
+    rows = [("mixed", v) for v in (-3.5, -0.001, 0.0, 1e-310, 2.0, 2.0001, 1e300)] + [("same", 7.0)] * 40
+    rows += [(None, 1.0), (None, 2.0), ("none", None), ("ends", -inf), ("ends", 1.0), ("ends", inf), ("nan", float("nan"))]
+    df = spark.createDataFrame(rows, "k string, v double")
+    assert_quantiles(df.where("k IS NULL OR k <> 'ends'"), ["k"], "v")
+    ends = exact_quantiles(df.where("k = 'ends'"), ["k"], "v", {"low": 0.0, "mid": 0.5, "high": 1.0}).first()
+    assert tuple(ends) == ("ends", -inf, 1.0, inf)
+    assert tuple(exact_quantiles(df.where("v > 1e301 AND v < 0"), [], "v", {"a": 0.5}).first()) == (None,)

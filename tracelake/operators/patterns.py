@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.operators.joins import join_small
 from tracelake.operators.traces import distinct_spans
 
 # Variable parts of log messages, masked in this order (most specific first): UUIDs,
@@ -46,18 +45,19 @@ def latency_anomalies(traces: DataFrame, train_start: str, train_end: str, test_
     x = ln(1 + Duration/1e6). Per operation (ServiceName, SpanName) with at
     least ``min_train`` training spans the model is the mean and population
     standard deviation of x; test spans with z > ``threshold`` are returned.
-    The model has one row per operation and is broadcast only after its size
-    is measured.
+    Copies of a span have the same time, so each period is filtered before they are removed.
     """
-    s = distinct_spans(traces, "ServiceName", "SpanName", "Duration", "Timestamp")
-    s = s.withColumn("x", F.log1p(F.col("Duration") / F.lit(1e6)))
-    t = F.col("Timestamp")
-    train = s.filter((t >= F.to_timestamp(F.lit(train_start))) & (t < F.to_timestamp(F.lit(train_end))))
-    test = s.filter((t >= F.to_timestamp(F.lit(test_start))) & (t < F.to_timestamp(F.lit(test_end))))
+    def period(start: str, end: str) -> DataFrame:
+        t = F.col("Timestamp")
+        inside = traces.filter((t >= F.to_timestamp(F.lit(start))) & (t < F.to_timestamp(F.lit(end))))
+        spans = distinct_spans(inside, "ServiceName", "SpanName", "Duration")
+        return spans.withColumn("x", F.log1p(F.col("Duration") / F.lit(1e6)))
+
+    train, test = period(train_start, train_end), period(test_start, test_end)
     model = train.groupBy("ServiceName", "SpanName").agg(
         F.count(F.lit(1)).alias("n"), F.avg("x").alias("mu"), F.stddev_pop("x").alias("sigma"))
     model = model.filter((F.col("n") >= min_train) & (F.col("sigma") > 0)).drop("n")
-    scored = join_small(test, model, ["ServiceName", "SpanName"])
+    scored = test.join(model, ["ServiceName", "SpanName"])
     scored = scored.withColumn("z", (F.col("x") - F.col("mu")) / F.col("sigma"))
     return scored.filter(F.col("z") > threshold).select("TraceId", "SpanId", "ServiceName", "SpanName", "Duration",
                                                        "z")

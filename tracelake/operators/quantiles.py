@@ -1,26 +1,27 @@
 """Exact quantiles that stay distributed for groups of any size.
 
 Spark's exact ``percentile`` aggregate gathers every distinct value of a group
-into one task. That is fine for groups of bounded size, and it is what is used
-for them here. Groups above ``max_group_rows`` go another exact way: their
-(keys, value) rows are ranked globally with a range-partitioned sort
-(``global_rank``), so a group's values spread over many tasks. Each group's
-first position and size locate the two neighbouring order statistics of every
-level, which are fetched with an equi-join on the unique position and
-interpolated linearly at q*(n-1), the same rule as ``percentile``.
+into one task. Here all groups take the same two steps instead:
+
+1. Count the rows of every (group, bin), where a bin is a narrow range of values.
+   The running count over a group's bins tells which bins hold the order
+   statistics that its quantiles need.
+2. Only values in those bins are counted one by one and ranked, each bin on its own.
+
+The number of bins is fixed, so no task holds more than a group's bins or the
+distinct values of one bin. Equal values collapse before they are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from functools import reduce
+from operator import or_
 
-from tracelake.operators.joins import BROADCAST_MAX_ROWS, join_small, row_limit
-from tracelake.operators.ranking import global_rank
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-# Groups with at most this many rows are computed with Spark's in-task exact percentile
-# (session setting spark.tracelake.maxGroupRows).
-MAX_GROUP_ROWS = 1_000_000
+BINS_PER_E = 256  # a bin's upper end is 0.4% above its lower end
+OFFSET = 200_000  # above 745 * BINS_PER_E, the logarithm of the smallest double in bins
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
@@ -33,52 +34,45 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def _ranked_quantiles(df: DataFrame, keys: list[str], value: str, levels: dict[str, float]) -> DataFrame:
-    """Exact quantiles per group through a global rank; no group is gathered in one task."""
-    ranked = global_rank(df.select(*keys, value), [*keys, value], seq_col="_seq")
-    groups = ranked.groupBy(*keys).agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    wanted = []
-    for name, q in levels.items():
-        pos = F.lit(float(q)) * (F.col("_n") - 1)
-        lo = F.floor(pos).cast("long")
-        hi = F.least(F.ceil(pos).cast("long"), F.col("_n") - 1)
-        wanted.append(F.struct(F.lit(name).alias("level"), (F.col("_first") + lo).alias("lo"),
-                               (F.col("_first") + hi).alias("hi"), (pos - lo).alias("frac")))
-    targets = groups.select(*keys, F.inline(F.array(*wanted)))
-    positions = targets.select(F.explode(F.array("lo", "hi")).alias("_seq")).distinct()
-    values = join_small(ranked.select("_seq", value), positions, "_seq", "left_semi")
-    lo_v = values.select(F.col("_seq").alias("lo"), F.col(value).alias("_lo_v"))
-    hi_v = values.select(F.col("_seq").alias("hi"), F.col(value).alias("_hi_v"))
-    joined = targets.join(lo_v, "lo").join(hi_v, "hi")
-    result = joined.select(*keys, "level", (F.col("_lo_v") + (F.col("_hi_v") - F.col("_lo_v")) * F.col("frac"))
-                           .cast("double").alias("q"))
-    return result.groupBy(*keys).pivot("level", list(levels)).agg(F.first("q"))
-
-
-def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column, levels: dict[str, float],
-                    max_group_rows: int | None = None) -> DataFrame:
-    """One row per group holding a non-NULL value, with a column per level (linear interpolation).
-
-    Group sizes are counted first (one aggregation). Groups up to
-    ``max_group_rows`` use the in-task ``percentile``; larger ones are ranked
-    globally. Both are exact; only the route differs.
+def value_bin(v: Column) -> Column:
+    """Number of the bin of a double; never falls as the value rises, with NaN last as in Spark's order."""
+    size = F.floor(F.least(F.log(F.abs(v)), F.lit(800.0)) * BINS_PER_E).cast("long") + OFFSET
+    return F.when(F.isnan(v), 10 * OFFSET).when(v == 0, 0).when(v > 0, size).otherwise(-size)
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column, levels: dict[str, float]) -> DataFrame:
+    """One row per group holding a non-NULL value, with a column per level.
+
+    Interpolates linearly at ``q * (n - 1)``, as ``percentile`` does. Without
+    ``keys`` there is always one row, of NULLs if there are no values.
     """
-    spark = df.sparkSession
-    max_group_rows = row_limit(spark, "maxGroupRows", MAX_GROUP_ROWS, max_group_rows)
     v = F.col(value) if isinstance(value, str) else value
     data = df.select(*keys, v.cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    in_task = [F.percentile("_v", F.lit(float(q))).alias(name) for name, q in levels.items()]
-    if not keys:
-        if data.count() <= max_group_rows:
-            return data.agg(*in_task)
-        return _ranked_quantiles(data, [], "_v", levels)
-    sizes = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    big = sizes.filter(F.col("_rows") > max_group_rows).select(*keys).withColumn("_big", F.lit(True))
-    n_big = big.count()
-    if n_big == 0:
-        return data.groupBy(*keys).agg(*in_task)
-    # At most rows / max_group_rows groups are large; tag their rows map-side when that list is bounded.
-    tagged = null_safe_join(data, F.broadcast(big) if n_big <= row_limit(spark, "broadcastMaxRows", BROADCAST_MAX_ROWS) else big, keys)
-    small = tagged.filter(F.col("_big").isNull()).groupBy(*keys).agg(*in_task)
-    ranked = _ranked_quantiles(tagged.filter(F.col("_big")).drop("_big"), keys, "_v", levels)
-    return small.unionByName(ranked)
+    data = data.withColumn("_bin", value_bin(F.col("_v")))
+
+    group = Window.partitionBy(*keys)
+    bins = data.groupBy(*keys, "_bin").agg(F.count(F.lit(1)).alias("_n"))
+    bins = bins.select(*keys, "_bin", (F.sum("_n").over(group.orderBy("_bin")) - F.col("_n")).alias("_before"), "_n",
+                       F.sum("_n").over(group).alias("_total"))
+
+    def ends(q: float) -> tuple[Column, Column, Column]:
+        at = F.lit(float(q)) * (F.col("_total") - 1)
+        return at, F.floor(at), F.ceil(at)
+
+    def holds(position: Column) -> Column:
+        return (F.col("_before") <= position) & (position < F.col("_before") + F.col("_n"))
+
+    wanted = reduce(or_, [holds(p) for q in levels.values() for p in ends(q)[1:]])
+    inside = null_safe_join(data, bins.filter(wanted).drop("_n"), [*keys, "_bin"], "inner")
+    values = inside.groupBy(*keys, "_bin", "_v", "_before", "_total").agg(F.count(F.lit(1)).alias("_n"))
+    in_bin = Window.partitionBy(*keys, "_bin").orderBy("_v")
+    values = values.withColumn("_before", F.col("_before") + F.sum("_n").over(in_bin) - F.col("_n")).filter(wanted)
+
+    def quantile(name: str, q: float) -> Column:
+        at, low, high = ends(q)
+        low_value, high_value = (F.max(F.when(holds(p), F.col("_v"))) for p in (low, high))
+        share = F.max(at - low)
+        return F.when(low_value == high_value, low_value).otherwise(
+            low_value * (1 - share) + high_value * share).alias(name)
+
+    return values.groupBy(*keys).agg(*[quantile(name, q) for name, q in levels.items()])

@@ -3,11 +3,8 @@
 * ``distinct_sketch_estimate`` – HyperLogLog (``hll_sketch_agg``): tasks build
   sketches, only sketches cross the shuffle. Small sets are counted exactly
   (the sketch keeps a coupon list until it fills).
-* ``heavy_hitters`` – Misra-Gries frequent items. Each partition keeps at most
-  ``k`` counters (vectorised with pandas per Arrow batch); the per-partition
-  summaries (at most ``k`` rows each) are checkpointed and summed per item in
-  Spark; the total row count N is one number. Every estimate is a lower bound
-  within ``N / (k + 1)`` of the true count.
+* ``heavy_hitters`` – Spark's frequent-items sketch (``approx_top_k``), sized for
+  the wanted error.
 * ``approx_quantiles`` – Spark's Greenwald-Khanna ``percentile_approx``; the
   reported value is an input value with rank error at most ``n / accuracy``.
 """
@@ -16,12 +13,8 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tracelake.session import materialize
 
 
 def distinct_sketch_estimate(col, lg_k: int = 14) -> Column:
@@ -37,23 +30,6 @@ def approx_quantiles(col, levels, accuracy: int = 1000) -> Column:
     return F.percentile_approx(c, list(levels), accuracy)
 
 
-def _misra_gries(column: str, k: int):
-    def summarize(batches):
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            values = pdf[column].dropna()
-            rows += len(values)
-            counts = counts.add(values.value_counts(), fill_value=0)
-            if len(counts) > k:
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        items = [str(i) for i in counts.index] + [None]
-        yield pd.DataFrame({"item": pd.Series(items, dtype=object),
-                            "count": pd.Series(list(counts.astype("int64")) + [rows], dtype="int64")})
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, floor: float = 0.005) -> DataFrame:
     """Items holding at least ``share`` of the non-null rows, none below ``floor``.
 
@@ -63,13 +39,10 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, floor: float
     if not 0 < floor < share:
         raise ValueError("need 0 < floor < share")
     error = (share - floor) / 2
-    k = int(math.ceil(1.0 / error))
-    schema = T.StructType([T.StructField("item", T.StringType()), T.StructField("count", T.LongType())])
-    summaries = materialize(
-        df.select(F.col(column).cast("string").alias(column)).mapInPandas(_misra_gries(column, k), schema))
-    total = summaries.filter(F.col("item").isNull()).agg(F.sum("count")).first()[0] or 0
-    merged = summaries.filter(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("approx_count"))
-    threshold = (share - error) * total
-    return (merged.filter((F.col("approx_count") >= F.lit(threshold)) & (F.col("approx_count") > 0))
-            .select(F.col("item").alias(column), "approx_count",
-                    (F.col("approx_count") / F.lit(float(max(total, 1)))).alias("share")))
+    tracked = math.ceil(3.5 / error)  # the sketch's error is at most 3.5 / tracked of N
+    items = df.select(F.col(column).cast("string").alias("item")).filter(F.col("item").isNotNull())
+    top = items.agg(F.expr(f"approx_top_k(item, {math.ceil(1 / floor)}, {tracked})").alias("top"),
+                    F.count(F.lit(1)).alias("n"))
+    found = top.select("n", F.inline("top").alias("item", "approx_count"))
+    return (found.filter(F.col("approx_count") >= (share - error) * F.col("n"))
+            .select(F.col("item").alias(column), "approx_count", (F.col("approx_count") / F.col("n")).alias("share")))

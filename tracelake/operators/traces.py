@@ -7,10 +7,8 @@ of all spans, all under a single root. The operators therefore
   counts), so the partial aggregate in each task collapses the hot trace before
   the shuffle;
 * join on (TraceId, SpanId), which is unique per span, rather than on TraceId alone;
-* split hot parents off where a join key is a shared parent (many children of
-  one root): the parent side has one row per key, so the few hot parents are
-  broadcast and their children are joined without a shuffle
-  (``unique_key_join``).
+* leave a shared parent (many children of one root) to Spark's skew-join
+  handling: the parent side has one row per key, so the children's partition can be split.
 """
 
 from __future__ import annotations
@@ -21,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.filters import severity
-from tracelake.operators.joins import split_hot_join, unique_key_join
 from tracelake.session import materialize
 
 ERROR_STATUS = "STATUS_CODE_ERROR"
@@ -33,13 +30,12 @@ def distinct_spans(traces: DataFrame, *cols: str) -> DataFrame:
     return traces.select(*keep).dropDuplicates(["TraceId", "SpanId"])
 
 
-def correlate(logs: DataFrame, traces: DataFrame, on: str = "span", how: str = "inner",
-              hot_rows: int | None = None) -> DataFrame:
+def correlate(logs: DataFrame, traces: DataFrame, on: str = "span", how: str = "inner") -> DataFrame:
     """Attach logs to their span (``on='span'``) or keep logs of known traces (``on='trace'``).
 
     Empty ids never match. For span level every matching pair of stored rows is
     returned: all log columns plus the span's SpanName, ``span_service``,
-    Duration and StatusCode. A span with very many logs is joined map-side.
+    Duration and StatusCode.
     """
     lg = logs.filter((F.col("TraceId") != "") & (F.col("SpanId") != "" if on == "span" else F.lit(True)))
     if on == "trace":
@@ -47,7 +43,7 @@ def correlate(logs: DataFrame, traces: DataFrame, on: str = "span", how: str = "
         return lg.join(known, "TraceId", "left_semi")
     sp = traces.select("TraceId", "SpanId", "SpanName", F.col("ServiceName").alias("span_service"), "Duration",
                        "StatusCode")
-    return split_hot_join(lg, sp, ["TraceId", "SpanId"], how, hot_rows)
+    return lg.join(sp, ["TraceId", "SpanId"], how)
 
 
 def trace_logs_rollup(traces: DataFrame, logs: DataFrame) -> DataFrame:
@@ -74,15 +70,15 @@ def trace_summaries(traces: DataFrame) -> DataFrame:
                       (F.col("end_ns") - F.col("start_ns")).alias("duration_ns"), "failed_spans")
 
 
-def span_parents(traces: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def span_parents(traces: DataFrame) -> DataFrame:
     """Distinct spans with ``parent_exists``: whether ParentSpanId names a span of the same trace."""
     nodes = distinct_spans(traces, "ParentSpanId")
     present = nodes.select("TraceId", F.col("SpanId").alias("ParentSpanId"), F.lit(True).alias("parent_exists"))
-    out = unique_key_join(nodes, present, ["TraceId", "ParentSpanId"], "left", hot_rows)
+    out = nodes.join(present, ["TraceId", "ParentSpanId"], "left")
     return out.withColumn("parent_exists", F.coalesce("parent_exists", F.lit(False)))
 
 
-def span_depths(traces: DataFrame, max_rounds: int = 64, hot_rows: int | None = None) -> DataFrame:
+def span_depths(traces: DataFrame) -> DataFrame:
     """Depth of every distinct span following parent links, and whether its chain reaches a root.
 
     Pointer doubling: each unresolved span keeps a ``jump`` target 2^r links up
@@ -95,27 +91,25 @@ def span_depths(traces: DataFrame, max_rounds: int = 64, hot_rows: int | None =
     so the volume written shrinks as chains finish. The number of rounds is
     logarithmic in the deepest chain.
     """
-    base = span_parents(traces, hot_rows)
+    base = materialize(span_parents(traces))
     bound = base.groupBy("TraceId").count().agg(F.max("count")).first()[0] or 0
     is_root = F.col("ParentSpanId") == ""
     done = is_root | ~F.col("parent_exists")
-    start = materialize(base.select(
+    start = base.select(
         "TraceId", "SpanId",
         done.alias("done"),
         F.when(done, F.lit(0)).alias("depth"),
         F.when(is_root, F.lit(True)).when(~F.col("parent_exists"), F.lit(False)).alias("complete"),
         F.when(~done, F.col("ParentSpanId")).alias("jump"),
-        F.when(~done, F.lit(1)).alias("dist")))
+        F.when(~done, F.lit(1)).alias("dist"))
     resolved = [start.filter(F.col("done"))]
     active = start.filter(~F.col("done"))
-    for _ in range(max_rounds):
-        if active.limit(1).count() == 0:
-            break
+    while not active.isEmpty():
         state = reduce(DataFrame.unionByName, resolved + [active])
         target = state.select("TraceId", F.col("SpanId").alias("jump"), F.col("done").alias("t_done"),
                               F.col("depth").alias("t_depth"), F.col("complete").alias("t_complete"),
                               F.col("jump").alias("t_jump"), F.col("dist").alias("t_dist"))
-        moved = unique_key_join(active, target, ["TraceId", "jump"], "left", hot_rows)
+        moved = active.join(target, ["TraceId", "jump"], "left")
         finished = F.col("t_done")
         new_dist = F.col("dist") + F.col("t_dist")
         cycle = ~finished & (new_dist > F.lit(bound))
@@ -133,12 +127,12 @@ def span_depths(traces: DataFrame, max_rounds: int = 64, hot_rows: int | None =
                         F.coalesce(F.col("complete"), F.lit(False)).alias("complete"))
 
 
-def service_edges(traces: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def service_edges(traces: DataFrame) -> DataFrame:
     """Caller -> callee service edges from parent-child links between different services."""
     s = distinct_spans(traces, "ParentSpanId", "ServiceName", "Duration", "StatusCode")
     parents = s.select("TraceId", F.col("SpanId").alias("ParentSpanId"), F.col("ServiceName").alias("caller"))
     child = s.filter(F.col("ParentSpanId") != "")
-    edges = unique_key_join(child, parents, ["TraceId", "ParentSpanId"], "inner", hot_rows)
+    edges = child.join(parents, ["TraceId", "ParentSpanId"])
     edges = edges.filter(F.col("caller") != F.col("ServiceName"))
     return edges.groupBy("caller", F.col("ServiceName").alias("callee")).agg(
         F.count(F.lit(1)).alias("calls"), F.avg("Duration").alias("avg_duration_ns"),

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tracelake.session import materialize, run_dir, spread
 from tracelake.sources import access_log as A
 from tracelake.sources import otlp as O
-from tracelake.sources.legacy import migrate_legacy
+from tracelake.sources.legacy import as_signal_rows, migrate_legacy
 from tracelake.sources.sinks import merge_spans, read_signal, with_field, write_signal
 from tracelake.tables import METRIC_TABLES, SCHEMAS, read_table
 
@@ -114,12 +114,8 @@ def migrate_legacy_log_stream(spark: SparkSession, root: str) -> DataFrame:
     """Split the legacy store into span and log rows and write each to its table."""
     migrated = materialize(migrate_legacy(read_table(spark, root, "log_stream")))
     out = run_dir(spark, "legacy")
-    spans = migrated.filter(F.col("target") == "otel_traces").select(
-        "Timestamp", "ServiceName", "SpanName", "Duration", F.col("Attributes").alias("SpanAttributes"))
-    logs = migrated.filter(F.col("target") == "otel_logs").select(
-        "Timestamp", "ServiceName", "SeverityText", "Body", F.col("Attributes").alias("LogAttributes"))
-    write_signal(spans, f"{out}/otel_traces", "otel_traces")
-    write_signal(logs, f"{out}/otel_logs", "otel_logs")
+    for table in ("otel_traces", "otel_logs"):
+        write_signal(as_signal_rows(migrated, table), f"{out}/{table}", table)
     return migrated
 
 

@@ -72,7 +72,7 @@ def live_timeseries(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "live-timeseries")
     chart = LV.live_timeseries(stream_table(spark, root, "otel_logs"), "5 minutes", "10 minutes")
     run_all([start_versioned_sink(chart, f"{out}/chart", f"{out}/_checkpoints/chart")])
-    return read_latest(spark, f"{out}/chart", chart.schema, ["window_start", "ServiceName"])
+    return LV.window_totals(read_latest(spark, f"{out}/chart", chart.schema, ["exact_start", "window_start", "ServiceName"]))
 
 
 def ingest_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tracelake.functions.scalars import second_of, timestamp_to_ns
+from tracelake.tables import SCHEMAS
+
+SEVERITY_NUMBERS = {"debug": 5, "info": 9, "warn": 13, "err": 17, "fatal": 21}  # by how the text begins
 
 
 def migrate_legacy(df: DataFrame) -> DataFrame:
@@ -34,3 +40,23 @@ def migrate_legacy(df: DataFrame) -> DataFrame:
         F.when(~is_span, F.col("severity_text")).alias("SeverityText"),
         F.when(~is_span, F.col("_hdx_body")).alias("Body"),
         F.map_concat(strings, extra).alias("Attributes"))
+
+
+def as_signal_rows(migrated: DataFrame, table: str) -> DataFrame:
+    """Whole rows of a signal table from migrated ones; what the legacy store lacks is empty, not NULL."""
+    severity = F.lit(0)
+    for start, number in SEVERITY_NUMBERS.items():
+        severity = F.when(F.lower("SeverityText").startswith(start), number).otherwise(severity)
+    known = {"TimestampNs": timestamp_to_ns("Timestamp"), "TimestampTime": second_of("Timestamp"),
+             "SpanAttributes": F.col("Attributes"), "LogAttributes": F.col("Attributes"), "SeverityNumber": severity,
+             "SeverityText": F.coalesce("SeverityText", F.lit("")), "StatusCode": F.lit("STATUS_CODE_UNSET"),
+             "ResourceAttributes": F.create_map(F.lit("service.name"), F.col("ServiceName"))}
+
+    def column(field: T.StructField):
+        if field.name in known or field.name in migrated.columns:
+            value = known.get(field.name, F.col(field.name))
+        else:
+            value = F.array() if isinstance(field.dataType, T.ArrayType) else F.lit("")
+        return value.cast(field.dataType).alias(field.name)
+
+    return migrated.filter(F.col("target") == table).select(*map(column, SCHEMAS[table].fields))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracelake.functions.scalars import every_seconds, ns_to_timestamp, strict_json
+from tracelake.functions.scalars import every_seconds, floor_time, ns_to_timestamp, strict_json
 from tracelake.operators.timeline import min_time_field
 
 
@@ -19,13 +19,21 @@ def live_timeseries(stream: DataFrame, every: str = "5 minutes", watermark: str
                     group_by=("ServiceName",), time_col: str = "Timestamp") -> DataFrame:
     """Tumbling-window counts kept up to date; rows behind the watermark may be dropped.
 
-    Windows are epoch-aligned. The state of a window is dropped once the
-    watermark passes its end, so state stays bounded on an endless stream.
+    Windows are epoch-aligned. The watermark follows the exact time in
+    ``TimestampNs``, from which a row's ``time_col`` can differ. Counts are
+    therefore kept per window of both times; ``window_totals`` adds them up. The
+    state of a window is dropped once the watermark passes its end, so state
+    stays bounded on an endless stream.
     """
-    counted = (stream.withWatermark(time_col, watermark)
-               .groupBy(F.window(time_col, every).alias("w"), *group_by)
+    counted = (stream.withColumn("exact_time", ns_to_timestamp("TimestampNs")).withWatermark("exact_time", watermark)
+               .groupBy(F.window("exact_time", every).alias("w"), floor_time(time_col, every).alias("window_start"), *group_by)
                .agg(F.count(F.lit(1)).alias("logs")))
-    return counted.select(F.col("w.start").alias("window_start"), *group_by, "logs")
+    return counted.select(F.col("w.start").alias("exact_start"), "window_start", *group_by, "logs")
+
+
+def window_totals(latest: DataFrame, group_by=("ServiceName",)) -> DataFrame:
+    """The chart of ``live_timeseries`` from the last reported counts."""
+    return latest.groupBy("window_start", *group_by).agg(F.sum("logs").alias("logs"))
 
 
 def ingest_stats(payloads: DataFrame, every: str = "1 hour") -> DataFrame:

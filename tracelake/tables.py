@@ -83,6 +83,9 @@ LOG_STREAM = T.StructType([
     _f("_string_attributes", ATTRS), _f("_number_attributes", T.MapType(STR, DBL)),
 ])
 
+LOG_HISTORY = T.StructType([_f("Timestamp", TS), _f("ServiceName", STR), _f("SeverityText", STR),
+                            _f("SeverityNumber", T.ShortType())])
+
 SCHEMAS: dict[str, T.StructType] = {
     "otel_traces": TRACES,
     "otel_logs": LOGS,
@@ -94,6 +97,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "otlp_payloads": OTLP_PAYLOADS,
     "access_lines": ACCESS_LINES,
     "log_stream": LOG_STREAM,
+    "log_history": LOG_HISTORY,
 }
 
 # Metric type label -> table name.
