@@ -27,9 +27,10 @@ def _masked(words: Column) -> Column:
 
 def _lines(documents: DataFrame) -> DataFrame:
     """doc_id, line (its number), words and leaf of every line that is long enough to judge."""
-    lines = documents.select(F.col("doc_id").cast("long"), F.posexplode(F.split(F.col("text").cast("string"), "\n"))
-                             .alias("line", "words"))
-    lines = lines.withColumn("words", F.split(F.trim("words"), r"\s+")).where(F.size("words") >= LEAST_WORDS)
+    # Words are split before lines become rows, as a filter behind the split would have Spark split twice.
+    words = F.transform(F.split(F.col("text").cast("string"), "\n"), lambda line: F.split(F.trim(line), r"\s+"))
+    lines = documents.select(F.col("doc_id").cast("long"), F.posexplode(words).alias("line", "words"))
+    lines = lines.where(F.size("words") >= LEAST_WORDS)
     return lines.withColumn("leaf", F.xxhash64(F.size("words"), _masked(F.slice("words", 1, LEADING))))
 
 
