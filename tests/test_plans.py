@@ -23,9 +23,11 @@ def test_tile_filters_are_pushed_and_columns_pruned(spark, small_dir):
 
 def test_multi_series_tile_scans_once_for_counts(spark, small_dir):
     plan = plan_of(services.multi_series_tile(spark, small_dir))
-    # one scan for the three counts, one filtered scan for the frontend quantile
-    assert plan.count("FileScan parquet") == 2
-    assert "EqualTo(ServiceName,frontend)" in plan
+    # One scan for the three counts. The quantile reads its own rows twice: to count them by bin, then to rank
+    # the values of the wanted bin. Its filter reaches both of those scans.
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 3
+    assert sum("EqualTo(ServiceName,frontend)" in line for line in scans) == 2
 
 
 @pytest.mark.parametrize("query", [
@@ -39,9 +41,7 @@ def test_no_python_evaluation(spark, small_dir, query):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_python_only_where_intended(spark, small_dir):
-    # The Misra-Gries pass runs once while its per-partition summaries are checkpointed;
-    # the merge of the summaries reads the checkpoint and stays in the JVM.
+def test_frequent_items_come_from_one_scan_in_the_jvm(spark, small_dir):
     plan = plan_of(access.approx_top_paths(spark, small_dir))
-    assert "ExistingRDD" in plan
-    assert not any(node in plan for node in PYTHON_NODES)
+    assert plan.count("FileScan parquet") == 1 and "approx_top_k" in plan
+    assert "ExistingRDD" not in plan and not any(node in plan for node in PYTHON_NODES)
