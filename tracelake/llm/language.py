@@ -109,7 +109,8 @@ def fuse(scored: DataFrame, languages: list[str], declared: Column, suffix: Colu
 
     overall = smoothed([], None, "above")
     of_suffix = smoothed(["_suffix"], overall, "above")
-    of_host = smoothed(["_suffix", "_host"], of_suffix, "prior")
+    # Stored, so that the join below reads both sides fresh and Spark can split a host with very many documents.
+    of_host = stored(smoothed(["_suffix", "_host"], of_suffix, "prior"), "host_priors")
 
     # How often texts of a language declare each language; the number of rows is that of two-letter codes at most.
     totals = votes.where("_declared <> ''").groupBy("vote").agg(F.sum("count").alias("all"))

@@ -55,6 +55,7 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
                    "templates")
     recurring = (found.select("template", "doc_id").distinct().groupBy("template").count()
                  .where(F.col("count") >= LEAST_DOCUMENTS).select("template"))
+    recurring = stored(recurring, "recurring")  # lets Spark split a very common template in the join
     return found.join(recurring, "template").select("doc_id", "line", "n_words")
 
 

@@ -170,6 +170,7 @@ def near_duplicates(documents: DataFrame, threshold_percent: int = 75) -> DataFr
     same_set = ["set_a", "set_b", "n_shingles"]
     repeated = (usable.groupBy(*same_set).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                 .where("first < last").drop("last"))
+    repeated = stored(repeated, "repeated")  # lets Spark split a set with very many copies in the join
     copies = stored(usable.select("doc_id", *same_set).join(repeated, same_set).where("doc_id > first")
                     .select("doc_id", "first"), "copies")
     single = usable.join(copies, "doc_id", "left_anti")
