@@ -7,8 +7,8 @@ remembered. Documents of great length are encoded in overlapping chunks.
 
 from __future__ import annotations
 
+import hashlib
 import re
-import uuid
 from array import array
 from collections.abc import Callable
 from itertools import islice
@@ -30,6 +30,7 @@ CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
 WORD_RUNS = re.compile(rf"{CONTRACTIONS}|[{LETTERS}]+|[0-9]|[^\s0-9{LETTERS}]+")
 BYTE_RUNS = re.compile(rf"{CONTRACTIONS}| ?[{LETTERS}]+| ?[0-9]+| ?[^\s0-9{LETTERS}]+")
 PLAIN = re.compile(rf"(?!.*<\|)[!-~{LETTERS}]+| (?!.*<\|)[!-~{LETTERS}]+")
+PLAIN_LINE = re.compile(rf"(?!.*<\|)[ -~{LETTERS}]+")
 PROBE = "It's 12,5 % of Über-große Cafés, they'll say:\n(x=3)!!"
 # Byte-level vocabularies write a byte as the character of that number if it is visible, else as one from 256 on.
 VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -53,12 +54,14 @@ class Remembered(dict):
         return value
 
 
-def remembered_pieces(tokenizer: Tokenizer, runs: re.Pattern, lower: bool, value: Callable, join: Callable) -> Remembered:
-    """What pieces of text encode to: ``value`` of their ids.
+def remembered_pieces(tokenizer: Tokenizer, runs: re.Pattern, lower: bool, value: Callable,
+                      join: Callable) -> tuple[Remembered, Remembered | None]:
+    """What pieces of text, and the runs in them, encode to: ``value`` of their ids.
 
     Pieces of plain Latin text are split into runs here, as most runs recur even in
     new pieces and only new runs go through the vocabulary. All other pieces, and all
-    pieces of tokenizers that split differently, are encoded by the library.
+    pieces of tokenizers that split differently, are encoded by the library. For such
+    tokenizers there are no runs.
     """
     model = tokenizer.model
 
@@ -80,21 +83,23 @@ def remembered_pieces(tokenizer: Tokenizer, runs: re.Pattern, lower: bool, value
             return join(map(known_runs.__getitem__, split(piece)))
         return value(tokenizer.encode(piece, add_special_tokens=False).ids)
 
-    return Remembered(encode, REMEMBERED_PIECES)
+    return Remembered(encode, REMEMBERED_PIECES), known_runs if splits_so else None
 
 
 def vocabulary(spark: SparkSession, path: str) -> tuple:
     """A key for a tokenizer file and its broadcast content, so that only the calling machine needs the file."""
     with open(path, encoding="utf-8") as file:
-        return uuid.uuid4().hex, spark.sparkContext.broadcast(file.read())
+        content = file.read()
+    return hashlib.sha256(content.encode()).hexdigest(), spark.sparkContext.broadcast(content)
 
 
 _encoders: dict = {}
 
 
 def _encoder(shared, make: Callable):
-    """One encoder per worker process, kept between tasks."""
-    key, content = shared
+    """One encoder per worker process, kept between tasks and jobs that use the same tokenizer."""
+    digest, content = shared
+    key = digest, make
     if key not in _encoders:
         _encoders.clear()
         tokenizer = Tokenizer.from_str(content.value)
@@ -114,13 +119,19 @@ def id_encoder(tokenizer: Tokenizer) -> tuple[Callable[[list[str]], list[bytes]]
 
     For tokenizers that drop white space.
     Such a tokenizer never joins text across a space or line feed, so the words
-    between them can be encoded one by one.
+    between them can be encoded one by one. Lines of plain Latin text are split into
+    runs at once, since there are fewer different runs than words.
     """
     kind = id_type(tokenizer)
-    pieces = remembered_pieces(tokenizer, WORD_RUNS, True, lambda ids: array(kind, ids).tobytes(), b"".join)
+    pieces, runs = remembered_pieces(tokenizer, WORD_RUNS, True, lambda ids: array(kind, ids).tobytes(), b"".join)
+
+    def encode_line(line: str) -> bytes:
+        if runs is not None and PLAIN_LINE.fullmatch(line):
+            return b"".join(map(runs.__getitem__, WORD_RUNS.findall(line.lower())))
+        return b"".join(map(pieces.__getitem__, line.split(" ")))
 
     def encode(texts: list[str]) -> list[bytes]:
-        return [b"".join(map(pieces.__getitem__, t.replace("\n", " ").split(" "))) for t in texts]
+        return [b"".join(map(encode_line, t.split("\n"))) for t in texts]
 
     return encode, kind
 
@@ -135,7 +146,7 @@ def count_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[int]]:
     A single space between two other characters always begins a new run there,
     so texts are cut before such spaces and the counts of the pieces add up.
     """
-    pieces = remembered_pieces(tokenizer, BYTE_RUNS, False, len, sum)
+    pieces, _ = remembered_pieces(tokenizer, BYTE_RUNS, False, len, sum)
 
     def cut(text: str) -> list[str]:
         if SEVERAL_BLANKS.search(text) or text[:1].isspace() or text[-1:].isspace():
