@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-REMEMBERED_PIECES, REMEMBERED_RUNS = 150_000, 300_000  # kept by a Python worker, about 80 MB
+REMEMBERED_PIECES, REMEMBERED_RUNS = 75_000, 150_000  # kept by a Python worker, about 40 MB
 LONGEST_REMEMBERED = 100  # characters
 HUGE = 65_536  # characters from which a document is encoded in chunks
 CHUNK, OVERLAP = 32_768, 256
