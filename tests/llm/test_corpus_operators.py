@@ -105,6 +105,17 @@ def test_recurring_lines_with_fields_go_and_copies_stay(documents, texts):
         assert (found[i]["text"], found[i]["n_dropped"]) == (left, int(left != text))
 
 
+def test_boilerplate_goes_however_large_its_share_but_copies_count_once(spark):
+    rng = random.Random(8)
+    frame = [" ".join(words(rng, 12)) for _ in range(2)]
+    own = [" ".join(words(rng, 10)) for _ in range(6)]
+    article = "\n".join(" ".join(words(rng, 20)) for _ in range(3))
+    rows = [(i, "\n".join([frame[0], text, frame[1]])) for i, text in enumerate(own)] + [(10 + i, article) for i in range(7)]
+    found = by_id(drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i]["text"] for i in range(6)] == own
+    assert all(found[10 + i]["text"] == article for i in range(7))
+
+
 def test_benchmark_text_is_found_with_offsets(spark, documents, texts):
     items = [("q1", texts[8][150:260]), ("q2", "ONE!"), ("q3", None), ("q4", "--"), (None, texts[9][-80:]), ("q1", texts[8][150:260])]
     found = find_benchmark_text(documents, spark.createDataFrame(items, "item_id string, text string"))

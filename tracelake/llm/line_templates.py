@@ -4,7 +4,8 @@ As in log parsing, a line's path in a tree of fixed depth is its number of words
 its leading words, where words with digits count as variable. Within a leaf of the
 tree, a word that many documents have at the same place is constant; the others are
 fields, so lines that differ in names or numbers share a template. Lines whose
-template recurs across documents are dropped.
+template recurs across documents are dropped. Copies of a document count once, so
+that a text isn't taken for boilerplate because it was published several times.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracelake.llm.near_duplicates import near_duplicates
 from tracelake.llm.tables import stored
 
 LEADING = 3  # words that lead through the tree
@@ -35,7 +37,7 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def recurring_lines(documents: DataFrame) -> DataFrame:
-    """Return (doc_id, line, n_words) for the lines whose template occurs in at least five documents."""
+    """Return (doc_id, line) for the lines whose template occurs in at least five documents that are no copies."""
     common = (_lines(documents).select("leaf", "doc_id").distinct().groupBy("leaf").count()
               .where(F.col("count") >= LEAST_DOCUMENTS).select("leaf"))
     inside = stored(_lines(documents).join(stored(common, "leaves"), "leaf")
@@ -51,32 +53,40 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
         F.avg(F.coalesce("constant", F.lit(0))).alias("share"),
         F.sort_array(F.collect_list(F.when(F.col("constant") == 1, F.struct("place", "word")))).alias("constants"))
         .where(F.col("share") >= LEAST_CONSTANT).select("text", F.xxhash64("leaf", "constants").alias("template")))
-    found = stored(inside.select("doc_id", "line", F.size("words").alias("n_words"), "text").join(templates, "text"),
-                   "templates")
-    recurring = (found.select("template", "doc_id").distinct().groupBy("template").count()
-                 .where(F.col("count") >= LEAST_DOCUMENTS).select("template"))
-    recurring = stored(recurring, "recurring")  # lets Spark split a very common template in the join
-    return found.join(recurring, "template").select("doc_id", "line", "n_words")
+    found = stored(inside.select("doc_id", "line", "text").join(templates, "text").drop("text"), "templates")
+    found = stored(_recurring(found), "recurring_lines")
+
+    carriers = found.select("doc_id").distinct()
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(carriers, "doc_id", "left_semi")
+    copies = near_duplicates(texts).where("NOT kept").select("doc_id", F.col("component_id").alias("original")).distinct()
+    found = found.join(stored(copies, "copies"), "doc_id", "left")
+    return _recurring(found.withColumn("original", F.coalesce("original", "doc_id")), "original").drop("template", "original")
+
+
+def _recurring(lines: DataFrame, document: str = "doc_id") -> DataFrame:
+    """The rows whose template has at least five different values of ``document``."""
+    often = (lines.select("template", document).distinct().groupBy("template").count()
+             .where(F.col("count") >= LEAST_DOCUMENTS).select("template"))
+    return lines.join(stored(often, "recurring"), "template")  # stored, so that Spark can split a very common template
 
 
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     """Drop boilerplate lines from ``text`` and add n_lines and n_dropped.
 
-    A document that consists of recurring lines for more than half of its words is a
-    copy of other documents rather than a carrier of boilerplate. It stays whole, for
-    the removal of duplicate documents to judge.
+    A line is judged by the documents that have it, near-duplicates counted as one, and
+    then goes from all of them, however much of a document that is. What only copies of
+    one document share stays, for the removal of duplicate documents to judge.
 
     Null and empty texts stay as they are, with no lines dropped. Lines under five words are always
     kept. Repeated rows count as one document; rows without a doc_id are not changed.
     Existing columns n_lines and n_dropped are replaced.
     """
     drops = stored(recurring_lines(documents.where("doc_id IS NOT NULL")).distinct().groupBy("doc_id")
-                   .agg(F.collect_list("line").alias("lines"), F.sum("n_words").alias("n_words")), "drops")
+                   .agg(F.collect_list("line").alias("lines")), "drops")
     rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
     found = rows.join(drops, "doc_id", "left")
     text = F.col("row.text").cast("string")
-    partly = F.col("n_words") * 2 <= F.size(F.split(F.trim(text), r"\s+"))
-    drop = F.when(partly, F.col("lines")).otherwise(F.array().cast("array<int>"))
+    drop = F.coalesce("lines", F.array().cast("array<int>"))
     lines = F.split(text, "\n")
     left = F.transform(F.array(F.struct(lines.alias("lines"), drop.alias("drop"))), lambda x: F.array_join(
         F.filter(x["lines"], lambda line, i: ~F.array_contains(x["drop"], i)), "\n"))[0]
