@@ -227,6 +227,15 @@ def test_language_on_held_out_texts(spark):
     assert all(r["language"] == r["truth"] for r in found.values())
 
 
+def test_every_declared_language_gets_a_model(spark):
+    rows = [(i, f"text {i}", "xx" if i % 500 else "yy") for i in range(1, 2001)] + [(0, "rare", "zz")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = train(df, rows=3)
+    assert list(model) == ["xx", "yy", "zz"]
+    again = train(df.repartition(7), rows=3)
+    assert all((model[k] == again[k]).all() for k in model)
+
+
 def test_neighbours_and_components(spark):
     ids = spark.range(0, 1000, 7).repartition(5)
     assert all(r["next"] is None or r["next"]["id"] == r["id"] + 7 for r in with_next(ids, ["id"]).collect())

@@ -11,8 +11,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.llm.tables import stored
@@ -35,20 +36,34 @@ def _trigrams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return slots >> np.uint32(16), letter[1:-1] & (letter[:-2] | letter[2:])
 
 
+def _count_trigrams(sample: pd.DataFrame) -> pd.DataFrame:
+    """One row for the texts of one language: the language and its trigram counts as bytes."""
+    counts = np.zeros(SLOTS, np.int64)
+    for text in sample["text"]:
+        slots, valid = _trigrams(np.frombuffer(f" {text} ".encode(), np.uint8))
+        counts += np.bincount(slots[valid], minlength=SLOTS)
+    return pd.DataFrame({"lang": sample["lang"].iloc[:1], "counts": [counts.tobytes()]})
+
+
 def train(documents: DataFrame, rows: int = 3000) -> dict[str, np.ndarray]:
-    """Trigram log-probabilities per language from at most ``rows`` rows with ``text`` and a declared ``lang``.
+    """Trigram log-probabilities of every declared ``lang``, each from at most ``rows`` of its rows with ``text``.
 
-    The sample is the same for the same table however it is partitioned.
+    A language gets a model however rare it is in the table. The sample is the same
+    for the same table however it is partitioned.
     """
     labelled = documents.where("text IS NOT NULL AND lang IS NOT NULL AND lang <> ''")
-    sample = (labelled.select("lang", F.substring(F.col("text").cast("string"), 1, 5000).alias("text"))
-              .orderBy(F.xxhash64("doc_id", "text"), "text").limit(rows))
-    counts: dict[str, np.ndarray] = {}
-    for lang, text in sample.collect():
-        data = np.frombuffer(f" {text} ".encode(), np.uint8)
-        slots, valid = _trigrams(data)
-        counts.setdefault(lang, np.zeros(SLOTS))
-        counts[lang] += np.bincount(slots[valid], minlength=SLOTS)
+    texts = labelled.select("lang", F.substring(F.col("text").cast("string"), 1, 5000).alias("text"),
+                            F.xxhash64("doc_id", "text").alias("order"))
+    texts = texts.withColumn("slice", F.shiftrightunsigned("order", 48))
+    # The first slices of each language that hold enough rows, so that no task orders a whole language.
+    before = Window.partitionBy("lang").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (texts.groupBy("lang", "slice").count().withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0)))
+              .where(F.col("before") < rows).groupBy("lang").agg(F.max("slice").alias("last")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("slice", "order", "text"))
+    sample = (texts.join(F.broadcast(slices), "lang").where("slice <= last").withColumn("place", place)
+              .where(F.col("place") <= rows).select("lang", "text"))
+    counted = sample.groupBy("lang").applyInPandas(_count_trigrams, "lang string, counts binary").collect()
+    counts = {lang: np.frombuffer(data, np.int64) for lang, data in counted}
     return {k: np.log((v + 0.1) / (v.sum() + 0.1 * SLOTS)).astype(np.float32) for k, v in sorted(counts.items())}
 
 
