@@ -116,6 +116,14 @@ def test_boilerplate_goes_however_large_its_share_but_copies_count_once(spark):
     assert all(found[10 + i]["text"] == article for i in range(7))
 
 
+def test_short_boilerplate_goes_and_blank_lines_stay(spark):
+    rng = random.Random(9)
+    own = ["\n \n".join(" ".join(words(rng, 15)) for _ in range(2)) for _ in range(12)]
+    rows = [(i, f"{text}\nAll rights reserved 2024" + ("\nSeldom said" if i < 6 else "")) for i, text in enumerate(own)]
+    found = by_id(drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i]["text"] for i in range(12)] == [text + ("\nSeldom said" if i < 6 else "") for i, text in enumerate(own)]
+
+
 def test_benchmark_text_is_found_with_offsets(spark, documents, texts):
     items = [("q1", texts[8][150:260]), ("q2", "ONE!"), ("q3", None), ("q4", "--"), (None, texts[9][-80:]), ("q1", texts[8][150:260])]
     found = find_benchmark_text(documents, spark.createDataFrame(items, "item_id string, text string"))

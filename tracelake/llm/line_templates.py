@@ -3,8 +3,8 @@
 As in log parsing, a line's path in a tree of fixed depth is its number of words and
 its leading words, where words with digits count as variable. Within a leaf of the
 tree, a word that many documents have at the same place is constant; the others are
-fields, so lines that differ in names or numbers share a template. Lines whose
-template recurs across documents are dropped. Copies of a document count once, so
+fields, so lines that differ in names or numbers share a template. A short line has
+no fields and is its own template. Lines whose template recurs across documents are dropped. Copies of a document count once, so
 that a text isn't taken for boilerplate because it was published several times.
 """
 
@@ -17,8 +17,9 @@ from tracelake.llm.near_duplicates import near_duplicates
 from tracelake.llm.tables import stored
 
 LEADING = 3  # words that lead through the tree
-LEAST_WORDS = 5  # shorter lines recur by chance
+SHORT = 4  # words up to which all of a line's words are constant
 LEAST_DOCUMENTS = 5
+LEAST_DOCUMENTS_SHORT = 10  # short lines also recur by chance
 LEAST_CONSTANT = 0.7  # share of a template's words that are no fields
 FIELD = "<*>"
 
@@ -28,20 +29,24 @@ def _masked(words: Column) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """doc_id, line (its number), words and leaf of every line that is long enough to judge."""
+    """doc_id, line (its number), words and leaf of every line with words, and how many documents make it recur."""
     # Words are split before lines become rows, as a filter behind the split would have Spark split twice.
     words = F.transform(F.split(F.col("text").cast("string"), "\n"), lambda line: F.split(F.trim(line), r"\s+"))
     lines = documents.select(F.col("doc_id").cast("long"), F.posexplode(words).alias("line", "words"))
-    lines = lines.where(F.size("words") >= LEAST_WORDS)
-    return lines.withColumn("leaf", F.xxhash64(F.size("words"), _masked(F.slice("words", 1, LEADING))))
+    lines = lines.where((F.size("words") > 2) | (F.array_join("words", "") != ""))  # a blank line splits into two at most
+    short = F.size("words") <= SHORT
+    path = F.when(short, F.col("words")).otherwise(_masked(F.slice("words", 1, LEADING)))
+    return lines.withColumns({"leaf": F.xxhash64(F.size("words"), path),
+                              "least": F.when(short, LEAST_DOCUMENTS_SHORT).otherwise(LEAST_DOCUMENTS)})
 
 
 def recurring_lines(documents: DataFrame) -> DataFrame:
-    """Return (doc_id, line) for the lines whose template occurs in at least five documents that are no copies."""
-    common = (_lines(documents).select("leaf", "doc_id").distinct().groupBy("leaf").count()
-              .where(F.col("count") >= LEAST_DOCUMENTS).select("leaf"))
+    """Return (doc_id, line) for the lines whose template recurs in documents that are no copies of each other."""
+    common = (_lines(documents).select("leaf", "least", "doc_id").distinct().groupBy("leaf", "least").count()
+              .where("count >= least").select("leaf"))
     inside = stored(_lines(documents).join(stored(common, "leaves"), "leaf")
-                    .withColumn("words", _masked("words")).withColumn("text", F.xxhash64("leaf", "words")), "lines")
+                    .withColumn("words", F.when(F.size("words") <= SHORT, F.col("words")).otherwise(_masked("words")))
+                    .withColumn("text", F.xxhash64("leaf", "words")), "lines")
 
     texts = (inside.select("text", "doc_id").distinct().groupBy("text").count()
              .join(inside.select("text", "leaf", "words").dropDuplicates(["text"]), "text"))
@@ -53,20 +58,20 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
         F.avg(F.coalesce("constant", F.lit(0))).alias("share"),
         F.sort_array(F.collect_list(F.when(F.col("constant") == 1, F.struct("place", "word")))).alias("constants"))
         .where(F.col("share") >= LEAST_CONSTANT).select("text", F.xxhash64("leaf", "constants").alias("template")))
-    found = stored(inside.select("doc_id", "line", "text").join(templates, "text").drop("text"), "templates")
+    found = stored(inside.select("doc_id", "line", "least", "text").join(templates, "text").drop("text"), "templates")
     found = stored(_recurring(found), "recurring_lines")
 
     carriers = found.select("doc_id").distinct()
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(carriers, "doc_id", "left_semi")
     copies = near_duplicates(texts).where("NOT kept").select("doc_id", F.col("component_id").alias("original")).distinct()
     found = found.join(stored(copies, "copies"), "doc_id", "left")
-    return _recurring(found.withColumn("original", F.coalesce("original", "doc_id")), "original").drop("template", "original")
+    return _recurring(found.withColumn("original", F.coalesce("original", "doc_id")), "original").select("doc_id", "line")
 
 
 def _recurring(lines: DataFrame, document: str = "doc_id") -> DataFrame:
-    """The rows whose template has at least five different values of ``document``."""
-    often = (lines.select("template", document).distinct().groupBy("template").count()
-             .where(F.col("count") >= LEAST_DOCUMENTS).select("template"))
+    """The rows whose template has enough different values of ``document``."""
+    often = (lines.select("template", "least", document).distinct().groupBy("template", "least").count()
+             .where("count >= least").select("template"))
     return lines.join(stored(often, "recurring"), "template")  # stored, so that Spark can split a very common template
 
 
@@ -77,8 +82,9 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     then goes from all of them, however much of a document that is. What only copies of
     one document share stays, for the removal of duplicate documents to judge.
 
-    Null and empty texts stay as they are, with no lines dropped. Lines under five words are always
-    kept. Repeated rows count as one document; rows without a doc_id are not changed.
+    A line of up to four words recurs if ten documents have it, a longer one if five do. Blank
+    lines are kept. Null and empty texts stay as they are, with no lines dropped. Repeated rows
+    count as one document; rows without a doc_id are not changed.
     Existing columns n_lines and n_dropped are replaced.
     """
     drops = stored(recurring_lines(documents.where("doc_id IS NOT NULL")).distinct().groupBy("doc_id")
