@@ -16,7 +16,7 @@ from tracelake.llm.fingerprints import likeness, order_minhash
 from tracelake.llm.language import identify_language, train
 from tracelake.llm.line_templates import drop_recurring_lines
 from tracelake.llm.long_repeats import remove_long_repeats
-from tracelake.llm.near_duplicates import near_duplicates
+from tracelake.llm.near_duplicates import BLOCK_DOCUMENTS, dealt, near_duplicates
 from tracelake.llm.packing import Schedule, pack
 from tracelake.llm.page_text import page_text, unshared
 from tracelake.llm.tables import with_next
@@ -86,6 +86,19 @@ def test_near_duplicates_equal_brute_force(documents, texts):
     assert near_duplicates(documents).where("doc_id IS NULL AND kept").count() == 2
 
 
+def test_blocks_of_large_groups_are_bounded_and_all_meet(spark):
+    grouped = spark.range(9000).select(F.lit(0).cast("long").alias("group"), F.col("id").alias("doc_id"),
+                                       F.lit(20).cast("long").alias("n_shingles"))
+    tasks = {}
+    for r in dealt(grouped).collect():
+        tasks.setdefault((r["low"], r["high"]), set()).add(r["doc_id"])
+    assert max(map(len, tasks.values())) < 2.2 * BLOCK_DOCUMENTS
+    met = np.zeros((9000, 9000), bool)
+    for ids in tasks.values():
+        met[np.ix_(list(ids), list(ids))] = True
+    assert met.all()
+
+
 def test_long_repeats_equal_brute_force(documents, texts):
     first = {}
     split = [blank_split(t) for t in texts]

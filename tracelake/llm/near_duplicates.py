@@ -32,6 +32,7 @@ SHINGLE = 5
 BANDS, ROWS = 32, 4  # misses a pair of similarity 0.75 once in 200,000 times
 LOW_BITS = 2
 BLOCK_SHINGLES = 1_000_000  # shingles of one block, 8 MB
+BLOCK_DOCUMENTS = 2000  # a task compares all documents of two blocks, in matrices of up to 130 MB
 FACTORS = odd_numbers(BANDS * ROWS, 99).astype(np.uint32) | np.uint32(1)
 SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature array<long>"
 
@@ -151,6 +152,20 @@ def _links(threshold_percent: int):
     return link
 
 
+def dealt(grouped: DataFrame) -> DataFrame:
+    """Deal (group, doc_id, n_shingles) into pairs of blocks: doc_id, group, low, high.
+
+    Every two documents of a group meet in at least one pair; a small group is one block.
+    """
+    blocks = grouped.groupBy("group").agg(F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES),
+                                                     F.ceil(F.count("*") / BLOCK_DOCUMENTS)).alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long")))
+                      .otherwise(F.array_except(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.array("own"))))
+    return (grouped.join(blocks, "group").withColumn("own", own).withColumn("other", other)
+            .select("doc_id", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+
 def near_duplicates(documents: DataFrame, threshold_percent: int = 75) -> DataFrame:
     """Group documents whose word 5-shingle sets have a Jaccard similarity of at least ``threshold_percent``.
 
@@ -182,16 +197,10 @@ def near_duplicates(documents: DataFrame, threshold_percent: int = 75) -> DataFr
     upper = met.groupBy(F.col("doc_id").alias("hub")).agg(F.min("hub").alias("group"))
     grouped = stored(met.join(upper, "hub").select("group", "doc_id", "n_shingles").distinct(), "groups")
 
-    blocks = grouped.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long")))
-                      .otherwise(F.array_except(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.array("own"))))
-    dealt = (grouped.join(blocks, "group").withColumn("own", own).withColumn("other", other)
-             .select("doc_id", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
     members = grouped.select("doc_id").distinct()
     sets = texts.join(members, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary")
     full = stored(sets.join(single.select("doc_id", "signature"), "doc_id"), "sets")
-    links = (dealt.join(full, "doc_id").groupBy("group", "low", "high")
+    links = (dealt(grouped).join(full, "doc_id").groupBy("group", "low", "high")
              .applyInPandas(_links(threshold_percent), "doc_id long, root long"))
 
     roots = components(links, "doc_id", "root")
