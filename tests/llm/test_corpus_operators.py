@@ -19,6 +19,7 @@ from tracelake.llm.long_repeats import remove_long_repeats
 from tracelake.llm.near_duplicates import BLOCK_DOCUMENTS, dealt, near_duplicates
 from tracelake.llm.packing import Schedule, pack
 from tracelake.llm.page_text import page_text, unshared
+from tracelake.llm.stages import drop_contaminated
 from tracelake.llm.tables import with_next
 from tracelake.llm.tokens import count_in_chunks, count_tokens
 from tracelake.llm.warc import read_archives, records, write_archives
@@ -148,6 +149,18 @@ def test_benchmark_text_is_found_with_offsets(spark, documents, texts):
     assert rows[3]["found"]["n_words"] == 0 and rows[3]["n_hit"] == 0
 
 
+def test_short_answers_alone_do_not_drop_documents(spark):
+    # Made-up questions and documents.
+    long = "which of the two rivers that meet in the old town is longer"
+    items = [(1, "What is the capital of France?"), (1, "Paris"), (2, long), (2, "yes"), (3, "no")]
+    texts = ["She moved to Paris, yes, and no further.", "yes " * 12, "Q: What is the capital of France? A: Paris.",
+             "What is the capital of France, they asked.", f"Tell me {long}!", "Paris: what is the capital of France", None]
+    folder = run_dir(spark, "test-benchmark")
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(by_id(drop_contaminated(spark, documents, folder))) == [0, 1, 3, 6]
+
+
 def test_fingerprints_follow_edits_and_order(spark):
     rng = random.Random(3)
     text = words(rng, 600)

@@ -105,6 +105,25 @@ def n_hit(found: str = "found") -> Column:
     return F.aggregate(F.col(found)["spans"], F.lit(0).cast("long"), lambda n, x: n + x["last"] - x["first"] + 1)
 
 
+def telling_text(benchmark: DataFrame) -> DataFrame:
+    """The texts of ``benchmark`` (item_id, text) whose occurrence alone shows that a document holds an item.
+
+    These are all texts of at least ten words. A shorter one, such as the answer "yes",
+    also occurs by chance and counts only next to its question: the longest text of the
+    same item, with the answer before or behind it, or behind "A" or "Answer".
+    """
+    # Words as in split_words; A-Z are not lower case yet.
+    n_words = F.regexp_count(F.col("text"), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).distinct().withColumn("n_words", n_words)
+    items = items.where("n_words > 0")
+    questions = items.groupBy("item_id").agg(F.max(F.struct("n_words", "text")).alias("question"))
+    answers = items.join(questions.where(F.col("question.n_words") < WINDOW), "item_id").where("text <> question.text")
+    pairs = F.array(F.concat_ws(" ", "text", "question.text"),
+                    *[F.concat_ws(word, "question.text", "text") for word in (" ", " A ", " Answer ")])
+    return (items.where(F.col("n_words") >= WINDOW).select("item_id", "text")
+            .union(answers.select("item_id", F.explode(pairs).alias("text"))))
+
+
 def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, found: str = "found") -> DataFrame:
     """Add column ``found``: where texts of ``benchmark`` (item_id, text) occur in each document's ``text``.
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm.decontamination import find_benchmark_text
+from tracelake.llm.decontamination import find_benchmark_text, telling_text
 from tracelake.llm.language import UNKNOWN, identify_language, train
 from tracelake.llm.line_templates import drop_recurring_lines
 from tracelake.llm.near_duplicates import near_duplicates
@@ -37,9 +37,9 @@ def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, folder: st
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold questions or answers of the benchmark."""
+    """Drop documents that hold ten words in a row of the benchmark, or a short question with its answer."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = find_benchmark_text(documents, benchmark)
+    found = find_benchmark_text(documents, telling_text(benchmark))
     return found.where(F.size("found.spans") == 0).select(*documents.columns)
 
 
