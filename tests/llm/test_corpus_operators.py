@@ -18,7 +18,7 @@ from tracelake.llm.line_templates import drop_recurring_lines
 from tracelake.llm.long_repeats import remove_long_repeats
 from tracelake.llm.near_duplicates import BLOCK_DOCUMENTS, dealt, near_duplicates
 from tracelake.llm.packing import Schedule, pack
-from tracelake.llm.page_text import page_text, unshared
+from tracelake.llm.page_text import page_lines, page_text, unshared
 from tracelake.llm.stages import drop_contaminated
 from tracelake.llm.tables import with_next
 from tracelake.llm.tokens import count_in_chunks, count_tokens
@@ -244,6 +244,18 @@ def test_page_text_by_article_and_by_difference(spark):
     assert unshared(["a", "b", "c"], ["b", "x"]) == ["a", "c"]
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<body class='has-sidebar'><article>a</article></body>", "a"),
+    ("<div id='search-results'><article>a</article></div><div class='ad'>x</div>", "a"),
+    ("<article class='post has-comments'><p>a</p><div class='comments'>x</div></article>", "a"),
+    ("<article>a</article><div class='comments'><article>x</article></div>", "a"),
+    ("<div class='widget'><p class='ad'>x</p><article>a<p class='share'>x</p></article></div>", "a"),
+    ("<article><p class='notice'>x<p>a<p>b</article>", "a\nb"),
+    ("<article><ul><li class='share'>x<li>a<ul><li class='ad'>y</ul>b</ul></article>", "a\nb")])
+def test_frame_names_do_not_hide_the_article(html, text):
+    assert "\n".join(line for _, line in page_lines(html)) == text
+
+
 def test_language_on_held_out_texts(spark):
     rng = random.Random(2)
     syllables = {"xx": ["ka", "lo", "mi"], "yy": ["ent", "sch", "ung"]}
