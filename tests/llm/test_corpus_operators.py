@@ -18,7 +18,7 @@ from tracelake.llm.line_templates import drop_recurring_lines
 from tracelake.llm.long_repeats import remove_long_repeats
 from tracelake.llm.near_duplicates import BLOCK_DOCUMENTS, dealt, near_duplicates
 from tracelake.llm.packing import Schedule, pack
-from tracelake.llm.page_text import page_lines, page_text, unshared
+from tracelake.llm.page_text import left_over, page_lines, page_text, unshared
 from tracelake.llm.stages import drop_contaminated
 from tracelake.llm.tables import with_next
 from tracelake.llm.tokens import count_in_chunks, count_tokens
@@ -244,6 +244,29 @@ def test_page_text_by_article_and_by_difference(spark):
     assert unshared(["a", "b", "c"], ["b", "x"]) == ["a", "c"]
 
 
+def test_pages_are_compared_with_other_content(spark):
+    page, article = "<div>Home</div><p>{}</p><div>All rights</div>", "<article><p>{}</p><p>Read more</p></article>"
+    rows = [(1, "http://h/a?x=1", page.format("first")), (2, "http://h/a?x=2", page.format("first")),
+            (3, "http://h/b", page.format("second")), (4, "http://i/a", page.format("copied")), (5, "http://i/b", page.format("copied")),
+            (6, "http://j/a", article.format("a long first text")), (7, "http://j/b", article.format("a long second text"))]
+    found = {r["page_id"]: r["text"] for r in page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {1: "first", 2: "first", 3: "second", 4: "Home\ncopied\nAll rights", 5: "Home\ncopied\nAll rights",
+                     6: "a long first text", 7: "a long second text"}
+
+
+def test_shared_lines_are_a_longest_common_subsequence():
+    rng = random.Random(4)
+    for _ in range(500):
+        a, b = ([rng.choice("abcde") for _ in range(rng.randrange(12))] for _ in range(2))
+        longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if x == y else max(longest[i][j + 1], longest[i + 1][j])
+        left = left_over(a, b)
+        rest = iter(b)
+        assert len(a) - len(left) == longest[-1][-1] and all(x in rest for i, x in enumerate(a) if i not in left)
+
+
 @pytest.mark.parametrize("html, text", [
     ("<body class='has-sidebar'><article>a</article></body>", "a"),
     ("<div id='search-results'><article>a</article></div><div class='ad'>x</div>", "a"),
