@@ -7,14 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelake.llm.centroids import cluster
 from tracelake.llm.decontamination import find_benchmark_text, n_hit
 from tracelake.llm.language import identify_language, train
 from tracelake.llm.line_templates import drop_recurring_lines
 from tracelake.llm.long_repeats import remove_long_repeats
 from tracelake.llm.near_duplicates import near_duplicates
+from tracelake.llm.neighbours import nearest_neighbours
 from tracelake.llm.packing import pack
 from tracelake.llm.page_text import page_text
 from tracelake.llm.tokens import count_tokens
+from tracelake.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +79,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: its article's text and length."""
     return page_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector of 64 components: its cluster of 16, its squared distance and a digest of the centroid."""
+    found = cluster(_table(spark, folder, "embeddings"), "vec_id", "embedding", dims=64)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector and component up to 16: its projection, scaled to unit variance."""
+    return whiten(_table(spark, folder, "embeddings"), "vec_id", "embedding", offset=1_000_000)
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, its 20 nearest among all others by inner product."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0)
