@@ -133,16 +133,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def source_table(kind: str, metric_type: str | None = None, metric_name: str | None = None) -> str:
+    """Table of a source kind: ``trace``, ``log`` or ``metric`` (which needs a type and a name)."""
+    if kind in ("trace", "log"):
+        return f"otel_{kind}s"
+    if kind != "metric":
+        raise ValueError(f"unknown source {kind!r}; use trace, log or metric")
+    if metric_type not in METRIC_TABLES or not metric_name:
+        raise ValueError(f"a metric source needs a metric_name and a metric_type of {', '.join(METRIC_TABLES)}")
+    return METRIC_TABLES[metric_type]
+
+
 def load_source(spark: SparkSession, root: str, kind: str, metric_type: str | None = None,
                 metric_name: str | None = None) -> DataFrame:
-    """Resolve a source kind to its table: ``trace``, ``log`` or ``metric`` (which needs type and name)."""
-    if kind == "trace":
-        return read_table(spark, root, "otel_traces")
-    if kind == "log":
-        return read_table(spark, root, "otel_logs")
-    if kind == "metric":
-        if metric_type not in METRIC_TABLES or not metric_name:
-            raise ValueError("metric sources need a metric_type and a metric_name")
-        df = read_table(spark, root, METRIC_TABLES[metric_type])
-        return df.filter(df["MetricName"] == metric_name)
-    raise ValueError(f"unknown source kind {kind!r}")
+    """Rows of a source; those of a metric source are the points of that metric."""
+    df = read_table(spark, root, source_table(kind, metric_type, metric_name))
+    return df.filter(df["MetricName"] == metric_name) if kind == "metric" else df
