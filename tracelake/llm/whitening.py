@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import Matrices
@@ -82,7 +83,7 @@ def whiten(df: DataFrame, id_col: str, vector_col: str, components: int = 16, st
     means, totals = F.lit([s / n for s in sums]), F.lit(sums)
     centred = fit.select("index", array_to_vector(F.zip_with("x", means, lambda a, m: a - m)).alias("vector"))
     matrix = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(centred, "vector"), n, dims)
-    blocks = matrix.toBlockMatrix(max(1, BLOCK_NUMBERS // dims), dims)
+    blocks = matrix.toBlockMatrix(max(1, BLOCK_NUMBERS // dims), dims).persist(StorageLevel.DISK_ONLY)
     variances, directions = np.linalg.eigh(_scatter(blocks) / n)
     order = np.argsort(-variances)[:components]
     total, variances, directions = variances.sum(), variances[order], directions[:, order]
@@ -91,7 +92,7 @@ def whiten(df: DataFrame, id_col: str, vector_col: str, components: int = 16, st
     width = len(order)
     whitening = BlockMatrix(spark.sparkContext.parallelize([((0, 0), Matrices.dense(dims, width, scaled.ravel("F")))], 1),
                             dims, width)
-    projected = blocks.multiply(whitening)
+    projected = blocks.multiply(whitening).persist(StorageLevel.DISK_ONLY)
     difference = np.abs(_scatter(projected) / n - np.eye(width))[np.ix_(varied, varied)]
     error = float(difference.max()) if varied.any() else 0.0
 
