@@ -45,3 +45,10 @@ def test_frequent_items_come_from_one_scan_in_the_jvm(spark, small_dir):
     plan = plan_of(access.approx_top_paths(spark, small_dir))
     assert plan.count("FileScan parquet") == 1 and "approx_top_k" in plan
     assert "ExistingRDD" not in plan and not any(node in plan for node in PYTHON_NODES)
+
+
+def test_increases_read_each_series_once_without_joining_it_to_itself(spark, small_dir):
+    plan = plan_of(metrics.counter_rates(spark, small_dir))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    # One scan for the points and one for the last point of each day; no checkpoint of either.
+    assert len(scans) == 2 and "ExistingRDD" not in plan

@@ -4,11 +4,8 @@ A metric *series* is (MetricName, ServiceName, Attributes, ResourceAttributes),
 with maps equal when they hold the same entries. Maps cannot be grouping or
 partitioning keys in Spark, so the key uses their sorted entry arrays.
 
-Increases need each point's predecessor in its series. A window partitioned by
-series would put a hot series into a single task, so ``with_previous`` ranks
-all points globally by (series, time, tie-breaker) with a range-partitioned
-sort and joins every point to position ``seq - 1``: an equi-join on a unique
-key, which spreads evenly whatever the series sizes are.
+Increases need each point's predecessor in its series. ``with_earlier`` finds it day
+by day, so a hot series isn't sorted in a single task.
 """
 
 from __future__ import annotations
@@ -17,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.functions.scalars import floor_ns_to_timestamp
-from tracelake.operators.ranking import global_rank
+from tracelake.operators.slices import with_earlier
 
 SERIES_KEY = ("MetricName", "ServiceName", "Attributes", "ResourceAttributes")
 INF = float("inf")
@@ -33,20 +30,10 @@ def with_previous(df: DataFrame, order: list[str], carry: list[str], prefix: str
 
     ``has_prev`` is false for a series' first point (and the ``prev_`` columns are NULL).
     """
-    keyed = df.withColumn("_ka", map_key("Attributes")).withColumn("_kr", map_key("ResourceAttributes"))
-    key = ["MetricName", "ServiceName", "_ka", "_kr"]
-    ranked = global_rank(keyed, [*key, *order], seq_col="_seq")
-    prev = ranked.select((F.col("_seq") + F.lit(1)).alias("_seq"),
-                         *[F.col(k).alias(f"_p{k}") for k in key],
-                         *[F.col(c).alias(f"{prefix}{c}") for c in carry])
-    joined = ranked.join(prev, on="_seq", how="left")
-    same = F.lit(True)
-    for k in key:
-        same = same & F.col(k).eqNullSafe(F.col(f"_p{k}"))
-    out = joined.withColumn("has_prev", F.coalesce(same, F.lit(False)))
-    for c in carry:
-        out = out.withColumn(f"{prefix}{c}", F.when(F.col("has_prev"), F.col(f"{prefix}{c}")))
-    return out.drop("_seq", "_ka", "_kr", *[f"_p{k}" for k in key])
+    series = [F.col("MetricName"), F.col("ServiceName"), map_key("Attributes"), map_key("ResourceAttributes")]
+    out = with_earlier(df, series, order[0], order, F.struct(*carry), "_previous")
+    return out.select(*df.columns, F.col("_previous").isNotNull().alias("has_prev"),
+                      *[F.col("_previous")[c].alias(f"{prefix}{c}") for c in carry])
 
 
 def counter_delta(sums: DataFrame, per_second: bool = True) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.operators import traces as TR
+from tracelake.operators.critical_path import critical_paths
 from tracelake.operators.patterns import latency_anomalies, log_templates
 from tracelake.plans import common as C
 from tracelake.session import spread
@@ -33,6 +34,11 @@ def trace_span_depth(spark: SparkSession, root: str) -> DataFrame:
     return TR.span_depths(C.traces(spark, root))
 
 
+def trace_critical_path(spark: SparkSession, root: str) -> DataFrame:
+    """Per trace the spans that decide its duration, from the root down, with the time each runs alone."""
+    return critical_paths(C.traces(spark, root))
+
+
 def service_dependency_edges(spark: SparkSession, root: str) -> DataFrame:
     """Caller-to-callee service edges with call counts, mean latency and failures."""
     return TR.service_edges(C.traces(spark, root))
