@@ -9,23 +9,74 @@ from tracelake.operators.metrics import metric_series
 from tracelake.operators.ranking import global_rank
 from tracelake.operators.sketches import distinct_sketch_estimate
 from tracelake.sources.access_log import access_to_logs, parse_access_lines
+from tracelake.sources.otlp import parse_all_signals, parse_payloads
+from tracelake.sources.sinks import read_signal
+from tracelake.streaming.ingest import stream_access_log
+from tracelake.streaming.sinks import run_all
+from tracelake.tables import SCHEMAS
 
 TIME = '"time_local": "02/Mar/2026:10:00:00 +0000"'
 
 
+# Lines made up for the test, most of them broken on purpose.
+LINES = {
+    "{%s}" % TIME: True,
+    '  {%s, "host": ":8080"}  ' % TIME: True,
+    '{%s, "text": "say \\"7\\", 8: 9"}' % TIME: True,
+    '{%s, "n": {"b": 0.10}, "l": [1, "2"]}' % TIME: True,
+    "{%s} trailing" % TIME: False,
+    "{%s}] trailing" % TIME: False,
+    '{%s}, {"text_end": "x"}' % TIME: False,
+    "{%s}{%s}" % (TIME, TIME): False,
+    "{%s},{%s}" % (TIME, TIME): False,
+    '{%s, "v": NaN}' % TIME: False,
+    '{%s, "v": 01}' % TIME: False,
+    '{%s, "v": 1.2.3}' % TIME: False,
+    ("{%s}" % TIME).replace('"', "'"): False,
+    "[{%s}]" % TIME: False,
+    "{%s" % TIME: False,
+    "7": False,
+    "null": False,
+}
+
+
 def test_only_one_complete_object_is_accepted(spark):
-    # Lines made up for the test, most of them broken on purpose.
-    lines = ["{%s}" % TIME, "{%s} trailing" % TIME, "{%s}{%s}" % (TIME, TIME), "{%s},{%s}" % (TIME, TIME),
-             ("{%s}" % TIME).replace('"', "'"), "[{%s}]" % TIME, "{%s" % TIME]
-    parsed = parse_access_lines(spark.createDataFrame([(x,) for x in lines], "line string"))
-    assert [r["reason"] is None for r in parsed.collect()] == [True] + [False] * 6
+    parsed = parse_access_lines(spark.createDataFrame([(x,) for x in LINES], "line string"))
+    assert {r["line"]: r["reason"] is None for r in parsed.collect()} == LINES
+
+
+def test_streams_accept_the_same_lines(spark, tmp_path):
+    rows = [("access.log", i, line) for i, line in enumerate(LINES)]
+    spark.createDataFrame(rows, "file string, line_no long, line string").write.parquet(f"{tmp_path}/lines")
+    lines = spark.readStream.schema(SCHEMAS["access_lines"]).parquet(f"{tmp_path}/lines")
+    run_all(stream_access_log(lines, f"{tmp_path}/logs", f"{tmp_path}/rejected", f"{tmp_path}/checkpoints"))
+    assert {r["Body"] for r in read_signal(spark, f"{tmp_path}/logs", "otel_logs").collect()} == {x for x in LINES if LINES[x]}
+    assert spark.read.parquet(f"{tmp_path}/rejected").count() == len([x for x in LINES if not LINES[x]])
+
+
+def test_payloads_with_text_behind_the_object_are_rejected(spark):
+    good = '{"resourceLogs": []}'
+    texts = {good: True, good + "] x": False, good + " x": False, '{"resourceLogs": 1}': False, '{"resourceSpans": []}': False}
+    df = spark.createDataFrame([("a", "logs.json", i, t) for i, t in enumerate(texts)], SCHEMAS["otlp_payloads"])
+    for parsed in (parse_payloads(df, "logs"), parse_all_signals(df)):
+        assert {r["payload"]: r["reason"] is None for r in parsed.collect()} == texts
 
 
 def test_last_repeated_key_wins_and_numbers_keep_their_text(spark):
-    line = '{%s, "a": 1, "a": 2, "request_time": 0.10, "big": 1e5, "text": "b: 0.50, c"}' % TIME
+    line = ('{%s, "a": 1, "a": 2, "request_time": 0.10, "big": 1e5, "text": "b: 0.50, c", "host": ":8080", "neg": -1.0,'
+            ' "in": {"b": 0.5, "c": "1"}, "list": [1, "2"], "brace": "{7", "flag": true, "none": null}' % TIME)
     rows = access_to_logs(parse_access_lines(spark.createDataFrame([(line,)], "line string"))).collect()
     found = rows[0]["LogAttributes"]
-    assert (found["a"], found["request_time"], found["big"], found["text"]) == ("2", "0.10", "1e5", "b: 0.50, c")
+    assert found == {"time_local": "02/Mar/2026:10:00:00 +0000", "a": "2", "request_time": "0.10", "big": "1e5",
+                     "text": "b: 0.50, c", "host": ":8080", "neg": "-1.0", "in": '{"b":0.5,"c":"1"}', "list": '[1,"2"]',
+                     "brace": "{7", "flag": "true", "none": "", "source": "nginx-demo"}
+
+
+def test_lines_are_parsed_once_whatever_uses_them(spark):
+    df = spark.createDataFrame([("f", 1, "{%s}" % TIME)], SCHEMAS["access_lines"])
+    plan = access_to_logs(parse_access_lines(df))._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the line and once with its numbers in quotes.
+    assert plan.count("from_json") + plan.count("jsontostructs") == 2
 
 
 def test_time_bucket_replaces_a_column_of_that_name_and_null_groups_stay(spark):

@@ -8,6 +8,7 @@ time zone: an hour bucket is always the UTC hour.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -118,19 +119,55 @@ def is_http_error(status) -> Column:
     return s.startswith("4") | s.startswith("5")
 
 
-def strict_json(text, schema: T.DataType) -> Column:
-    """``text`` parsed as one complete JSON value, NULL if it is anything else.
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
-    ``from_json`` stops after the first value. As the only element of an array, the
-    value must be followed by the array's end, so trailing text makes it invalid.
+
+def strict_json(text, schema: T.MapType | T.StructType) -> Column:
+    """``text`` parsed as one complete JSON object, NULL if it is anything else.
+
+    ``from_json`` stops after the first value and says nothing about what follows. The
+    text is therefore read as the first element of an array whose second and last one
+    holds the text's own hash: only if that is found where it belongs was the text one object.
     """
-    values = F.from_json(F.concat(F.lit("["), _c(text), F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
-    return F.when(F.size(values) == 1, values[0])
+    digest = F.md5(_c(text))
+    marked = F.concat(F.lit("["), _c(text), F.lit(',{"text_end":"'), digest, F.lit('"}]'))
+    if isinstance(schema, T.StructType):
+        schema = T.StructType([*schema.fields, T.StructField("text_end", T.StringType())])
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return bind(F.from_json(marked, T.ArrayType(schema), options),
+                lambda v: F.when((F.size(v) == 2) & (F.get(v, 1)["text_end"] == digest), F.get(v, 0)))
 
 
 def quote_numbers(text) -> Column:
-    """Put the bare numbers of a JSON object in quotes, so that they keep their text (``0.10``, ``1e5``)."""
-    return F.regexp_replace(_c(text), r'("(?:[^"\\]|\\.)*+"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+    """Put the bare numbers of a JSON text in quotes, so that they keep their text (``0.10``, ``1e5``).
+
+    Each match starts where the last one ended and steps over whole strings, so digits in strings stay as they are.
+    """
+    string = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    return F.regexp_replace(_c(text), rf'\G([^"0-9-]*+(?:{string}[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)', '$1"$2"')
+
+
+def json_object_text(text) -> Column:
+    """The members of one complete JSON object as text, NULL if ``text`` is anything else.
+
+    Numbers keep their spelling, the last of a repeated key wins, and objects and lists stay JSON.
+    """
+    text_map = T.MapType(T.StringType(), T.StringType())
+
+    def member(quoted: Column, plain: Column) -> Column:
+        nested = quoted["value"].startswith("{") | quoted["value"].startswith("[")
+        return F.struct(quoted["key"].alias("key"), F.when(nested, plain["value"]).otherwise(quoted["value"]).alias("value"))
+
+    def joined(plain: Column) -> Column:
+        quoted = strict_json(quote_numbers(text), text_map)
+        members = F.zip_with(F.map_entries(quoted), F.map_entries(plain), member)
+        return F.when(plain.isNotNull(), bind(members, lambda m: F.when(
+            F.size(F.array_distinct(F.transform(m, lambda e: e["key"]))) == F.size(m), F.map_from_entries(m)).otherwise(
+            map_from_entries_last_wins(m))))
+
+    return bind(strict_json(text, text_map), joined)
 
 
 def map_from_entries_last_wins(entries) -> Column:

@@ -18,31 +18,27 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tracelake.functions.scalars import (access_body, map_from_entries_last_wins, parse_access_time, quote_numbers,
-                                          second_of, strict_json)
+from tracelake.functions.scalars import access_body, bind, json_object_text, parse_access_time, second_of
 
 BLANK = r"^\s*$"
 
 
 def parse_access_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``blank``, ``attrs`` (map of the JSON object), ``ts`` (instant) and ``reason`` (NULL when accepted)."""
-    line = F.col(line_col)
-    text_map = T.MapType(T.StringType(), T.StringType())
-    # The line itself must be valid; only then are its numbers quoted to keep their text.
-    found = F.when(strict_json(line, text_map).isNotNull(), strict_json(quote_numbers(line), text_map))
-    lines = lines.withColumn("attrs", found)
-    found = F.col("attrs")
-    keys = F.map_keys(found)
-    attrs = F.when(F.size(F.array_distinct(keys)) == F.size(keys), found).otherwise(
-        F.when(found.isNotNull(), map_from_entries_last_wins(F.map_entries(found))))
-    ts = parse_access_time(attrs["time_local"])
-    reason = (F.when(attrs.isNull(), F.lit("not a JSON object"))
-              .when(attrs["time_local"].isNull(), F.lit("missing time_local"))
-              .when(ts.isNull(), F.lit("unparseable time_local")))
-    return (lines.withColumn("blank", F.coalesce(line.rlike(BLANK), F.lit(True)))
-            .withColumn("attrs", attrs).withColumn("ts", ts).withColumn("reason", reason))
+    """Add ``blank``, ``attrs`` (map of the JSON object), ``ts`` (instant) and ``reason`` (NULL when accepted).
+
+    The four columns come out of a generator: Spark neither pushes filters below it nor
+    copies its expressions, so each line is parsed once whatever follows.
+    """
+    def judged(attrs: Column) -> Column:
+        return bind(parse_access_time(attrs["time_local"]), lambda ts: F.struct(
+            F.coalesce(F.col(line_col).rlike(BLANK), F.lit(True)).alias("blank"), attrs.alias("attrs"), ts.alias("ts"),
+            F.when(attrs.isNull(), F.lit("not a JSON object"))
+            .when(attrs["time_local"].isNull(), F.lit("missing time_local"))
+            .when(ts.isNull(), F.lit("unparseable time_local")).alias("reason")))
+
+    kept = lines.drop("blank", "attrs", "ts", "reason")
+    return kept.select("*", F.inline(F.array(bind(json_object_text(line_col), judged))))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

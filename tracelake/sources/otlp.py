@@ -15,11 +15,14 @@ serve batch and streaming ingestion.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracelake.functions.scalars import map_from_entries_last_wins, ns_to_timestamp, second_of, strict_json
+from tracelake.functions.scalars import bind, map_from_entries_last_wins, ns_to_timestamp, second_of, strict_json
 
 S = T.StringType()
 
@@ -108,30 +111,36 @@ def signal_of(member: Column) -> Column:
 
 
 def parse_payloads(payloads: DataFrame, signal: str, payload_col: str = "payload") -> DataFrame:
-    """Add ``env`` (the parsed envelope), ``blank`` and ``reason`` (NULL when the line is accepted)."""
+    """Add ``env`` (the parsed envelope), ``blank`` and ``reason`` (NULL when the line is accepted).
+
+    They come out of a generator, which keeps Spark from parsing a line again for each later use.
+    """
     key, schema = ENVELOPES[signal]
     p = F.col(payload_col)
-    env = strict_json(p, schema)
-    blank = F.coalesce(p.rlike(r"^\s*$"), F.lit(True))
-    reason = F.when(env.isNull() | env[key].isNull(), F.lit(f"not a JSON object with {key}"))
-    return payloads.withColumn("env", env).withColumn("blank", blank).withColumn("reason", reason)
+    outcome = bind(strict_json(p, schema), lambda env: F.struct(
+        env.alias("env"), F.coalesce(p.rlike(r"^\s*$"), F.lit(True)).alias("blank"),
+        F.when(env.isNull() | env[key].isNull(), F.lit(f"not a JSON object with {key}")).alias("reason")))
+    return payloads.drop("env", "blank", "reason").select("*", F.inline(F.array(outcome)))
 
 
 def parse_all_signals(payloads: DataFrame) -> DataFrame:
-    """Parse every line of the signal members with its own envelope in one projection.
+    """Parse every line of the signal members with its own envelope, once.
 
     Adds ``signal``, one ``env_<signal>`` column per signal (NULL for other
     members), ``blank`` and ``reason``; lines of other members are dropped.
     """
     df = payloads.withColumn("signal", signal_of(F.col("member"))).filter(F.col("signal").isin(*SIGNALS))
-    ok = F.lit(False)
-    for sig in SIGNALS:
-        key, schema = ENVELOPES[sig]
-        df = df.withColumn(f"env_{sig}", F.when(F.col("signal") == sig, strict_json("payload", schema)))
-        ok = ok | ((F.col("signal") == sig) & F.col(f"env_{sig}").isNotNull() & F.col(f"env_{sig}")[key].isNotNull())
-    blank = F.coalesce(F.col("payload").rlike(r"^\s*$"), F.lit(True))
-    reason = F.when(~ok, F.concat(F.lit("not a JSON object with the "), F.col("signal"), F.lit(" envelope")))
-    return df.withColumn("blank", blank).withColumn("reason", reason)
+    envelopes = F.struct(*[F.when(F.col("signal") == sig, strict_json("payload", ENVELOPES[sig][1])).alias(sig)
+                           for sig in SIGNALS])
+
+    def judged(env: Column) -> Column:
+        found = reduce(or_, [env[sig][ENVELOPES[sig][0]].isNotNull() for sig in SIGNALS])
+        reason = F.concat(F.lit("not a JSON object with the "), F.col("signal"), F.lit(" envelope"))
+        return F.struct(*[env[sig].alias(f"env_{sig}") for sig in SIGNALS],
+                        F.coalesce(F.col("payload").rlike(r"^\s*$"), F.lit(True)).alias("blank"),
+                        F.when(~found, reason).alias("reason"))
+
+    return df.select("*", F.inline(F.array(bind(envelopes, judged))))
 
 
 def signal_view(parsed: DataFrame, signal: str) -> DataFrame:
