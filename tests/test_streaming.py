@@ -48,7 +48,7 @@ def test_access_stream_survives_restarts(spark, tiny_dir):
         if run == 1:
             split_into_files(spark, halves[1], src_dir, 2)
         stream = spark.readStream.schema(SCHEMAS["access_lines"]).option("maxFilesPerTrigger", "1").parquet(src_dir)
-        run_all(SI.stream_access_log(stream, f"{out}/otel_logs", f"{out}/rejected", f"{out}/ck"))
+        run_all(SI.stream_access_log(stream, out, f"{out}/ck"))
     streamed = read_signal(spark, f"{out}/otel_logs", "otel_logs")
     batch = PI.load_access_log(lines, tempfile.mkdtemp(prefix="batch-out-", dir="/tmp"))
     cols = ["TimestampNs", "Body", "ServiceName"]

@@ -49,9 +49,9 @@ def test_streams_accept_the_same_lines(spark, tmp_path):
     rows = [("access.log", i, line) for i, line in enumerate(LINES)]
     spark.createDataFrame(rows, "file string, line_no long, line string").write.parquet(f"{tmp_path}/lines")
     lines = spark.readStream.schema(SCHEMAS["access_lines"]).parquet(f"{tmp_path}/lines")
-    run_all(stream_access_log(lines, f"{tmp_path}/logs", f"{tmp_path}/rejected", f"{tmp_path}/checkpoints"))
-    assert {r["Body"] for r in read_signal(spark, f"{tmp_path}/logs", "otel_logs").collect()} == {x for x in LINES if LINES[x]}
-    assert spark.read.parquet(f"{tmp_path}/rejected").count() == len([x for x in LINES if not LINES[x]])
+    run_all(stream_access_log(lines, f"{tmp_path}/out", f"{tmp_path}/checkpoints"))
+    assert {r["Body"] for r in read_signal(spark, f"{tmp_path}/out/otel_logs", "otel_logs").collect()} == {x for x in LINES if LINES[x]}
+    assert spark.read.parquet(f"{tmp_path}/out/rejected").count() == len([x for x in LINES if not LINES[x]])
 
 
 def test_payloads_with_text_behind_the_object_are_rejected(spark):

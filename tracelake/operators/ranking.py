@@ -13,6 +13,8 @@ broadcast. The result is a dense 0-based ``seq`` over the whole input.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,12 +23,6 @@ from tracelake.session import materialize
 _LOW_BITS = (1 << 33) - 1
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 1)
-
-
 def global_rank(df: DataFrame, order: list[Column | str], seq_col: str = "seq",
                 num_partitions: int | None = None) -> DataFrame:
     """Add a 0-based position ``seq_col`` in the total order ``order`` (ascending keys).
@@ -34,10 +30,10 @@ def global_rank(df: DataFrame, order: list[Column | str], seq_col: str = "seq",
     Rows equal in every order key get consecutive positions in an unspecified order.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    n = _partitions(df, num_partitions)
+    ranges = [num_partitions] if num_partitions else []  # else Spark joins small neighbouring ranges
     # Rows of equal keys differ in their arrival number, so a frequent key is split over several ranges.
     tagged = (df.withColumn("_arrival", F.monotonically_increasing_id())
-              .repartitionByRange(n, *cols, "_arrival")
+              .repartitionByRange(*ranges, *cols, "_arrival")
               .sortWithinPartitions(*cols, "_arrival").drop("_arrival")
               .withColumn("_rank_id", F.monotonically_increasing_id()))
     tagged = materialize(tagged)
@@ -51,3 +47,29 @@ def global_rank(df: DataFrame, order: list[Column | str], seq_col: str = "seq",
     return joined.withColumn(seq_col, F.col("_rank_offset") + local).drop("_rank_id", "_rank_part",
                                                                           "_rank_offset")
 
+
+def order_statistics(df: DataFrame, value: str, ranks: Callable[[int], list[int]]) -> list[int]:
+    """Exact values at some positions (from 0) of the sorted non-null values of a long column.
+
+    ``ranks`` gets the number of values and names the positions. The range of possible values
+    is cut into up to 4096 equal parts, whose rows are counted; the part that holds a position
+    is cut again, until it is one value wide. Nothing is sorted. No values give an empty list.
+    """
+    values = df.where(F.col(value).isNotNull()).select(F.col(value).alias("v"))
+    lowest, highest, n = values.agg(F.min("v"), F.max("v"), F.count("v")).first()
+    if not n:
+        return []
+    found = []
+    for rank in ranks(n):
+        low, width = lowest, highest - lowest + 1
+        while width > 1:
+            step = -(-width // 4096)
+            part = F.floor((F.col("v").cast("decimal(20,0)") - low) / step).cast("int")
+            counts = values.where(F.col("v").between(low, low + width - 1)).groupBy(part.alias("part")).count()
+            for r in counts.orderBy("part").collect():
+                if rank < r["count"]:
+                    low, width = low + r["part"] * step, step
+                    break
+                rank -= r["count"]
+        found.append(low)
+    return found

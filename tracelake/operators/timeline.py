@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.functions.scalars import ns_to_timestamp
-from tracelake.operators.ranking import global_rank
+from tracelake.operators.ranking import global_rank, order_statistics
 
 # A time field: key in double quotes, optional blanks, colon, optional blanks, quoted digits.
 TIME_FIELD = r'"(startTimeUnixNano|endTimeUnixNano|timeUnixNano|observedTimeUnixNano)"\s*:\s*"(\d+)"'
@@ -64,20 +64,16 @@ def assign_batches(df: DataFrame, order: list[str], size: int = 50, ts_col: str
     return ranked.withColumn("batch_ts_ns", first)
 
 
-def clamp_timestamps(df: DataFrame) -> DataFrame:
+def clamp_timestamps(df: DataFrame, times: DataFrame | None = None) -> DataFrame:
     """Add ``sort_ts_ns``: ts_ns clamped to [s[n div 20], s[19n div 20]] of all sorted times.
 
-    The two order statistics come from a distributed rank of the time column;
-    only two numbers reach the driver.
+    The two bounds are counted from ``times``, a cheaper table with the same ``ts_ns``, if given.
     """
-    ranked = global_rank(df.select("ts_ns"), ["ts_ns"], seq_col="_seq")
-    n = ranked.count()
-    if n == 0:
+    bounds = order_statistics(df if times is None else times, "ts_ns", lambda n: [n // 20, 19 * n // 20])
+    if not bounds:
         return df.withColumn("sort_ts_ns", F.col("ts_ns"))
-    lo_rank, hi_rank = n // 20, 19 * n // 20
-    bounds = {r["_seq"]: r["ts_ns"] for r in ranked.filter(F.col("_seq").isin(lo_rank, hi_rank)).collect()}
-    lo, hi = bounds[lo_rank], bounds[hi_rank]
-    return df.withColumn("sort_ts_ns", F.greatest(F.lit(lo), F.least(F.lit(hi), F.col("ts_ns"))))
+    lo, hi = (F.lit(b).cast("long") for b in bounds)
+    return df.withColumn("sort_ts_ns", F.greatest(lo, F.least(hi, F.col("ts_ns"))))
 
 
 def timeline_summary(clamped: DataFrame, cycle_s: float = 600) -> DataFrame:

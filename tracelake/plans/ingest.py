@@ -16,7 +16,8 @@ from tracelake.session import materialize, run_dir, spread
 from tracelake.sources import access_log as A
 from tracelake.sources import otlp as O
 from tracelake.sources.legacy import as_signal_rows, migrate_legacy
-from tracelake.sources.sinks import merge_spans, read_signal, with_field, write_signal
+from tracelake.sources.otlp_export import export_archive, write_archive_lines
+from tracelake.sources.sinks import merge_spans, read_signal, write_signal
 from tracelake.tables import METRIC_TABLES, SCHEMAS, read_table
 
 COUNTS_SCHEMA = T.StructType([T.StructField("signal", T.StringType()), T.StructField("payloads", T.LongType()),
@@ -46,10 +47,10 @@ def parsed_signal(payloads: DataFrame, signal: str) -> DataFrame:
     return O.parse_payloads(spread(lines, "archive", "member", "line_no"), signal)
 
 
-def write_metric_points(points: dict[str, DataFrame], out: str) -> None:
-    for kind, df in points.items():
-        table = METRIC_TABLES[kind]
-        write_signal(df.select(*[f.name for f in SCHEMAS[table].fields]), f"{out}/{table}", table)
+def write_metric_points(points: dict[str, DataFrame], out: str) -> int:
+    """Write the points of each metric type to its table; returns how many there were."""
+    return sum(write_signal(df.select(*SCHEMAS[METRIC_TABLES[kind]].names), f"{out}/{METRIC_TABLES[kind]}", METRIC_TABLES[kind])
+               for kind, df in points.items())
 
 
 def load_otlp_archive(payloads: DataFrame, out: str) -> DataFrame:
@@ -66,24 +67,14 @@ def load_otlp_archive(payloads: DataFrame, out: str) -> DataFrame:
     (parsed.filter(~F.col("blank") & F.col("reason").isNotNull())
      .select("archive", "member", "line_no", "reason", "payload")
      .write.mode("append").parquet(f"{out}/quarantine"))
-    write_signal(O.decode_traces(O.signal_view(parsed, "traces")), f"{out}/otel_traces", "otel_traces")
-    write_signal(O.decode_logs(O.signal_view(parsed, "logs")), f"{out}/otel_logs", "otel_logs")
-    metrics = materialize(O.metric_rows(O.signal_view(parsed, "metrics")))
-    fields = {"gauge": "gauge", "sum": "sum", "histogram": "histogram", "summary": "summary",
-              "exponential_histogram": "exponentialHistogram"}
-    points = metrics.agg(*[F.sum(F.when(F.col(f"m.{f}.dataPoints").isNull(), F.lit(0))
-                                 .otherwise(F.size(F.col(f"m.{f}.dataPoints")))).alias(kind)
-                           for kind, f in fields.items()]).first()
-    decoded = O.decode_metric_rows(metrics)
-    write_metric_points(decoded, out)
-    records = {"traces": O.decode_traces(O.signal_view(parsed, "traces")).count(),
-               "logs": O.decode_logs(O.signal_view(parsed, "logs")).count()}
-    records["metrics"] = sum(int(points[kind] or 0) for kind in fields)
+    records = {"traces": write_signal(O.decode_traces(O.signal_view(parsed, "traces")), f"{out}/otel_traces", "otel_traces"),
+               "logs": write_signal(O.decode_logs(O.signal_view(parsed, "logs")), f"{out}/otel_logs", "otel_logs"),
+               "metrics": write_metric_points(O.decode_metrics(O.signal_view(parsed, "metrics")), out)}
     stats = {r["signal"]: r for r in parsed.filter(~F.col("blank")).groupBy("signal").agg(
         F.count_if(F.col("reason").isNull()).alias("ok"), F.count_if(F.col("reason").isNotNull()).alias("bad"))
         .collect()}
     counts = [(sig, int(stats[sig]["ok"]) if sig in stats else 0, int(stats[sig]["bad"]) if sig in stats else 0,
-               int(records[sig])) for sig in O.SIGNALS]
+               records[sig]) for sig in O.SIGNALS]
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
 
 
@@ -105,9 +96,17 @@ def decode_otlp_traces(spark: SparkSession, root: str) -> DataFrame:
 def decode_otlp_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Gauge and sum points of the recorded metric payloads; every metric type is written to its table."""
     parsed = materialize(parsed_signal(read_table(spark, root, "otlp_payloads"), "metrics"))
-    points = O.decode_metrics(parsed)
-    write_metric_points(points, run_dir(spark, "otlp-metrics"))
-    return O.gauge_and_sum_points(points)
+    out = run_dir(spark, "otlp-metrics")
+    write_metric_points(O.decode_metrics(parsed), out)
+    return O.gauge_and_sum_points({kind: read_signal(spark, f"{out}/{METRIC_TABLES[kind]}", METRIC_TABLES[kind])
+                                   for kind in ("gauge", "sum")})
+
+
+def export_otlp_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """All stored spans and logs as archive lines, also written as text files of each member (to ``out``, if given)."""
+    lines = materialize(export_archive(read_table(spark, root, "otel_traces"), read_table(spark, root, "otel_logs")))
+    write_archive_lines(lines, out or run_dir(spark, "otlp-export"))
+    return lines
 
 
 def migrate_legacy_log_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -135,4 +134,4 @@ def upsert_spans(spark: SparkSession, root: str) -> DataFrame:
     merge_spans(spark, target, traces.filter(early))
     merge_spans(spark, target, traces.filter(~early | F.col("TimestampNs").isNull()))
     merge_spans(spark, target, traces)
-    return spark.read.schema(with_field(SCHEMAS["otel_traces"], "key_bucket", T.IntegerType())).parquet(target).drop("key_bucket")
+    return read_signal(spark, target, "otel_traces")

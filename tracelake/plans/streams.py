@@ -25,7 +25,7 @@ def stream_access_log(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the access lines as a stream into a date-partitioned log table; return the table."""
     out = run_dir(spark, "stream-access-log")
     lines = stream_table(spark, root, "access_lines")
-    run_all(SI.stream_access_log(lines, f"{out}/otel_logs", f"{out}/rejected", f"{out}/_checkpoints"))
+    run_all(SI.stream_access_log(lines, out, f"{out}/_checkpoints"))
     return read_signal(spark, f"{out}/otel_logs", "otel_logs")
 
 

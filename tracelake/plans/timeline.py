@@ -62,35 +62,44 @@ def merge_signals(spark: SparkSession, root: str) -> DataFrame:
     return merged_signals(spark, root)
 
 
+def merged_times(spark: SparkSession, root: str) -> DataFrame:
+    """Signal and time of everything that ``merged_signals`` returns, stored without the payloads."""
+    batches = access_batches(spark, root).groupBy("batch_no").agg(F.min("ts_ns").alias("ts_ns"))
+    return materialize(payload_min_timestamps(spark, root).select("signal", "ts_ns")
+                       .unionByName(batches.select(F.lit("nginx").alias("signal"), "ts_ns")))
+
+
 def clamp_timestamps(spark: SparkSession, root: str) -> DataFrame:
     """Merged payloads with times clamped to the 5th-95th percentile range."""
-    merged = materialize(merged_signals(spark, root))
-    return TL.clamp_timestamps(merged).select("signal", "ts_ns", "sort_ts_ns", "payload")
+    clamped = TL.clamp_timestamps(merged_signals(spark, root), merged_times(spark, root))
+    return clamped.select("signal", "ts_ns", "sort_ts_ns", "payload")
 
 
 def timeline_summary(spark: SparkSession, root: str, cycle_s: float = 600) -> DataFrame:
     """Start, end, span and cycle ratio of the clamped timeline, with batches per signal."""
-    return TL.timeline_summary(clamp_timestamps(spark, root), cycle_s)
+    return TL.timeline_summary(TL.clamp_timestamps(merged_times(spark, root)), cycle_s)
 
 
 def rebase_recording(spark: SparkSession, root: str, anchor_ns: int = DEFAULT_ANCHOR_NS,
-                     cycle_s: float = 600) -> DataFrame:
-    """Move the recording onto a timeline starting at ``anchor_ns`` and write it by endpoint."""
-    clamped = clamp_timestamps(spark, root)
-    summary = TL.timeline_summary(clamped, cycle_s).select("start_ns", "ratio").first()
+                     cycle_s: float = 600, out: str | None = None) -> DataFrame:
+    """Move the recording onto a timeline starting at ``anchor_ns`` and write it by endpoint.
+
+    ``out`` is the folder to write to, a new one unless given; only there are payloads stored.
+    """
+    times = merged_times(spark, root)
+    clamped = TL.clamp_timestamps(merged_signals(spark, root), times)
+    summary = TL.timeline_summary(TL.clamp_timestamps(times), cycle_s).select("start_ns", "ratio").first()
     if summary is None:
         rebased = clamped.withColumn("new_ts_ns", F.col("sort_ts_ns")).withColumn("offset_ns", F.lit(0).cast("long"))
     else:
         rebased = TL.rebase_timeline(clamped, summary["start_ns"], summary["ratio"], anchor_ns)
-    rebased = materialize(rebased.select("signal", "ts_ns", "sort_ts_ns", "new_ts_ns", "offset_ns", "payload"))
-    write_payloads(rebased, run_dir(spark, "rebased-payloads"))
-    return rebased
+    write_payloads(rebased, out or run_dir(spark, "rebased-payloads"))
+    return rebased.select("signal", "ts_ns", "sort_ts_ns", "new_ts_ns", "offset_ns", "payload")
 
 
-def write_payloads_by_endpoint(spark: SparkSession, root: str) -> DataFrame:
-    """Route the merged payloads to per-endpoint text folders and return the routed rows."""
-    merged = materialize(merged_signals(spark, root))
-    return write_payloads(merged, run_dir(spark, "payloads"))
+def write_payloads_by_endpoint(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Route the merged payloads to per-endpoint text folders (in ``out``, if given) and return the routed rows."""
+    return write_payloads(merged_signals(spark, root), out or run_dir(spark, "payloads"))
 
 
 def shift_table_timestamps(spark: SparkSession, root: str, offset_ns: int = ONE_WEEK_NS) -> DataFrame:

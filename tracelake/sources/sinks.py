@@ -7,18 +7,15 @@ folders and row-group statistics skip services and time ranges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tracelake.functions.filters import time_range
 from tracelake.functions.scalars import utc_date
 from tracelake.session import materialize
 from tracelake.tables import SCHEMAS, TIME_COLUMN
 
-# Hash buckets of the merged span table; a merge reads only the buckets its batch touches.
-SPAN_KEY_BUCKETS = 64
-
-
 def with_field(schema: T.StructType, name: str, dtype) -> T.StructType:
     """A copy of ``schema`` with one more field (declared schemas are shared and never changed)."""
     return T.StructType(list(schema.fields) + [T.StructField(name, dtype)])
@@ -28,29 +25,39 @@ def with_date(df: DataFrame, time_col: str) -> DataFrame:
     return df.withColumn("date", utc_date(time_col))
 
 
-def write_signal(df: DataFrame, path: str, table: str, mode: str = "append", cluster: bool = True) -> None:
+def write_signal(df: DataFrame, path: str, table: str, mode: str = "append", cluster: bool = True) -> int:
     """Append rows to a signal table at ``path``, partitioned by date, sorted by service and time.
 
+    Returns the number of rows, counted while they are written.
+
     With ``cluster`` the rows are first range-partitioned on (date, service,
     time): each task then holds a contiguous slice of one or a few dates, so
     a write produces few, large, sorted files per date instead of one small
     file per task and date, and row-group statistics can skip services and
-    time ranges.
+    time ranges. Spark joins small neighbouring ranges, so the number of files
+    follows the amount of data.
     """
     time_col = TIME_COLUMN.get(table, "Timestamp")
     out = with_date(df, time_col)
     sort = ["date", "ServiceName", time_col] if "ServiceName" in df.columns else ["date", time_col]
     if cluster:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        out = out.repartitionByRange(n, *sort)
-    out.sortWithinPartitions(*sort).write.mode(mode).partitionBy("date").parquet(path)
+        out = out.repartitionByRange(*sort)
+    written = Observation()
+    (out.sortWithinPartitions(*sort).observe(written, F.count(F.lit(1)).alias("rows"))
+     .write.mode(mode).partitionBy("date").parquet(path))
+    return written.get["rows"]
 
 
-def read_signal(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a date-partitioned signal table written by ``write_signal`` (without the ``date`` column)."""
-    schema = with_field(SCHEMAS[table], "date", T.DateType()) if table in SCHEMAS else None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path).drop("date")
+def read_signal(spark: SparkSession, path: str, table: str, start=None, end=None) -> DataFrame:
+    """Read a signal table written by ``write_signal``, from ``start`` to before ``end`` if given.
+
+    The range is applied before the ``date`` column is dropped, so only the folders of its days are read.
+    """
+    reader = spark.read.schema(with_field(SCHEMAS[table], "date", T.DateType())) if table in SCHEMAS else spark.read
+    df = reader.parquet(path)
+    if start is not None or end is not None:
+        df = time_range(df, start, end, TIME_COLUMN.get(table, "Timestamp"))
+    return df.select(*SCHEMAS[table].names) if table in SCHEMAS else df.drop("date")
 
 
 def write_payloads(batches: DataFrame, path: str) -> DataFrame:
@@ -68,27 +75,31 @@ def write_payloads(batches: DataFrame, path: str) -> DataFrame:
 def merge_spans(spark: SparkSession, target: str, batch: DataFrame) -> int:
     """Insert spans whose (TraceId, SpanId) is not in ``target`` yet; present keys are left as they are.
 
-    The target is partitioned by a hash bucket of the key. New keys are found
-    with an anti join on (bucket, TraceId, SpanId); the batch is checkpointed
-    before it is appended so the read of the target and the write never overlap.
-    New rows are range-partitioned by (bucket, key), so each task appends to a
-    contiguous run of buckets rather than one small file to every bucket.
-    Returns the number of inserted rows. Re-merging any batch inserts nothing.
+    The target is partitioned by the UTC date of the span. A span that is sent again has
+    the time it had before, so only the dates of the batch are searched for its keys. The
+    new spans are checkpointed before they are appended: the read of the target and the
+    write never overlap. Returns the number of inserted rows; merging a batch again inserts none.
     """
-    keyed = (batch.dropDuplicates(["TraceId", "SpanId"])
-             .withColumn("key_bucket", F.pmod(F.xxhash64("TraceId", "SpanId"), F.lit(SPAN_KEY_BUCKETS))))
+    spans = with_date(batch, "Timestamp").dropDuplicates(["TraceId", "SpanId"])
     if _exists(spark, target):
-        existing = spark.read.parquet(target).select("key_bucket", "TraceId", "SpanId")
-        keyed = keyed.join(existing, ["key_bucket", "TraceId", "SpanId"], "left_anti")
-    fresh = materialize(keyed)
+        days = [r["date"] for r in with_date(batch, "Timestamp").select("date").distinct().collect()]
+        stored = spark.read.schema(with_field(SCHEMAS["otel_traces"], "date", T.DateType())).parquet(target)
+        present = stored.where(in_days("date", days)).select("TraceId", "SpanId")
+        spans = spans.join(present, ["TraceId", "SpanId"], "left_anti")
+    fresh = materialize(spans)
     n = fresh.count()
     if n:
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        (fresh.repartitionByRange(parts, "key_bucket", "TraceId", "SpanId")
-         .write.mode("append").partitionBy("key_bucket").parquet(target))
+        (fresh.repartitionByRange("date", "TraceId", "SpanId").sortWithinPartitions("date", "TraceId", "SpanId")
+         .write.mode("append").partitionBy("date").parquet(target))
     return n
 
 
+def in_days(date_col: str, days: list) -> Column:
+    """True for the given dates, a null one included."""
+    known = F.col(date_col).isin([d for d in days if d is not None])
+    return known | F.col(date_col).isNull() if None in days else known
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

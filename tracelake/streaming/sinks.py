@@ -7,12 +7,15 @@
 * ``start_versioned_sink`` stores the changed rows of an aggregating stream
   (update mode) in one folder per micro-batch id, overwriting that folder if a
   batch is re-run; ``read_latest`` keeps the newest version of each key.
+* ``start_table_sinks`` feeds several tables from one parse of the stream.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,6 +62,29 @@ def start_versioned_sink(df: DataFrame, path: str, checkpoint: str, available_no
     return _trigger(writer, available_now, interval).start()
 
 
+def start_table_sinks(stream: DataFrame, parse: Callable[[DataFrame], DataFrame],
+                      tables: Callable[[DataFrame], dict[str, DataFrame]], root: str, checkpoint: str,
+                      available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+    """Write several tables under ``root`` from one parse of each micro-batch.
+
+    ``tables`` turns a parsed micro-batch into rows per table name. Rows go to folders of their
+    ``date``, if they have one, and of the batch number. A batch that is run again after a
+    stop replaces its own folders, so tables that were written before the stop get no repeats.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse(batch).persist(StorageLevel.DISK_ONLY)
+        try:
+            for name, rows in tables(parsed).items():
+                folders = [c for c in ("date",) if c in rows.columns] + ["batch"]
+                (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(f"{root}/{name}"))
+        finally:
+            parsed.unpersist()
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
 def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """Newest version (highest batch id) of every key written by ``start_versioned_sink``."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
