@@ -163,9 +163,7 @@ def json_object_text(text) -> Column:
     def joined(plain: Column) -> Column:
         quoted = strict_json(quote_numbers(text), text_map)
         members = F.zip_with(F.map_entries(quoted), F.map_entries(plain), member)
-        return F.when(plain.isNotNull(), bind(members, lambda m: F.when(
-            F.size(F.array_distinct(F.transform(m, lambda e: e["key"]))) == F.size(m), F.map_from_entries(m)).otherwise(
-            map_from_entries_last_wins(m))))
+        return F.when(plain.isNotNull(), map_from_entries_last_wins(members))
 
     return bind(strict_json(text, text_map), joined)
 
@@ -173,13 +171,17 @@ def json_object_text(text) -> Column:
 def map_from_entries_last_wins(entries) -> Column:
     """Build a string map from key/value structs where the last of a repeated key wins.
 
-    Folded with ``aggregate``: each entry first removes an earlier copy of its
-    key, so no duplicate-key error can occur. The lambdas only touch their own
-    accumulator and element, so the input array is evaluated once. A missing
-    list gives an empty map; entries with a NULL key are dropped.
+    Only lists with a repeated or missing key take the slow way: a fold in which each
+    entry removes an earlier copy of its key. A missing list gives an empty map; entries
+    with a NULL key are dropped.
     """
     empty = F.create_map().cast("map<string,string>")
-    e = F.coalesce(_c(entries), F.array().cast("array<struct<key:string,value:string>>"))
-    return F.aggregate(e, empty, lambda acc, x: F.when(
-        x["key"].isNull(), acc).otherwise(F.map_concat(F.map_filter(acc, lambda k, v: k != x["key"]),
-                                                        F.create_map(x["key"], x["value"]))))
+    given = F.coalesce(_c(entries), F.array().cast("array<struct<key:string,value:string>>"))
+
+    def built(e: Column) -> Column:
+        keys = F.array_compact(F.array_distinct(F.transform(e, lambda x: x["key"])))
+        folded = F.aggregate(e, empty, lambda acc, x: F.when(x["key"].isNull(), acc).otherwise(
+            F.map_concat(F.map_filter(acc, lambda k, v: k != x["key"]), F.create_map(x["key"], x["value"]))))
+        return F.when(F.size(keys) == F.size(e), F.map_from_entries(e)).otherwise(folded)
+
+    return bind(given, built)

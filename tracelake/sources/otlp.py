@@ -148,16 +148,22 @@ def signal_view(parsed: DataFrame, signal: str) -> DataFrame:
     return parsed.filter(F.col("signal") == signal).withColumn("env", F.col(f"env_{signal}"))
 
 
+def _resources(accepted: DataFrame, field: str) -> DataFrame:
+    """One row per resource with its attributes as a map, built before its records are unpacked."""
+    resources = accepted.select(F.explode(field).alias("r"))
+    return resources.select("r", attributes_map(F.col("r.resource.attributes")).alias("res_attrs"))
+
+
 def decode_logs(parsed: DataFrame) -> DataFrame:
     """Log-table rows, one per ``logRecords`` element of accepted lines."""
     ok = parsed.filter(~F.col("blank") & F.col("reason").isNull())
-    r = ok.select(F.explode("env.resourceLogs").alias("r"))
-    s = r.select(F.col("r.resource").alias("res"), F.explode("r.scopeLogs").alias("s"))
-    x = s.select("res", F.col("s.scope").alias("scope"), F.explode("s.logRecords").alias("x"))
+    r = _resources(ok, "env.resourceLogs")
+    s = r.select("res_attrs", F.explode("r.scopeLogs").alias("s"))
+    x = s.select("res_attrs", F.col("s.scope").alias("scope"), F.explode("s.logRecords").alias("x"))
+    res_attrs = F.col("res_attrs")
     t = _ns(x["x.timeUnixNano"])
     o = _ns(x["x.observedTimeUnixNano"])
     ns = F.when(t.isNull() | (t == 0), o).otherwise(t)
-    res_attrs = attributes_map(F.col("res.attributes"))
     out = x.select(
         ns.alias("TimestampNs"),
         F.coalesce(F.col("x.traceId"), F.lit("")).alias("TraceId"),
@@ -179,12 +185,12 @@ def decode_logs(parsed: DataFrame) -> DataFrame:
 def decode_traces(parsed: DataFrame) -> DataFrame:
     """Span-table rows with their events, one per ``spans`` element of accepted lines."""
     ok = parsed.filter(~F.col("blank") & F.col("reason").isNull())
-    r = ok.select(F.explode("env.resourceSpans").alias("r"))
-    s = r.select(F.col("r.resource").alias("res"), F.explode("r.scopeSpans").alias("s"))
-    x = s.select("res", F.col("s.scope").alias("scope"), F.explode("s.spans").alias("x"))
+    r = _resources(ok, "env.resourceSpans")
+    s = r.select("res_attrs", F.explode("r.scopeSpans").alias("s"))
+    x = s.select("res_attrs", F.col("s.scope").alias("scope"), F.explode("s.spans").alias("x"))
+    res_attrs = F.col("res_attrs")
     start = _ns(F.col("x.startTimeUnixNano"))
     end = _ns(F.col("x.endTimeUnixNano"))
-    res_attrs = attributes_map(F.col("res.attributes"))
     events = F.transform(F.coalesce(F.col("x.events"), F.array().cast(T.ArrayType(EVENT))), lambda e: F.struct(
         ns_to_timestamp(_ns(e["timeUnixNano"])).alias("Timestamp"), F.coalesce(e["name"], F.lit("")).alias("Name"),
         attributes_map(e["attributes"]).alias("Attributes")))
@@ -209,10 +215,9 @@ def decode_traces(parsed: DataFrame) -> DataFrame:
 def metric_rows(parsed: DataFrame) -> DataFrame:
     """One row per metric of accepted lines: the metric struct with its resource attributes and service."""
     ok = parsed.filter(~F.col("blank") & F.col("reason").isNull())
-    r = ok.select(F.explode("env.resourceMetrics").alias("r"))
-    s = r.select(F.col("r.resource").alias("res"), F.explode("r.scopeMetrics").alias("s"))
-    m = s.select("res", F.explode("s.metrics").alias("m"))
-    res_attrs = attributes_map(F.col("res.attributes"))
+    s = _resources(ok, "env.resourceMetrics").select("res_attrs", F.explode("r.scopeMetrics").alias("s"))
+    m = s.select("res_attrs", F.explode("s.metrics").alias("m"))
+    res_attrs = F.col("res_attrs")
     return m.select("m", res_attrs.alias("ResourceAttributes"),
                     F.coalesce(res_attrs["service.name"], F.lit("")).alias("ServiceName"))
 
