@@ -19,7 +19,7 @@ from tracelake.llm.long_repeats import remove_long_repeats
 from tracelake.llm.near_duplicates import BLOCK_DOCUMENTS, dealt, near_duplicates
 from tracelake.llm.packing import Schedule, pack
 from tracelake.llm.page_text import left_over, page_lines, page_text, unshared
-from tracelake.llm.stages import drop_contaminated
+from tracelake.llm.stages import drop_boilerplate, drop_contaminated, keep_known_languages, keep_one_of_each_group
 from tracelake.llm.tables import with_next
 from tracelake.llm.tokens import count_in_chunks, count_tokens
 from tracelake.llm.warc import read_archives, records, write_archives
@@ -130,6 +130,31 @@ def test_boilerplate_goes_however_large_its_share_but_copies_count_once(spark):
     assert all(found[10 + i]["text"] == article for i in range(7))
 
 
+@pytest.mark.parametrize("names, places", [(400, 400), (20, 20), (20, 400)])
+def test_rare_and_frequent_fields_are_recognised(spark, names, places):
+    rng = random.Random(6)
+    own = [" ".join(words(rng, 15)) for _ in range(400)]
+    line = "This story was written by Name{} from Place{} for our readers"
+    letters = str.maketrans("0123456789", "abcdefghij")  # words with digits are fields anyway
+    rows = [(i, text + "\n" + line.format(i % names, i // 20 % places if names == places == 20 else i % places).translate(letters))
+            for i, text in enumerate(own)]
+    found = by_id(drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i]["text"] for i in range(400)] == own
+
+
+def test_steps_keep_columns_of_any_name_and_one_row_of_each_document(spark, documents, texts):
+    kept = keep_one_of_each_group(spark, documents, "").where("doc_id IS NOT NULL")
+    ids = [r["doc_id"] for r in kept.collect()]
+    assert len(ids) == len(set(ids)) and kept.columns == documents.columns and set(ids) & set(range(6)) == {0, 3, 4, 5}
+    before = by_id(documents)
+    for step in (drop_boilerplate, keep_known_languages):
+        found = step(spark, documents, "")
+        assert found.columns == documents.columns
+        for i, r in by_id(found).items():
+            assert (r["found"], r["n_lines"], r["language"], r["place"]) == tuple(before[i][c] for c in (
+                "found", "n_lines", "language", "place")) and r["n_chars"] in (before[i]["n_chars"], r["text"] and len(r["text"]), None)
+
+
 def test_short_boilerplate_goes_and_blank_lines_stay(spark):
     rng = random.Random(9)
     own = ["\n \n".join(" ".join(words(rng, 15)) for _ in range(2)) for _ in range(12)]
@@ -250,8 +275,9 @@ def test_pages_are_compared_with_other_content(spark):
             (3, "http://h/b", page.format("second")), (4, "http://i/a", page.format("copied")), (5, "http://i/b", page.format("copied")),
             (6, "http://j/a", article.format("a long first text")), (7, "http://j/b", article.format("a long second text"))]
     found = {r["page_id"]: r["text"] for r in page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    # What two marked articles share, such as a quotation, is text of both.
     assert found == {1: "first", 2: "first", 3: "second", 4: "Home\ncopied\nAll rights", 5: "Home\ncopied\nAll rights",
-                     6: "a long first text", 7: "a long second text"}
+                     6: "a long first text\nRead more", 7: "a long second text\nRead more"}
 
 
 def test_shared_lines_are_a_longest_common_subsequence():

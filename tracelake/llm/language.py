@@ -102,7 +102,7 @@ def fuse(scored: DataFrame, languages: list[str], declared: Column, suffix: Colu
     which is no evidence. ``scored`` is read twice and should be a stored table.
     """
     names = [*languages, UNKNOWN]
-    named = scored.withColumns({"_declared": F.lower(F.substring(declared.cast("string"), 1, 2)),
+    named = scored.withColumns({"_declared": F.lower(F.regexp_extract(declared.cast("string"), "^[A-Za-z]+", 0)),
                                 "_suffix": F.coalesce(suffix.cast("string"), F.lit("")),
                                 "_host": F.coalesce(host.cast("string"), F.lit(""))})
     best = F.array_position(F.col(likelihoods), F.array_max(likelihoods)).cast("int")
@@ -127,7 +127,7 @@ def fuse(scored: DataFrame, languages: list[str], declared: Column, suffix: Colu
     # Stored, so that the join below reads both sides fresh and Spark can split a host with very many documents.
     of_host = stored(smoothed(["_suffix", "_host"], of_suffix, "prior"), "host_priors")
 
-    # How often texts of a language declare each language; the number of rows is that of two-letter codes at most.
+    # How often texts of a language declare each language; one row per declared code.
     totals = votes.where("_declared <> ''").groupBy("vote").agg(F.sum("count").alias("all"))
     said = (votes.where("_declared <> ''").groupBy("_declared", "vote").agg(F.sum("count").alias("n")).join(totals, "vote")
             .groupBy("_declared").agg(F.map_from_entries(F.collect_list(F.struct(

@@ -2,9 +2,10 @@
 
 As in log parsing, a line's path in a tree of fixed depth is its number of words and
 its leading words, where words with digits count as variable. Within a leaf of the
-tree, a word that many documents have at the same place is constant; the others are
-fields, so lines that differ in names or numbers share a template. A short line has
-no fields and is its own template. Lines whose template recurs across documents are dropped. Copies of a document count once, so
+tree, a word that few documents have at its place is a field. So is a frequent word whose
+place holds many different words in lines that are otherwise the same. Lines that differ in
+names or numbers thus share a template. A short line has no fields and is its own template.
+Lines whose template recurs across documents are dropped. Copies of a document count once, so
 that a text isn't taken for boilerplate because it was published several times.
 """
 
@@ -20,6 +21,7 @@ LEADING = 3  # words that lead through the tree
 SHORT = 4  # words up to which all of a line's words are constant
 LEAST_DOCUMENTS = 5
 LEAST_DOCUMENTS_SHORT = 10  # short lines also recur by chance
+FIELD_VALUES = 10  # different words at a place of otherwise equal templates that make it a field
 LEAST_CONSTANT = 0.7  # share of a template's words that are no fields
 FIELD = "<*>"
 
@@ -28,7 +30,7 @@ def _masked(words: Column) -> Column:
     return F.transform(words, lambda w: F.when(w.rlike("[0-9]"), F.lit(FIELD)).otherwise(w))
 
 
-def _lines(documents: DataFrame) -> DataFrame:
+def _lines(documents: DataFrame, least: int, least_short: int) -> DataFrame:
     """doc_id, line (its number), words and leaf of every line with words, and how many documents make it recur."""
     # Words are split before lines become rows, as a filter behind the split would have Spark split twice.
     words = F.transform(F.split(F.col("text").cast("string"), "\n"), lambda line: F.split(F.trim(line), r"\s+"))
@@ -37,14 +39,36 @@ def _lines(documents: DataFrame) -> DataFrame:
     short = F.size("words") <= SHORT
     path = F.when(short, F.col("words")).otherwise(_masked(F.slice("words", 1, LEADING)))
     return lines.withColumns({"leaf": F.xxhash64(F.size("words"), path),
-                              "least": F.when(short, LEAST_DOCUMENTS_SHORT).otherwise(LEAST_DOCUMENTS)})
+                              "least": F.when(short, least_short).otherwise(least)})
 
 
-def recurring_lines(documents: DataFrame) -> DataFrame:
+def without_frequent_fields(templates: DataFrame) -> DataFrame:
+    """Take frequent fields out of templates (text, leaf, n_words, constants); returns text and template.
+
+    A place is a field if at least ``FIELD_VALUES`` different words fill it in templates that
+    agree in all their other constants. A template that would be left with too few constants stays as it is.
+    """
+    numbered = stored(templates.withColumn("template", F.xxhash64("leaf", "constants")), "constants")
+    others = F.transform("constants", lambda c: F.struct(
+        c["place"].alias("place"), c["word"].alias("word"),
+        F.filter("constants", lambda other: other["place"] != c["place"]).alias("rest")))
+    places = (numbered.dropDuplicates(["template"]).select("template", "leaf", F.inline(others))
+              .select("template", "place", "word", F.xxhash64("leaf", "place", "rest").alias("rest")))
+    varied = stored(places.groupBy("rest").agg(F.count_distinct("word").alias("values"))
+                    .where(F.col("values") >= FIELD_VALUES).select("rest"), "varied")
+    fields = places.join(varied, "rest").groupBy("template").agg(F.collect_set("place").alias("fields"))
+    left = F.filter("constants", lambda c: ~F.array_contains("fields", c["place"]))
+    general = numbered.join(stored(fields, "fields"), "template", "left").withColumn("left", left)
+    enough = F.col("fields").isNotNull() & (F.size("left") >= LEAST_CONSTANT * F.col("n_words"))
+    return general.select("text", F.when(enough, F.xxhash64("leaf", "left")).otherwise(F.col("template")).alias("template"))
+
+
+def recurring_lines(documents: DataFrame, least: int = LEAST_DOCUMENTS, least_short: int = LEAST_DOCUMENTS_SHORT) -> DataFrame:
     """Return (doc_id, line) for the lines whose template recurs in documents that are no copies of each other."""
-    common = (_lines(documents).select("leaf", "least", "doc_id").distinct().groupBy("leaf", "least").count()
+    lines = _lines(documents, least, least_short)
+    common = (lines.select("leaf", "least", "doc_id").distinct().groupBy("leaf", "least").count()
               .where("count >= least").select("leaf"))
-    inside = stored(_lines(documents).join(stored(common, "leaves"), "leaf")
+    inside = stored(lines.join(stored(common, "leaves"), "leaf")
                     .withColumn("words", F.when(F.size("words") <= SHORT, F.col("words")).otherwise(_masked("words")))
                     .withColumn("text", F.xxhash64("leaf", "words")), "lines")
 
@@ -52,18 +76,17 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
              .join(inside.select("text", "leaf", "words").dropDuplicates(["text"]), "text"))
     words = stored(texts.select("text", "leaf", "count", F.posexplode("words").alias("place", "word")), "words")
     constant = (words.groupBy("leaf", "place", "word").agg(F.sum("count").alias("documents"))
-                .where((F.col("documents") >= LEAST_DOCUMENTS) & (F.col("word") != FIELD)).drop("documents"))
+                .where((F.col("documents") >= least) & (F.col("word") != FIELD)).drop("documents"))
     parts = words.join(constant.withColumn("constant", F.lit(1)), ["leaf", "place", "word"], "left")
     templates = (parts.groupBy("text", "leaf").agg(
-        F.avg(F.coalesce("constant", F.lit(0))).alias("share"),
+        F.avg(F.coalesce("constant", F.lit(0))).alias("share"), F.count("*").alias("n_words"),
         F.sort_array(F.collect_list(F.when(F.col("constant") == 1, F.struct("place", "word")))).alias("constants"))
-        .where(F.col("share") >= LEAST_CONSTANT).select("text", F.xxhash64("leaf", "constants").alias("template")))
+        .where(F.col("share") >= LEAST_CONSTANT).drop("share"))
+    templates = without_frequent_fields(templates)
     found = stored(inside.select("doc_id", "line", "least", "text").join(templates, "text").drop("text"), "templates")
     found = stored(_recurring(found), "recurring_lines")
 
-    carriers = found.select("doc_id").distinct()
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(carriers, "doc_id", "left_semi")
-    copies = near_duplicates(texts).where("NOT kept").select("doc_id", F.col("component_id").alias("original")).distinct()
+    copies = near_duplicates(documents).where("NOT kept").select("doc_id", F.col("component_id").alias("original")).distinct()
     found = found.join(stored(copies, "copies"), "doc_id", "left")
     return _recurring(found.withColumn("original", F.coalesce("original", "doc_id")), "original").select("doc_id", "line")
 
@@ -75,22 +98,23 @@ def _recurring(lines: DataFrame, document: str = "doc_id") -> DataFrame:
     return lines.join(stored(often, "recurring"), "template")  # stored, so that Spark can split a very common template
 
 
-def drop_recurring_lines(documents: DataFrame) -> DataFrame:
+def drop_recurring_lines(documents: DataFrame, least: int = LEAST_DOCUMENTS,
+                         least_short: int = LEAST_DOCUMENTS_SHORT) -> DataFrame:
     """Drop boilerplate lines from ``text`` and add n_lines and n_dropped.
 
     A line is judged by the documents that have it, near-duplicates counted as one, and
     then goes from all of them, however much of a document that is. What only copies of
     one document share stays, for the removal of duplicate documents to judge.
 
-    A line of up to four words recurs if ten documents have it, a longer one if five do. Blank
+    A line of up to four words recurs if ``least_short`` documents have it, a longer one if ``least`` do. Blank
     lines are kept. Null and empty texts stay as they are, with no lines dropped. Repeated rows
     count as one document; rows without a doc_id are not changed.
     Existing columns n_lines and n_dropped are replaced.
     """
-    drops = stored(recurring_lines(documents.where("doc_id IS NOT NULL")).distinct().groupBy("doc_id")
+    drops = stored(recurring_lines(documents.where("doc_id IS NOT NULL"), least, least_short).distinct().groupBy("doc_id")
                    .agg(F.collect_list("line").alias("lines")), "drops")
     rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
-    found = rows.join(drops, "doc_id", "left")
+    found = rows.join(drops.hint("merge"), "doc_id", "left")  # drops grow with the documents: never broadcast them
     text = F.col("row.text").cast("string")
     drop = F.coalesce("lines", F.array().cast("array<int>"))
     lines = F.split(text, "\n")

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelake.llm.tables import stored
+from tracelake.llm.tables import arrow_rows, stored
 from tracelake.llm.tokens import _encoder, id_encoder, vocabulary
 
 SEQUENCE = 4096
@@ -159,7 +159,10 @@ def pack(documents: DataFrame, tokenizer_path: str, end_id: int, targets: dict[s
     queues = {s: i for i, s in enumerate(sorted(r["source"] for r in own.select("source").collect()))}
 
     shared = vocabulary(spark, tokenizer_path)
-    encoded = stored(texts.mapInArrow(_encode(shared, queues, end_id), ENCODED), "encoded")
+    with arrow_rows(spark, 500):
+        # Small row groups, as a task holds the one it writes in memory.
+        encoded = stored(texts.mapInArrow(_encode(shared, queues, end_id), ENCODED), "encoded",
+                         **{"parquet.block.size": str(16 * 2**20)})
     parts = encoded.groupBy("queue", "part").agg(F.sum("n_tokens").alias("n"))
     before = F.sum("n").over(Window.partitionBy("queue").orderBy("part")) - F.col("n")
     parts = stored(parts.withColumn("before", before), "parts")

@@ -2,23 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelake.session import run_dir
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared checkpoint location and read it back.
 
     This cuts the lineage, so a lost executor costs no recomputation, and gives
-    Catalyst the exact size of the table when it picks a join.
+    Catalyst the exact size of the table when it picks a join. ``options`` go to the writer.
     """
     path = run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def arrow_rows(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs started inside send at most ``rows`` rows at once to Python, to bound the memory of wide rows."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def with_next(df: DataFrame, order: list[str]) -> DataFrame:
     """Add ``next``: a struct of ``order`` of the following row, null for the last one.
 
