@@ -49,11 +49,12 @@ def without_frequent_fields(templates: DataFrame) -> DataFrame:
     agree in all their other constants. A template that would be left with too few constants stays as it is.
     """
     numbered = stored(templates.withColumn("template", F.xxhash64("leaf", "constants")), "constants")
-    others = F.transform("constants", lambda c: F.struct(
-        c["place"].alias("place"), c["word"].alias("word"),
-        F.filter("constants", lambda other: other["place"] != c["place"]).alias("rest")))
-    places = (numbered.dropDuplicates(["template"]).select("template", "leaf", F.inline(others))
-              .select("template", "place", "word", F.xxhash64("leaf", "place", "rest").alias("rest")))
+    # Taking a constant's hash out of the sum of all (by XOR) leaves that of the others, in linear time for long lines.
+    whole = F.aggregate("constants", F.lit(0).cast("long"), lambda sum_, c: sum_.bitwiseXOR(F.xxhash64(c)))
+    places = (numbered.dropDuplicates(["template"]).withColumn("whole", whole)
+              .select("template", "leaf", "whole", F.explode("constants").alias("c"))
+              .select("template", "c.place", "c.word",
+                      F.xxhash64("leaf", "c.place", F.col("whole").bitwiseXOR(F.xxhash64("c"))).alias("rest")))
     varied = stored(places.groupBy("rest").agg(F.count_distinct("word").alias("values"))
                     .where(F.col("values") >= FIELD_VALUES).select("rest"), "varied")
     fields = places.join(varied, "rest").groupBy("template").agg(F.collect_set("place").alias("fields"))
