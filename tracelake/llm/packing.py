@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.llm.tables import arrow_rows, stored
-from tracelake.llm.tokens import _encoder, id_encoder, vocabulary
+from tracelake.llm.tokens import _encoder, forget_encoders, id_encoder, vocabulary
 
 SEQUENCE = 4096
 MOST_QUEUES = 4096  # sources of a smaller share of the text than one in so many use one queue together
@@ -98,6 +98,7 @@ def _encode(shared, queues: dict[str, int], end_id: int):
 
 def _cut(totals: list[int], weights: list[float]):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         schedule = Schedule(totals, weights)
         for batch in batches:
             for at in range(0, len(batch), 250):

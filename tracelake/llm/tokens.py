@@ -109,6 +109,11 @@ def _encoder(shared, make: Callable):
     return _encoders[key]
 
 
+def forget_encoders() -> None:
+    """Free the memory of this worker's encoders, for stages that only move ids."""
+    _encoders.clear()
+
+
 def id_type(tokenizer: Tokenizer) -> str:
     """Type code of the smallest unsigned numbers that hold every id."""
     return "H" if tokenizer.get_vocab_size() <= 2**16 else "I"
