@@ -7,6 +7,7 @@ remembered. Documents of great length are encoded in overlapping chunks.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import re
 from array import array
@@ -110,8 +111,10 @@ def _encoder(shared, make: Callable):
 
 
 def forget_encoders() -> None:
-    """Free the memory of this worker's encoders, for stages that only move ids."""
+    """Give the memory of this worker's encoders back to the system, for stages that only move ids."""
     _encoders.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
 
 
 def id_type(tokenizer: Tokenizer) -> str:
