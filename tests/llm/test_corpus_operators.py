@@ -1,9 +1,12 @@
 """Corpus operators against plain-Python versions, on small tables that hold odd rows."""
 
+import gzip
+import hashlib
 import os
 import random
 import re
 import zlib
+from base64 import b32encode
 
 import numpy as np
 import pytest
@@ -258,6 +261,30 @@ def test_archives_round_trip_and_salvage(spark, compress):
     assert [(a, b) for a, b, headers, _ in left if headers is not None] == [s for s in spans if s != spans[1]]
 
 
+HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n"
+SHA1 = "sha1:" + b32encode(hashlib.sha1(b"<p>crawled</p>").digest()).decode()
+
+
+@pytest.mark.parametrize("headers, block, whole", [
+    ([f"WARC-Payload-Digest: {SHA1}"], HTTP + b"<p>crawled</p>", True),
+    ([f"WARC-Payload-Digest: {SHA1}"], HTTP + b"<p>crAwled</p>", False),
+    ([f"WARC-Payload-Digest: {SHA1}"], HTTP[:-2] + b"Transfer-Encoding: chunked\r\n\r\ne\r\n<p>crawled</p>\r\n0\r\n\r\n", True),
+    ([f"WARC-Payload-Digest: {SHA1}", "WARC-Truncated: length"], HTTP + b"<p>cra", True),
+    (["WARC-Block-Digest: sha256:" + hashlib.sha256(HTTP).hexdigest(), f"WARC-Payload-Digest: {SHA1}"], HTTP, True),
+    (["WARC-Block-Digest: sha256:" + hashlib.sha256(HTTP).hexdigest()], HTTP.lower(), False),
+    (["WARC-Payload-Digest: blake3:00"], HTTP, True),
+])
+def test_digests_of_crawled_pages(headers, block, whole):
+    # A made-up record as crawlers write it, with the HTTP headers in front of the page.
+    lines = ["WARC/1.0", "WARC-Type: response", "Content-Type: application/http; msgtype=response", *headers,
+             f"Content-Length: {len(block)}", "", ""]
+    record = "\r\n".join(lines).encode() + block + b"\r\n\r\n"
+    for data in (record, gzip.compress(record)):
+        (start, stop, found, payload), = records(data)
+        assert (start, stop, found is not None) == (0, len(data), whole)
+        assert payload == (block if whole else None)
+
+
 def test_page_text_by_article_and_by_difference(spark):
     page = "<html><body><nav>Menu</nav><div class='cookie-notice'>ok</div>{}<footer>f</footer></body></html>"
     rows = [(1, "http://h/a/1", page.format("<article><h1>T &amp; U</h1><p>a <b>b</b>\n c<script>x</script></p></article>")),

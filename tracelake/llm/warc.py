@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from base64 import b32encode
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -23,6 +24,7 @@ from tracelake.session import run_dir
 END = "\r\n\r\n"
 LEAST_REVISITED = 100  # bytes; smaller payloads are written again
 PER_FILE = 1000
+DIGESTS = ("md5", "sha1", "sha256", "sha512")
 MEMBER = b"\x1f\x8b\x08"
 VERSION = re.compile(rb"WARC/\d\.\d\r\n")
 RECORD = pa.schema([("archive", pa.string()), ("start", pa.int64()), ("stop", pa.int64()), ("damaged", pa.bool_()),
@@ -84,6 +86,35 @@ def write_archives(pages: DataFrame, folder: str, when: datetime = datetime(1970
      .option("maxRecordsPerFile", PER_FILE).text(folder))
 
 
+def _has_digest(data: bytes, digest: str) -> bool:
+    """Whether ``digest`` (algorithm:value in hex or base32) belongs to ``data``; unknown algorithms prove nothing wrong."""
+    name, _, value = digest.partition(":")
+    name = name.strip().lower().replace("-", "")
+    if name not in DIGESTS:
+        return True
+    found = hashlib.new(name, data, usedforsecurity=False).digest()
+    return value.strip().rstrip("=").lower() in (found.hex(), b32encode(found).decode().rstrip("=").lower())
+
+
+def _is_intact(headers: dict[str, str], block: bytes) -> bool:
+    """Check a record's block by its own digest or else by that of the payload.
+
+    The payload of a crawled page begins behind its HTTP headers. Its digest says nothing
+    about the block of a revisit, a segment or a truncated record, nor about a page with a
+    transfer coding, which some crawlers remove before they take the digest.
+    """
+    if "warc-block-digest" in headers:
+        return _has_digest(block, headers["warc-block-digest"])
+    digest = headers.get("warc-payload-digest")
+    if not digest or headers.get("warc-type") == "revisit" or headers.keys() & {"warc-segment-number", "warc-truncated"}:
+        return True
+    if headers.get("content-type", "").lower().startswith("application/http"):
+        http, _, block = block.partition(END.encode())
+        if b"\r\ntransfer-encoding:" in http.lower():
+            return True
+    return _has_digest(block, digest)
+
+
 def _parse(data: bytes) -> tuple[dict[str, str], bytes, int] | None:
     """Headers, payload and length of the record at the start of ``data``, or None if it isn't whole."""
     first = VERSION.match(data)
@@ -100,11 +131,8 @@ def _parse(data: bytes) -> tuple[dict[str, str], bytes, int] | None:
     stop = end + 4 + int(length) if length.isdigit() else -1
     if stop < 0 or data[stop:stop + 4] != END.encode():
         return None
-    digest = headers.get("warc-payload-digest", "")
-    if headers.get("warc-type") != "revisit" and digest.startswith("sha256:") and \
-            hashlib.sha256(data[end + 4:stop]).hexdigest() != digest[7:]:
-        return None
-    return headers, data[end + 4:stop], stop + 4
+    block = data[end + 4:stop]
+    return (headers, block, stop + 4) if _is_intact(headers, block) else None
 
 
 def _open(data: memoryview) -> tuple[bytes, int] | None:
@@ -173,8 +201,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """All records of the archives in ``folder``, and a row with ``damaged`` for every gap that could not be read.
 
     Returns archive, start and stop (the record's bytes in the archive), damaged,
-    headers (names in lower case) and payload. Archives are read whole, one at a
-    time; keep them to some hundred megabytes. An empty archive has no rows.
+    headers (names in lower case) and payload (all behind those headers, so with the HTTP
+    headers of a crawled page). Archives are read whole, one at a time; keep them to some
+    hundred megabytes. An empty archive has no rows.
     """
     return spark.read.format("binaryFile").load(folder).select("path", "content").mapInArrow(_read, RECORD_TYPE)
 
