@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.llm.tables import arrow_rows, stored
@@ -26,8 +26,7 @@ from tracelake.llm.tokens import _encoder, forget_encoders, id_encoder, vocabula
 SEQUENCE = 4096
 MOST_QUEUES = 4096  # sources of a smaller share of the text than one in so many use one queue together
 ENCODED = "doc_id long, queue int, part int, place long, n_tokens long, ids binary, source string"
-PIECE = ("doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, "
-         "tokens binary")
+PIECES = "array<struct<start:long,length:long,sequence_id:long,offset:long>>"
 
 
 class Schedule:
@@ -76,8 +75,8 @@ class Schedule:
 def _encode(shared, queues: dict[str, int], end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, filled = TaskContext.get().partitionId(), {}
-        ids_of, kind = _encoder(shared, id_encoder)
-        end = array(kind, [end_id]).tobytes()
+        ids_of = _encoder(shared, id_encoder)
+        end = array("I", [end_id]).tobytes()
         for batch in batches:
             for at in range(0, len(batch), 250):
                 rows = batch.slice(at, 250)
@@ -97,42 +96,37 @@ def _encode(shared, queues: dict[str, int], end_id: int):
 
 
 def _cut(totals: list[int], weights: list[float]):
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A column function: stretch of a queue -> its pieces, none across the border of a sequence."""
+
+    def cut(stretches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         forget_encoders()
         schedule = Schedule(totals, weights)
-        for batch in batches:
-            for at in range(0, len(batch), 250):
-                yield _pieces(batch.slice(at, 250), schedule)
+        for queue, begin, n_tokens in stretches:
+            yield _pieces(schedule, queue.to_pylist(), begin.to_pylist(), n_tokens.to_pylist())
 
-    return cut
+    return F.arrow_udf(cut, PIECES)
 
 
-def _pieces(batch: pa.RecordBatch, schedule: Schedule) -> pa.RecordBatch:
-    owner, start, length, sequence, offset, tokens = [], [], [], [], [], []
-    columns = [batch.column(c).to_pylist() for c in ("queue", "begin", "n_tokens", "ids")]
-    for row, (queue, begin, n, ids) in enumerate(zip(*columns)):
-        data = memoryview(np.frombuffer(ids, f"<u{len(ids) // n}").astype("<u4").tobytes())
-        done = 0
+def _pieces(schedule: Schedule, queues: list[int], begins: list[int], sizes: list[int]) -> pa.Array:
+    rows, start, length, sequence, offset = [0], [], [], [], []
+    for queue, begin, n in zip(queues, begins, sizes):
+        done, reached = 0, None
         for place, size in schedule.parts(queue, begin, n):
             while size:
                 take = min(size, SEQUENCE - place % SEQUENCE)
-                if owner and owner[-1] == row and sequence[-1] * SEQUENCE + offset[-1] + length[-1] == place \
-                        and place % SEQUENCE:
+                if place == reached and place % SEQUENCE:
                     length[-1] += take
-                    tokens[-1] = data[4 * start[-1]:4 * (done + take)]
                 else:
-                    owner.append(row)
                     start.append(done)
                     length.append(take)
                     sequence.append(place // SEQUENCE)
                     offset.append(place % SEQUENCE)
-                    tokens.append(data[4 * done:4 * (done + take)])
                 place, size, done = place + take, size - take, done + take
-    whole = [batch.column(c).take(pa.array(owner, pa.int64())) for c in ("doc_id", "source", "n_tokens")]
-    numbers = [pa.array(x, pa.int64()) for x in (start, length, sequence, offset)]
-    return pa.RecordBatch.from_arrays(
-        [whole[0], whole[1], numbers[0], numbers[1], whole[2], numbers[2], numbers[3], pa.array(tokens, pa.binary())],
-        ["doc_id", "source", "start", "length", "doc_tokens", "sequence_id", "offset", "tokens"])
+                reached = place
+        rows.append(len(start))
+    columns = [pa.array(x, pa.int64()) for x in (start, length, sequence, offset)]
+    return pa.ListArray.from_arrays(pa.array(rows, pa.int32()),
+                                    pa.StructArray.from_arrays(columns, ["start", "length", "sequence_id", "offset"]))
 
 
 def pack(documents: DataFrame, tokenizer_path: str, end_id: int, targets: dict[str, float] | None = None) -> DataFrame:
@@ -171,6 +165,14 @@ def pack(documents: DataFrame, tokenizer_path: str, end_id: int, targets: dict[s
     for queue, n in parts.groupBy("queue").agg(F.sum("n")).collect():
         totals[queue] = n
     weights = [(targets or {}).get(s, 0) for s in queues] + [0] if targets else totals
+    begin = F.col("before") + F.col("place")
     placed = (encoded.join(parts.drop("n"), ["queue", "part"])
-              .select("doc_id", "source", "queue", (F.col("before") + F.col("place")).alias("begin"), "n_tokens", "ids"))
-    return placed.mapInArrow(_cut(totals, weights), PIECE)
+              .withColumn("pieces", _cut(totals, weights)("queue", begin, "n_tokens")))
+
+    def with_tokens(piece: Column) -> Column:  # only numbers go to Python, the ids are cut here
+        first, size = (piece["start"] * 4 + 1).cast("int"), (piece["length"] * 4).cast("int")
+        return F.struct(piece["start"], piece["length"], piece["sequence_id"], piece["offset"],
+                        F.substring("ids", first, size).alias("tokens"))
+
+    return (placed.select("doc_id", "source", F.col("n_tokens").alias("doc_tokens"), F.inline(F.transform("pieces", with_tokens)))
+            .select("doc_id", "source", "start", "length", "doc_tokens", "sequence_id", "offset", "tokens"))

@@ -117,21 +117,15 @@ def forget_encoders() -> None:
     pa.default_memory_pool().release_unused()
 
 
-def id_type(tokenizer: Tokenizer) -> str:
-    """Type code of the smallest unsigned numbers that hold every id."""
-    return "H" if tokenizer.get_vocab_size() <= 2**16 else "I"
-
-
-def id_encoder(tokenizer: Tokenizer) -> tuple[Callable[[list[str]], list[bytes]], str]:
-    """A function from whole texts to their packed ids, and the ids' type code.
+def id_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
+    """A function from whole texts to their ids as packed 32-bit numbers.
 
     For tokenizers that drop white space.
     Such a tokenizer never joins text across a space or line feed, so the words
     between them can be encoded one by one. Lines of plain Latin text are split into
     runs at once, since there are fewer different runs than words.
     """
-    kind = id_type(tokenizer)
-    pieces, runs = remembered_pieces(tokenizer, WORD_RUNS, True, lambda ids: array(kind, ids).tobytes(), b"".join)
+    pieces, runs = remembered_pieces(tokenizer, WORD_RUNS, True, lambda ids: array("I", ids).tobytes(), b"".join)
 
     def encode_line(line: str) -> bytes:
         if runs is not None and PLAIN_LINE.fullmatch(line):
@@ -141,7 +135,7 @@ def id_encoder(tokenizer: Tokenizer) -> tuple[Callable[[list[str]], list[bytes]]
     def encode(texts: list[str]) -> list[bytes]:
         return [b"".join(map(encode_line, t.split("\n"))) for t in texts]
 
-    return encode, kind
+    return encode
 
 
 SEVERAL_BLANKS = re.compile(r"\s\s")
