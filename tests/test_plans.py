@@ -52,3 +52,9 @@ def test_increases_read_each_series_once_without_joining_it_to_itself(spark, sma
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     # One scan for the points and one for the last point of each day; no checkpoint of either.
     assert len(scans) == 2 and "ExistingRDD" not in plan
+
+
+def test_error_dashboard_leaves_recent_logs_in_a_view(spark, small_dir):
+    errors.error_dashboard(spark, small_dir)
+    found = [tuple(r) for r in spark.table("recent_error_logs").collect()]
+    assert found and sorted(found, key=str) == sorted(map(tuple, errors.recent_error_logs(spark, small_dir).collect()), key=str)

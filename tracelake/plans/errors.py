@@ -13,7 +13,6 @@ from tracelake.functions.filters import phrase
 from tracelake.functions.scalars import floor_time
 from tracelake.operators.charts import Series, combine_one_row, kpi, rank_top, timeseries, to_long, union_all
 from tracelake.plans import common as C
-from tracelake.session import run_dir
 
 
 def error_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -54,9 +53,9 @@ def error_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def error_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    """Error report tiles as long rows; the recent error logs are written to a table of this run."""
+    """Error report tiles as long rows; the session's view ``recent_error_logs`` holds the recent error logs."""
     report = error_report(spark, root)
-    report["recent_error_logs"].write.parquet(run_dir(spark, "recent-error-logs"))
+    report["recent_error_logs"].createOrReplaceTempView("recent_error_logs")
     return report["tiles"]
 
 
