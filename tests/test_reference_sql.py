@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 
 from tests.frames import assert_same_rows, duckdb_rows
-from tracelake.plans import (access, analysis, checkout, definitions, discovery, errors, metrics, services, system, timeline,
-                             traces)
+from tracelake.plans import (access, analysis, checkout, definitions, discovery, errors, failures, metrics, retention, services,
+                             system, timeline, traces)
 from tracelake.plans.reference_sql import all_reference_sql
 
 QUERIES = {}
-for module in (access, analysis, checkout, definitions, discovery, errors, metrics, services, system, timeline, traces):
+for module in (access, analysis, checkout, definitions, discovery, errors, failures, metrics, retention, services, system, timeline,
+               traces):
     for name in dir(module):
         QUERIES.setdefault(name, getattr(module, name))
 

@@ -15,23 +15,22 @@ HOUR_NS = 3_600_000_000_000
 
 def with_earlier(df: DataFrame, group: list[Column], time_ns: str, order: list[str], value: Column, name: str,
                  largest: bool = False, slice_ns: int = 24 * HOUR_NS) -> DataFrame:
-    """Add ``name``: ``value`` of the row before, or with ``largest`` the greatest value of all rows before.
+    """Add ``name``: the last ``value`` before each row, or with ``largest`` the greatest one. Null values are passed over.
 
     Rows are taken per ``group`` in the order of ``order``, which starts with ``time_ns``
-    (epoch nanoseconds); a null group is a group too. ``value`` must not be null. The first
-    row of a group gets null. A task holds one group's rows of ``slice_ns`` at most.
+    (epoch nanoseconds); a null group is a group too. Rows with no value before them get null.
+    A task holds one group's rows of ``slice_ns`` at most.
     """
     # Structs are equal if all their fields are, nulls included.
     sliced = df.withColumn("_group", F.struct(*[g.alias(f"k{i}") for i, g in enumerate(group)])).withColumn(
         "_slice", F.floor(F.col(time_ns).cast("decimal(20,0)") / slice_ns)).withColumn("_value", value)
     place = F.struct(*order, "_value")
     summary = sliced.groupBy("_group", "_slice").agg(
-        (F.max("_value") if largest else F.max_by("_value", place)).alias("_value"))
+        (F.max("_value") if largest else F.max_by("_value", F.when(F.col("_value").isNotNull(), place))).alias("_value"))
 
     def before(window) -> Column:
-        if largest:
-            return F.max("_value").over(window.rowsBetween(Window.unboundedPreceding, -1))
-        return F.lag("_value").over(window)
+        latest = F.max("_value") if largest else F.last("_value", ignorenulls=True)
+        return latest.over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     carried = summary.select("_group", "_slice", before(Window.partitionBy("_group").orderBy("_slice")).alias("_carried"))
     inside = before(Window.partitionBy("_group", "_slice").orderBy(*order, "_value"))
