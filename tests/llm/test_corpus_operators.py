@@ -158,6 +158,18 @@ def test_steps_keep_columns_of_any_name_and_one_row_of_each_document(spark, docu
                 "found", "n_lines", "language", "place")) and r["n_chars"] in (before[i]["n_chars"], r["text"] and len(r["text"]), None)
 
 
+def test_lines_recur_in_texts_of_any_lengths_but_not_in_copies(spark):
+    rng = random.Random(10)
+    notice, quote = (" ".join(words(rng, 12)) for _ in range(2))
+    own = [" ".join(words(rng, 8 * 2 ** i)) for i in range(9)]
+    rows = [(10 * i + copy, f"{text}\n{notice}") for i, text in enumerate(own) for copy in range(3)]
+    # Four articles of very different lengths quote the same line, and each has copies: too few to call it boilerplate.
+    quoting = [" ".join(words(rng, 30 * 3 ** i)) for i in range(4)]
+    rows += [(100 + 10 * i + copy, f"{text}\n{quote}") for i, text in enumerate(quoting) for copy in range(4)]
+    found = by_id(drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i]["text"] for i, _ in rows] == [own[i // 10] if i < 100 else text for i, text in rows]
+
+
 def test_short_boilerplate_goes_and_blank_lines_stay(spark):
     rng = random.Random(9)
     own = ["\n \n".join(" ".join(words(rng, 15)) for _ in range(2)) for _ in range(12)]

@@ -11,6 +11,8 @@ that a text isn't taken for boilerplate because it was published several times.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ LEAST_DOCUMENTS = 5
 LEAST_DOCUMENTS_SHORT = 10  # short lines also recur by chance
 FIELD_VALUES = 10  # different words at a place of otherwise equal templates that make it a field
 LEAST_CONSTANT = 0.7  # share of a template's words that are no fields
+COPY_LENGTH = 4 / 3  # copies of a text are at most this much longer than it
 FIELD = "<*>"
 
 
@@ -31,10 +34,14 @@ def _masked(words: Column) -> Column:
 
 
 def _lines(documents: DataFrame, least: int, least_short: int) -> DataFrame:
-    """doc_id, line (its number), words and leaf of every line with words, and how many documents make it recur."""
+    """doc_id, line (its number), words and leaf of every line with words, and how many documents make it recur.
+
+    ``size`` is the step that the document's length has reached, where each step is ``COPY_LENGTH`` times the one before.
+    """
     # Words are split before lines become rows, as a filter behind the split would have Spark split twice.
     words = F.transform(F.split(F.col("text").cast("string"), "\n"), lambda line: F.split(F.trim(line), r"\s+"))
-    lines = documents.select(F.col("doc_id").cast("long"), F.posexplode(words).alias("line", "words"))
+    size = F.floor(F.log(F.length(F.col("text").cast("string")) + 1.0) / math.log(COPY_LENGTH)).cast("int")
+    lines = documents.select(F.col("doc_id").cast("long"), size.alias("size"), F.posexplode(words).alias("line", "words"))
     lines = lines.where((F.size("words") > 2) | (F.array_join("words", "") != ""))  # a blank line splits into two at most
     short = F.size("words") <= SHORT
     path = F.when(short, F.col("words")).otherwise(_masked(F.slice("words", 1, LEADING)))
@@ -84,12 +91,20 @@ def recurring_lines(documents: DataFrame, least: int = LEAST_DOCUMENTS, least_sh
         F.sort_array(F.collect_list(F.when(F.col("constant") == 1, F.struct("place", "word")))).alias("constants"))
         .where(F.col("share") >= LEAST_CONSTANT).drop("share"))
     templates = without_frequent_fields(templates)
-    found = stored(inside.select("doc_id", "line", "least", "text").join(templates, "text").drop("text"), "templates")
+    found = stored(inside.select("doc_id", "size", "line", "least", "text").join(templates, "text").drop("text"), "templates")
     found = stored(_recurring(found), "recurring_lines")
 
-    copies = near_duplicates(documents).where("NOT kept").select("doc_id", F.col("component_id").alias("original")).distinct()
-    found = found.join(stored(copies, "copies"), "doc_id", "left")
-    return _recurring(found.withColumn("original", F.coalesce("original", "doc_id")), "original").select("doc_id", "line")
+    # Texts of very different lengths are no copies. That settles most templates; only the others' documents are compared.
+    sizes = found.select("template", "least", "size").distinct().groupBy("template", "least").agg(
+        F.count_if(F.col("size") % 2 == 0).alias("even"), F.count_if(F.col("size") % 2 == 1).alias("odd"))
+    settled = stored(sizes.where("greatest(even, odd) >= least").select("template"), "settled")
+    unsettled = stored(found.join(settled, "template", "left_anti"), "unsettled")
+    suspects = stored(documents.select("doc_id", "text").join(
+        stored(unsettled.select("doc_id").distinct(), "suspects"), "doc_id", "left_semi"), "suspect_texts")
+    copies = near_duplicates(suspects).where("NOT kept").select("doc_id", F.col("component_id").alias("original")).distinct()
+    unsettled = unsettled.join(stored(copies, "copies"), "doc_id", "left")
+    judged = _recurring(unsettled.withColumn("original", F.coalesce("original", "doc_id")), "original")
+    return found.join(settled, "template").select("doc_id", "line").union(judged.select("doc_id", "line"))
 
 
 def _recurring(lines: DataFrame, document: str = "doc_id") -> DataFrame:
@@ -103,7 +118,7 @@ def drop_recurring_lines(documents: DataFrame, least: int = LEAST_DOCUMENTS,
                          least_short: int = LEAST_DOCUMENTS_SHORT) -> DataFrame:
     """Drop boilerplate lines from ``text`` and add n_lines and n_dropped.
 
-    A line is judged by the documents that have it, near-duplicates counted as one, and
+    A line is judged by the documents that have it, near-duplicates of similar length counted as one, and
     then goes from all of them, however much of a document that is. What only copies of
     one document share stays, for the removal of duplicate documents to judge.
 
