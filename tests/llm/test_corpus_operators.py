@@ -319,6 +319,18 @@ def test_pages_are_compared_with_other_content(spark):
                      6: "a long first text\nRead more", 7: "a long second text\nRead more"}
 
 
+def test_pages_with_articles_are_compared_too(spark):
+    # Made-up pages: a teaser marked as an article stands on every page, and both stories quote the same sentence.
+    page = ("<nav>Menu</nav><main><h2>News</h2><article><p>{}</p><p>A quoted sentence</p></article>"
+            "<article><h3>Our offer</h3><p>Buy now</p></article></main><footer>{}</footer>")
+    rows = [(1, "http://h/a", page.format("first story", "x")), (2, "http://h/b", page.format("second story", "y")),
+            (3, "http://i/a", page.format("alone", "z")),
+            (4, "http://j/a", "<nav>Menu</nav><p>open text</p>"), (5, "http://j/b", "<p>Menu</p><p>other text</p>")]
+    found = {r["page_id"]: r["text"] for r in page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {1: "first story\nA quoted sentence", 2: "second story\nA quoted sentence",
+                     3: "News\nalone\nA quoted sentence\nOur offer\nBuy now", 4: "open text", 5: "other text"}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(4)
     for _ in range(500):

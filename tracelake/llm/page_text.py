@@ -1,10 +1,12 @@
 """Main text of web pages: what a page doesn't share with the nearest page of its host.
 
-A page is cut into lines, one per block, and compared with the page of nearest address
-and different content on the same host: lines that both have in the same order are the
-site's frame and are deleted. Tags are further evidence: lines inside menus, headers,
-forms and the like are no text. A page that marks its article has its text there, all of
-it: what another article has too is a quotation or a standing phrase, not frame.
+Every page is cut into lines, one per block, menus and footers included, and compared
+with the page of nearest address and different content on the same host: lines that both
+have in the same order are the site's frame and are deleted. An article with lines of its
+own stays whole: what another page has too is a quotation or a standing phrase there. An
+article with shared lines only, such as a teaser on every page, is frame. Tags are further
+evidence: lines inside menus, headers, forms and the like are no text, nor are those
+outside the articles of a page that marks any.
 """
 
 from __future__ import annotations
@@ -40,20 +42,21 @@ ENDS_P = {"address", "article", "aside", "blockquote", "center", "dd", "details"
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"})}
 P_HOLDERS = {"table", "td", "th", "caption", "button"}
 BLANK = re.compile(r"\s+")
-TEXT, OPEN = 0, 1
+FRAMED, OPEN = -1, 0  # instead of the number of an article
 
 
-def page_lines(html: str) -> list[tuple[int, str]]:
-    """The blocks of a page outside its frame, as (TEXT or OPEN, line).
+def page_lines(html: str, framed: bool = False) -> list[tuple[int, str]]:
+    """The blocks of a page as (number of its article or OPEN, line); with ``framed`` also those of its frame, as FRAMED.
 
-    Tags say what is frame, and so do names of classes, ids and roles. Such a name says
+    An article inside another belongs to it, one inside the page's main part has its own number. Tags say what is frame, and so do names of classes, ids and roles. Such a name says
     nothing on the page's body or an article. On an element around an article it counts
     only if the page has another article outside, as comments and teasers are articles too.
     """
     lines: list[tuple[int, str, int]] = []
-    stack: list[tuple[str, bool, bool, int]] = []  # name, inside the frame, inside an article, innermost frame name
+    stack: list[tuple[str, bool, int, int]] = []  # name, inside the frame, number of the article, innermost frame name
     words: list[str] = []
-    frame = article = False
+    frame, article, articles = False, OPEN, 0
+    divided = {OPEN}  # numbers of parts whose articles count on their own
     named = 0  # number of the innermost element with a frame name, 0 for none
     outer = [0]  # for each such element, the next one around it
     around: set[int] = set()  # those that hold an article
@@ -61,15 +64,15 @@ def page_lines(html: str) -> list[tuple[int, str]]:
 
     def close_block() -> None:
         line = BLANK.sub(" ", unescape("".join(words))).strip()
-        if line and not frame:
-            lines.append((TEXT if article else OPEN, line, named))
+        if line:
+            lines.append((FRAMED if frame else article, line, named))
         words.clear()
 
     def leave(depth: int) -> None:
         """Close all elements from ``depth`` on."""
         nonlocal frame, article, named
         del stack[depth:]
-        now = stack[-1][1:] if stack else (False, False, 0)
+        now = stack[-1][1:] if stack else (False, OPEN, 0)
         if now != (frame, article, named):
             close_block()
             frame, article, named = now
@@ -110,27 +113,32 @@ def page_lines(html: str) -> list[tuple[int, str]]:
         if name in VOID or rest.endswith("/"):
             continue
         names = " ".join(filter(None, (x for m in ATTRIBUTE.findall(rest) for x in m))) if "=" in rest else ""
-        mark = named
+        mark, inside = named, article
         if name in ARTICLE:
             around.add(named)
+            if article in divided:
+                inside = articles = articles + 1
+                if name == "main":
+                    divided.add(inside)
         elif names and name not in ("html", "body") and FRAME_NAMES.search(names):
             mark = len(outer)
             outer.append(named)
-        now = (frame or (name in FRAME and not (name == "header" and article)), article or name in ARTICLE, mark)
+        now = (frame or (name in FRAME and not (name == "header" and article)), inside, mark)
         if now != (frame, article, named):
             close_block()
         stack.append((name, *now))
         frame, article, named = now
     close_block()
     shown = {0}
-    if not any(kind == TEXT and not mark for kind, _, mark in lines):
+    if not any(part > OPEN and not mark for part, _, mark in lines):
         for mark in range(len(outer) - 1, 0, -1):
             if mark in around:
                 around.add(outer[mark])
         for mark in range(1, len(outer)):
             if mark in around and outer[mark] in shown:
                 shown.add(mark)
-    return [(kind, line) for kind, line, mark in lines if mark in shown]
+    parts = [(part if mark in shown else FRAMED, line) for part, line, mark in lines]
+    return parts if framed else [(part, line) for part, line in parts if part != FRAMED]
 
 
 def left_over(lines: Sequence[Hashable], other: Sequence[Hashable]) -> list[int]:
@@ -173,31 +181,35 @@ def unshared(lines: list[str], other: list[str]) -> list[str]:
 
 
 def _split(html: pa.Array) -> pa.Array:
-    """The lines that may be text, their hashes, those of all lines outside the frame, and whether an article is marked."""
+    """The lines that may be text, the hashes of all lines, and for each the number of its article, OPEN or FRAMED."""
     rows = []
     for page in html:
-        lines = page_lines(page.as_py() or "")
+        lines = page_lines(page.as_py() or "", framed=True)
         codes = [int.from_bytes(blake2b(line.encode(), digest_size=8).digest(), "big", signed=True) for _, line in lines]
-        marked = any(kind == TEXT for kind, _ in lines)
-        own = [i for i, (kind, _) in enumerate(lines) if kind == TEXT or not marked]
-        rows.append({"lines": [lines[i][1] for i in own], "own": [codes[i] for i in own], "codes": codes, "marked": marked})
+        marked = any(part > OPEN for part, _ in lines)
+        parts = [FRAMED if marked and part == OPEN else part for part, _ in lines]
+        own = [i for i, part in enumerate(parts) if part != FRAMED]
+        rows.append({"lines": [lines[i][1] for i in own], "own": [codes[i] for i in own], "codes": codes, "parts": parts})
     return pa.array(rows, pa.struct([("lines", pa.list_(pa.string())), ("own", pa.list_(pa.int64())),
-                                     ("codes", pa.list_(pa.int64())), ("marked", pa.bool_())]))
+                                     ("codes", pa.list_(pa.int64())), ("parts", pa.list_(pa.int32()))]))
 
 
-def frame_lines(own: list[int], others: list[list[int]]) -> list[int]:
-    """Places of the lines of a page that the nearest of ``others`` shows to be frame.
+def frame_lines(codes: list[int], parts: list[int], others: list[list[int]]) -> list[int]:
+    """Places, among the lines that may be text, of those that the nearest of ``others`` shows to be frame.
 
-    A page that leaves nothing is an excerpt or a longer version, not another text.
+    An article with a line of its own is kept whole. A page that leaves nothing is an
+    excerpt or a longer version, not another text.
     """
+    own = [i for i, part in enumerate(parts) if part != FRAMED]
     for other in others:
-        if left := left_over(own, other):
-            return sorted(set(range(len(own))) - set(left))
+        if left := set(left_over(codes, other)).intersection(own):
+            articles = {parts[i] for i in left} - {OPEN}
+            return [place for place, i in enumerate(own) if i not in left and parts[i] not in articles]
     return []
 
 
-def _settle(own: pa.Array, others: pa.Array) -> pa.Array:
-    return pa.array([frame_lines(*row) for row in zip(own.to_pylist(), others.to_pylist())], pa.list_(pa.int32()))
+def _settle(codes: pa.Array, parts: pa.Array, others: pa.Array) -> pa.Array:
+    return pa.array([frame_lines(*row) for row in zip(codes.to_pylist(), parts.to_pylist(), others.to_pylist())], pa.list_(pa.int32()))
 
 
 def page_text(pages: DataFrame) -> DataFrame:
@@ -205,29 +217,28 @@ def page_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded and white space inside a block is one space.
     Lines shared with the page of nearest path and different content on the same host
-    are deleted; a page without such a neighbour keeps them. Of a page that marks its
-    article, that is the text, shared lines included. Null and empty pages have an empty text. Pages of a host
+    are deleted; a page without such a neighbour keeps them. An article with lines of its
+    own keeps the shared ones too. Null and empty pages have an empty text. Pages of a host
     with equal content are compared as one.
     """
-    parts = F.arrow_udf(_split, "lines array<string>, own array<long>, codes array<long>, marked boolean")
+    parts = F.arrow_udf(_split, "lines array<string>, own array<long>, codes array<long>, parts array<int>")
     address = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[A-Za-z]+://|[?#].*$", "")
     split = stored(pages.select("page_id", "url", address.alias("path"), parts(F.col("html").cast("string")).alias("parts"))
                    .select("page_id", "url", "path", F.lower(F.substring_index("path", "/", 1)).alias("host"), "parts.*")
-                   .withColumn("content", F.xxhash64("host", "own")), "pages")
+                   .withColumn("content", F.when(F.size("own") > 0, F.xxhash64("host", "own"))).drop("own"), "pages")
     # The copy with the first address stands for all pages of equal content.
-    first = F.min(F.struct("path", "codes", "own", "marked"))
-    contents = stored(split.where("size(own) > 0").groupBy("host", "content").agg(first.alias("page"))
+    first = F.min(F.struct("path", "codes", "parts"))
+    contents = stored(split.where("content IS NOT NULL").groupBy("host", "content").agg(first.alias("page"))
                       .select("host", "content", "page.*"), "contents")
     near = stored(with_next(contents.select("host", "path", "content"), ["host", "path", "content"]), "neighbours")
     common = F.length(F.regexp_extract(F.concat_ws("\n", "path", "next.path"), r"^(.*).*\n\1", 1))
     pairs = near.where("next.host = host").select("content", F.col("next.content").alias("other"), common.alias("common"))
-    open_pages = contents.where("NOT marked").select("content", "own")
-    both = pairs.union(pairs.select("other", "content", "common")).join(open_pages.select("content"), "content", "left_semi")
+    both = pairs.union(pairs.select("other", "content", "common"))
     theirs = contents.select(F.col("content").alias("other"), F.col("codes").alias("theirs"))
     others = (both.join(theirs, "other").groupBy("content")
               .agg(F.sort_array(F.collect_list(F.struct("common", "other", "theirs")), asc=False)["theirs"].alias("others")))
-    frame = F.arrow_udf(_settle, "array<int>")("own", "others")
-    frames = stored(open_pages.join(others, "content").select("content", frame.alias("frame")).where("size(frame) > 0"), "frames")
+    frame = F.arrow_udf(_settle, "array<int>")("codes", "parts", "others")
+    frames = stored(contents.join(others, "content").select("content", frame.alias("frame")).where("size(frame) > 0"), "frames")
     text = F.filter("lines", lambda line, i: ~F.array_contains("frame", i))
     return (split.join(frames, "content", "left").select(
         "page_id", "url", F.array_join(F.when(F.col("frame").isNull(), F.col("lines")).otherwise(text), "\n").alias("text")))
