@@ -1,9 +1,11 @@
 """Exported archive lines decode to the stored rows."""
 
+import gzip
 import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.frames import rows_of
 from tracelake.plans.ingest import export_otlp_archive
@@ -42,3 +44,14 @@ def test_records_of_one_resource_share_an_entry(spark):
     payload = json.loads(archive_lines(log_records(logs), "logs.json", envelope).first()["payload"])
     assert sorted(len(r["scopeLogs"][0]["logRecords"]) for r in payload["resourceLogs"]) == [2, 3]
     assert archive_lines(log_records(logs.limit(0)), "logs.json", envelope).count() == 0
+
+
+def test_written_lines_are_compressed_and_in_order(spark, small_dir, tmp_path):
+    lines = export_otlp_archive(spark, small_dir, f"{tmp_path}/export")
+    written = 0
+    for member in ("traces.json", "logs.json"):
+        files = sorted((tmp_path / "export" / f"member={member}").glob("part-*"))
+        written += sum(f.stat().st_size for f in files)
+        found = [line for f in files for line in gzip.decompress(f.read_bytes()).decode().splitlines()]
+        assert found == [r["payload"] for r in lines.where(f"member = '{member}'").orderBy("line_no").collect()]
+    assert written * 4 < lines.agg(F.sum(F.length("payload"))).first()[0]

@@ -103,7 +103,7 @@ def decode_otlp_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_otlp_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """All stored spans and logs as archive lines, also written as text files of each member (to ``out``, if given)."""
+    """All stored spans and logs as archive lines, also written as gzipped text files of each member (to ``out``, if given)."""
     lines = materialize(export_archive(read_table(spark, root, "otel_traces"), read_table(spark, root, "otel_logs")))
     write_archive_lines(lines, out or run_dir(spark, "otlp-export"))
     return lines

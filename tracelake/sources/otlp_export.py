@@ -58,17 +58,21 @@ def archive_lines(records: DataFrame, member: str, envelope: tuple[str, str, str
     records share the entry of their resource and scope.
     """
     resources, scopes, items = envelope
+    # Records move as JSON text, a fraction of the size of nested structs.
+    texts = records.select("ts_ns", F.to_json(F.struct(F.col("resource").alias("attributes"))).alias("resource"),
+                           F.to_json(F.struct(F.col("scope").alias("name"))).alias("scope"), F.to_json("record").alias("record"))
     line = (F.floor(F.col("seq") / size) + 1).cast("long")
-    # Both groupings find their rows together by line number, so records move only once.
-    numbered = global_rank(records, ["ts_ns"]).withColumn("line_no", line).repartition("line_no")
+    # Both groupings find their rows together by line number, so records move only once, and lines come in order.
+    numbered = global_rank(texts, ["ts_ns"]).withColumn("line_no", line).repartitionByRange("line_no")
     by_scope = numbered.groupBy("line_no", "resource", "scope").agg(
-        F.collect_list("record").alias("found"), F.min("ts_ns").alias("ts_ns"), F.count("*").alias("n"))
-    entry = F.struct(F.struct(F.col("resource").alias("attributes")).alias("resource"), F.array(F.struct(
-        F.struct(F.col("scope").alias("name")).alias("scope"), F.col("found").alias(items))).alias(scopes))
+        F.concat_ws(",", F.collect_list("record")).alias("found"), F.min("ts_ns").alias("ts_ns"), F.count("*").alias("n"))
+    entry = F.concat(F.lit('{"resource":'), "resource", F.lit(f',"{scopes}":[{{"scope":'), "scope",
+                     F.lit(f',"{items}":['), "found", F.lit("]}]}"))
     lines = by_scope.groupBy("line_no").agg(
-        F.collect_list(entry).alias(resources), F.min("ts_ns").alias("ts_ns"), F.sum("n").cast("int").alias("records"))
-    return lines.select(F.lit(member).alias("member"), "line_no", "ts_ns", "records",
-                        F.to_json(F.struct(resources)).alias("payload"))
+        F.concat_ws(",", F.collect_list(entry)).alias("entries"), F.min("ts_ns").alias("ts_ns"), F.sum("n").cast("int").alias("records"))
+    payload = F.concat(F.lit(f'{{"{resources}":['), "entries", F.lit("]}"))
+    return (lines.select(F.lit(member).alias("member"), "line_no", "ts_ns", "records", payload.alias("payload"))
+            .sortWithinPartitions("line_no"))
 
 
 def export_archive(traces: DataFrame, logs: DataFrame, size: int = LINE_SIZE) -> DataFrame:
@@ -83,6 +87,5 @@ def export_archive(traces: DataFrame, logs: DataFrame, size: int = LINE_SIZE) ->
 
 
 def write_archive_lines(lines: DataFrame, path: str) -> None:
-    """Write each member's lines as text files in a folder of its name, in the order of their numbers."""
-    (lines.repartitionByRange("member", "line_no").sortWithinPartitions("member", "line_no").select("member", "payload")
-     .write.partitionBy("member").text(path))
+    """Write each member's lines, in the order that they come in, as gzipped text files in a folder of its name."""
+    lines.select("member", "payload").write.partitionBy("member").text(path, compression="gzip")
