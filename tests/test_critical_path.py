@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tracelake.operators import critical_path
 from tracelake.operators.critical_path import critical_paths
 from tracelake.operators.slices import HOUR_NS, with_earlier
 
@@ -72,6 +73,14 @@ def test_paths_of_stored_spans(spark, request, folder):
     assert found_paths(df) == plain_paths(rows)
 
 
+def test_steps_through_the_tree_carry_numbers_only(spark, monkeypatch):
+    steps, plain = [], critical_path.materialize
+    monkeypatch.setattr(critical_path, "materialize", lambda df: steps.append(df.dtypes) or plain(df))
+    rows = [("t", f"s{i}", f"s{i - 1}" if i else "", "svc", "op", i, 9) for i in range(9)]
+    assert len(found_paths(spark.createDataFrame(rows, COLUMNS))) == 9
+    assert len(steps) > 4 and {kind for step in steps[1:] for _, kind in step} <= {"bigint", "int"}
+
+
 def test_earlier_values_cross_slices_and_null_groups(spark):
     rng = random.Random(2)
     rows = [(rng.choice(["a", "b", None]), rng.randrange(-40, 200), rng.randrange(50)) for _ in range(300)]
